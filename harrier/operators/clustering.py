@@ -15,17 +15,6 @@ from harrier.operators.common import bounded_rows
 ASSIGNMENT_SCHEMA = "cluster_id int, sq_distance double"
 
 
-def _nearest(block: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    # Sum the squared differences position by position, left to right, so the
-    # distances carry the same bits as a sequential fold.
-    dist = np.zeros((block.shape[0], centers.shape[0]))
-    for j in range(centers.shape[1]):
-        diff = block[:, j : j + 1] - centers[None, :, j]
-        dist += diff * diff
-    idx = np.argmin(dist, axis=1)  # first minimum: the smaller cluster id on a tie
-    return idx, dist[np.arange(block.shape[0]), idx]
-
-
 def assign_to_centers(vectors: DataFrame, centers: DataFrame, key: str,
                       features: str = "features", max_centers: int = 100_000,
                       chunk_cells: int = 4_000_000) -> DataFrame:
@@ -44,7 +33,18 @@ def assign_to_centers(vectors: DataFrame, centers: DataFrame, key: str,
     dim = cmat.shape[1]
     step = max(1, chunk_cells // max(1, len(ids)))
 
+    # The closure references only numpy and pandas, so executors need no copy of this package.
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def nearest(block, centers):
+            # Sum squared differences position by position, left to right, so the
+            # distances carry the same bits as a sequential fold.
+            dist = np.zeros((block.shape[0], centers.shape[0]))
+            for j in range(centers.shape[1]):
+                diff = block[:, j : j + 1] - centers[None, :, j]
+                dist += diff * diff
+            idx = np.argmin(dist, axis=1)  # first minimum: the smaller cluster id on a tie
+            return idx, dist[np.arange(block.shape[0]), idx]
+
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -54,7 +54,7 @@ def assign_to_centers(vectors: DataFrame, centers: DataFrame, key: str,
             cid = np.empty(len(pdf), dtype=np.int32)
             sq = np.empty(len(pdf), dtype=float)
             for s in range(0, len(pdf), step):
-                idx, d = _nearest(mat[s : s + step], cmat)
+                idx, d = nearest(mat[s : s + step], cmat)
                 cid[s : s + step] = ids[idx]
                 sq[s : s + step] = d
             yield pd.DataFrame({key: pdf[key].values, "cluster_id": cid, "sq_distance": sq})

@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from harrier.sources.stores import write_parquet
 
+_NESTED = (T.ArrayType, T.MapType, T.StructType)
+
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return it read back with the same column order and types."""
+    """Write ``df`` as Parquet at ``path`` and return it read back in the same column order.
+
+    Atomic columns are cast back to their original types (partition columns
+    come back inferred); nested columns are kept as Parquet stores them.
+    """
     write_parquet(df, path, partition_by)
     back = df.sparkSession.read.parquet(path)
-    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        cols.append(c if isinstance(f.dataType, _NESTED) else c.cast(f.dataType).alias(f.name))
+    return back.select(*cols)
