@@ -22,7 +22,7 @@ class PipelineConfig:
     seed: int = 42
     train_fraction: float = 0.8
     index_bucket_hex: int = 3  # 16**3 md5 buckets for dense id assignment
-    on_malformed: str = "fail"  # "fail" or "quarantine"
+    on_malformed: str = "quarantine"  # "quarantine" keeps bad lines aside; "fail" stops the job
 
     # Stage 2: ALS grid, rank outermost.
     als_ranks: tuple[int, ...] = (10, 20)
