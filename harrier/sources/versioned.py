@@ -59,3 +59,21 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(latest[1])
+
+
+def latest_before(spark: SparkSession, root: str, version: int) -> tuple[int, str] | None:
+    """The newest complete version numbered below ``version``."""
+    older = [v for v in committed_versions(spark, root) if v[0] < version]
+    return older[-1] if older else None
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return any(v == version for v, _ in committed_versions(spark, root))
+
+
+def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Union of every complete version (for append-only tables written one version per batch)."""
+    paths = [p for _, p in committed_versions(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
