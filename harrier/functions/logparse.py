@@ -34,13 +34,13 @@ def ts_of(field: Column) -> Column:
     return F.when(field.rlike(TS_PATTERN), field.try_cast("long"))
 
 
-def parsed_columns(line: str | Column = "line") -> dict[str, Column]:
-    """Columns derived from one line: its fields, field count, typed values and reason if invalid."""
-    fields = fields_of(line)
-    n_fields = F.size(fields)
-    ts = ts_of(F.get(fields, 1))
+def checked_columns(fields: str | Column = "_fields") -> dict[str, Column]:
+    """Field count, typed time and rejection reason (NULL when valid) from an already split line."""
+    f = _c(fields)
+    n_fields = F.size(f)
+    ts = ts_of(F.get(f, 1))
     reason = (
         F.when(n_fields < F.lit(MIN_FIELDS), F.lit(REASON_TOO_FEW))
         .when(ts.isNull(), F.lit(REASON_BAD_TS))
     )
-    return {"_fields": fields, "n_fields": n_fields.cast("int"), "ts": ts, "reason": reason}
+    return {"n_fields": n_fields.cast("int"), "ts": ts, "reason": reason}

@@ -11,6 +11,10 @@ from harrier.sources.stores import write_parquet
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
 
+def _nullable(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+
+
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back in the same column order.
 
@@ -18,7 +22,8 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     come back inferred); nested columns are kept as Parquet stores them.
     """
     write_parquet(df, path, partition_by)
-    back = df.sparkSession.read.parquet(path)
+    # Reading with the known schema also works when nothing was written.
+    back = df.sparkSession.read.schema(_nullable(df.schema)).parquet(path)
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)

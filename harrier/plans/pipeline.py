@@ -24,6 +24,7 @@ from harrier.plans.clustering import eligibility, kmeans_centers, named_vectors
 from harrier.plans.common import write_and_reload
 from harrier.session import new_run_dir
 from harrier.sources import fs, logs, stores
+from harrier.sources.stores import write_parquet
 from harrier.sources.tables import read_detections, read_log_lines, read_table
 
 STAGES = ("build_interactions", "train_factor_model", "cluster_families", "analyze_clusters")
@@ -57,20 +58,23 @@ def run_stage(spark: SparkSession, workspace: str, stage: str, body: Callable[[s
 
 def build_interactions_stage(spark: SparkSession, lines: DataFrame, out: str, cfg: PipelineConfig) -> dict:
     """Valid detections, quarantine, dictionaries, named counts and the id-coded matrix by split."""
-    valid, bad = logs.parse_detection_lines(lines, cfg.on_malformed)
-    paths = {"detections": f"{out}/detections"}
-    det = write_and_reload(valid, paths["detections"])
-    if bad is not None:
-        paths["quarantine"] = f"{out}/quarantine"
-        write_and_reload(bad, paths["quarantine"])
+    paths = {"lines": f"{out}/lines"}
+    if cfg.on_malformed == "quarantine":
+        # One pass over the lines stores detections and quarantine side by side.
+        write_parquet(logs.classify_lines(lines), paths["lines"], ["kind"])
+        det, _ = logs.split_classified(spark.read.parquet(paths["lines"]))
+    else:
+        valid, _ = logs.parse_detection_lines(lines, "fail")
+        det = write_and_reload(valid, paths["lines"])
     detections = logs.as_detections(det)
-    fams = ix.with_family(detections)
+    paths["infection_counts"] = f"{out}/infection_counts"
+    counts = write_and_reload(ix.infection_counts(ix.with_family(detections)), paths["infection_counts"])
+    # Both dictionaries come from the pair counts, which are far smaller than the detections.
     paths["host_index"] = f"{out}/host_index"
-    hosts = write_and_reload(indexing.dense_index(detections, "guid", "host_id", cfg.index_bucket_hex), paths["host_index"])
+    hosts = write_and_reload(indexing.dense_index(counts, "guid", "host_id", cfg.index_bucket_hex), paths["host_index"])
     paths["family_index"] = f"{out}/family_index"
-    families = write_and_reload(indexing.dense_index(fams, "family", "family_id", cfg.index_bucket_hex), paths["family_index"])
-    paths["infection_counts"] = f"{out}/infection_counts"
-    counts = write_and_reload(ix.infection_counts(fams), paths["infection_counts"])
+    families = write_and_reload(indexing.dense_index(counts, "family", "family_id", cfg.index_bucket_hex),
+                                paths["family_index"])
     matrix = ix.assign_split(ix.encode_pairs(counts, hosts, families), cfg.seed, cfg.train_fraction)
     paths["matrix"] = f"{out}/matrix"
     write_and_reload(
@@ -79,6 +83,12 @@ def build_interactions_stage(spark: SparkSession, lines: DataFrame, out: str, cf
     return paths
 
 
+def stage_detections(spark: SparkSession, paths: dict) -> DataFrame:
+    """The valid detections stored by stage 1."""
+    det, _ = logs.split_classified(spark.read.parquet(paths["lines"]))
+    return logs.as_detections(det)
+
+
 def read_matrix(spark: SparkSession, paths: dict, split: str | None = None) -> DataFrame:
     """The stored matrix; a split filter prunes to that split's folder."""
     m = spark.read.parquet(paths["matrix"])
@@ -128,7 +138,7 @@ def cluster_families_stage(spark: SparkSession, s1: dict, s2: dict, out: str, cf
 
 def analyze_clusters_stage(spark: SparkSession, s1: dict, s3: dict, out: str, cfg: PipelineConfig) -> dict:
     """Match detections to reported clusters, profile them, export flagged evidence."""
-    detections = logs.as_detections(spark.read.parquet(s1["detections"]))
+    detections = stage_detections(spark, s1)
     report = spark.read.parquet(s3["report"])
     members = report.select("cluster_id", F.explode("members.family").alias("member")).where(F.col("member") != "")
     labels = report.select("cluster_id", F.array_join("members.family", "\t").alias("label"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrier.functions.families import filled_country
-from harrier.functions.logparse import parsed_columns
+from harrier.functions.logparse import checked_columns, fields_of
 
 PARSED_COLUMNS = ["log_file", "line_no", "guid", "ts", "country", "family_raw", "industry"]
 QUARANTINE_COLUMNS = ["log_file", "line_no", "line", "reason", "n_fields"]
@@ -40,8 +40,10 @@ def scan_log_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame
 
 def with_parse(lines: DataFrame) -> DataFrame:
     """Add ``_fields, n_fields, ts, reason`` to a ``log_file, line_no, line`` table."""
-    cols = parsed_columns("line")
-    return lines.select("log_file", "line_no", "line", *[c.alias(n) for n, c in cols.items()])
+    # The split runs once per line in its own projection; the checks read its result.
+    split = lines.select("log_file", "line_no", "line", fields_of("line").alias("_fields"))
+    cols = checked_columns("_fields")
+    return split.select("log_file", "line_no", "line", "_fields", *[c.alias(n) for n, c in cols.items()])
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
@@ -89,6 +91,41 @@ def parse_detection_lines(lines: DataFrame, on_malformed: str = "quarantine") ->
     return valid_rows(parsed.where(guard)), None
 
 
+KIND_VALID = "detection"
+KIND_BAD = "quarantine"
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line once, as typed detection fields or a rejection reason, tagged with its ``kind``.
+
+    Writing this partitioned by ``kind`` stores detections and quarantine in one pass.
+    """
+    parsed = with_parse(lines)
+    f = F.col("_fields")
+    ok = F.col("reason").isNull()
+    return parsed.select(
+        "log_file", "line_no",
+        F.when(ok, F.get(f, 0)).alias("guid"),
+        F.when(ok, F.col("ts")).alias("ts"),
+        F.when(ok, filled_country(F.get(f, 2))).alias("country"),
+        F.when(ok, F.get(f, 3)).alias("family_raw"),
+        F.when(ok, F.get(f, 4)).alias("industry"),
+        F.when(~ok, F.col("line")).alias("line"),
+        "reason",
+        F.when(~ok, F.col("n_fields")).alias("n_fields"),
+        F.when(ok, F.lit(KIND_VALID)).otherwise(F.lit(KIND_BAD)).alias("kind"),
+    )
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(detections, quarantine) from classified lines; the ``kind`` filter prunes partitions."""
+    det = classified.where(F.col("kind") == KIND_VALID).select(*PARSED_COLUMNS)
+    bad = classified.where(F.col("kind") == KIND_BAD).select(
+        "log_file", "line_no", "line", "reason", F.col("n_fields").cast("int")
+    )
+    return det, bad
+
+
 def as_detections(parsed_rows: DataFrame) -> DataFrame:
     """Drop the file position columns, leaving the five detection fields."""
     return parsed_rows.select("guid", "ts", "country", "family_raw", "industry")

@@ -35,9 +35,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    A few large files (or one) would otherwise keep every downstream stage on
+    a handful of tasks; a scan of many files is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "detections").select(*DETECTION_COLUMNS)
+    return spread(read_table(spark, data_dir, "detections").select(*DETECTION_COLUMNS))
 
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_lines").select("log_file", "line_no", "line")
+    return spread(read_table(spark, data_dir, "log_lines").select("log_file", "line_no", "line"))

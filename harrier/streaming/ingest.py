@@ -3,37 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from harrier.functions.families import filled_country
 from harrier.session import new_run_dir
 from harrier.sources import logs
 from harrier.sources.tables import LOG_LINES_SCHEMA
 from harrier.streaming.sources import drain, table_stream
 
-KIND_VALID = "detection"
-KIND_BAD = "quarantine"
-
-
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """One row per line with the typed detection fields or the rejection reason, and its ``kind``."""
-    parsed = logs.with_parse(lines)
-    f = F.col("_fields")
-    ok = F.col("reason").isNull()
-    return parsed.select(
-        "log_file", "line_no",
-        F.when(ok, F.get(f, 0)).alias("guid"),
-        F.when(ok, F.col("ts")).alias("ts"),
-        F.when(ok, filled_country(F.get(f, 2))).alias("country"),
-        F.when(ok, F.get(f, 3)).alias("family_raw"),
-        F.when(ok, F.get(f, 4)).alias("industry"),
-        F.when(~ok, F.col("line")).alias("line"),
-        "reason",
-        F.when(~ok, F.col("n_fields")).alias("n_fields"),
-        F.when(ok, F.lit(KIND_VALID)).otherwise(F.lit(KIND_BAD)).alias("kind"),
-    )
-
-
 def start_parse_stream(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Append parsed lines to ``out_dir`` partitioned by ``kind``, exactly once.
 
@@ -42,7 +16,7 @@ def start_parse_stream(lines_stream: DataFrame, out_dir: str, checkpoint_dir: st
     quarantine separately readable.
     """
     writer = (
-        classify_lines(lines_stream).writeStream.format("parquet").partitionBy("kind")
+        logs.classify_lines(lines_stream).writeStream.format("parquet").partitionBy("kind")
         .option("checkpointLocation", checkpoint_dir).outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -51,12 +25,7 @@ def start_parse_stream(lines_stream: DataFrame, out_dir: str, checkpoint_dir: st
 
 def read_parsed(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(detections, quarantine) written by the parse stream, through the sink's commit log."""
-    out = spark.read.parquet(out_dir)
-    det = out.where(F.col("kind") == KIND_VALID).select(*logs.PARSED_COLUMNS)
-    bad = out.where(F.col("kind") == KIND_BAD).select(
-        "log_file", "line_no", "line", "reason", F.col("n_fields").cast("int")
-    )
-    return det, bad
+    return logs.split_classified(spark.read.parquet(out_dir))
 
 
 def stream_parse_detection_log(spark: SparkSession, data_dir: str) -> DataFrame:
