@@ -243,3 +243,31 @@ def store_family_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STORE_FAMILY_INDEX_SQL = "SELECT family, family_id::BIGINT AS family_id FROM family_index"
+
+
+def family_index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored family dictionary has drifted from the current detections.
+
+    One row per family that is indexed or detected: ``status`` is 'indexed'
+    (in both), 'new' (detected, not indexed: it gets no vector until the
+    dictionary is extended) or 'stale' (indexed, no longer detected).
+    """
+    stored = read_table(spark, data_dir, "family_index").select("family", F.col("family_id").cast("long"))
+    sup = ix.family_support(read_detections(spark, data_dir))
+    both = stored.join(sup, "family", "full_outer")
+    status = (F.when(F.col("family_id").isNull(), F.lit("new"))
+              .when(F.col("support").isNull(), F.lit("stale")).otherwise(F.lit("indexed")))
+    return both.select(
+        "family", "family_id",
+        F.coalesce("support", F.lit(0)).cast("long").alias("support"),
+        F.coalesce("n_detections", F.lit(0)).cast("long").alias("n_detections"),
+        status.alias("status"),
+    )
+
+
+FAMILY_INDEX_DRIFT_SQL = f"""
+SELECT coalesce(fi.family, s.family) AS family, fi.family_id::BIGINT AS family_id,
+       coalesce(s.support, 0)::BIGINT AS support, coalesce(s.n_detections, 0)::BIGINT AS n_detections,
+       CASE WHEN fi.family_id IS NULL THEN 'new' WHEN s.support IS NULL THEN 'stale' ELSE 'indexed' END AS status
+FROM family_index fi FULL OUTER JOIN ({FAMILY_SUPPORT_SQL}) s ON fi.family = s.family
+"""
