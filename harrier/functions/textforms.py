@@ -3,6 +3,8 @@
     family dictionary   (family,id)
     latent vectors      (id,v1<TAB>v2...)
     cluster report      (sse,size,(family,support)<TAB>(family,support)...)
+    id-coded matrix     (host_id,family_id,count)
+    named pair counts   (guid,(family,count))
 
 Doubles are written with Java's shortest round-trip form (as Spark casts a
 double to string), so reading the text back gives the same bits.
@@ -21,6 +23,8 @@ _INDEX_LINE = r"(?s)^\((.*),(-?[0-9]+)\)\z"
 _FACTOR_LINE = r"(?s)^\((-?[0-9]+),(.*)\)\z"
 _REPORT_LINE = r"(?s)^\(([^,]*),([^,]*),(.*)\)\z"
 _REPORT_ITEM = r"(?s)^\((.*),([0-9]+)\)\z"
+_MATRIX_LINE = r"^\((-?[0-9]+),(-?[0-9]+),(-?[0-9]+)\)\z"
+_COUNTS_LINE = r"(?s)^\((.*),\((.*),(-?[0-9]+)\)\)\z"
 
 
 def _c(col: str | Column) -> Column:
@@ -86,3 +90,27 @@ def parse_report_line(line: str | Column) -> tuple[Column, Column, Column]:
 def report_member_names(line: str | Column) -> Column:
     """Member names a report line yields under the strict name rule, in order of appearance."""
     return F.regexp_extract_all(_c(line), F.lit(MEMBER_PATTERN), 1)
+
+
+def format_matrix_line(host_id: str | Column, family_id: str | Column, count: str | Column) -> Column:
+    return F.concat(F.lit("("), _c(host_id).cast("string"), F.lit(","), _c(family_id).cast("string"), F.lit(","),
+                    _c(count).cast("string"), F.lit(")"))
+
+
+def parse_matrix_line(line: str | Column) -> tuple[Column, Column, Column]:
+    ln = _c(line)
+    return tuple(F.regexp_extract(ln, _MATRIX_LINE, i).cast("long") for i in (1, 2, 3))
+
+
+def format_counts_line(guid: str | Column, family: str | Column, count: str | Column) -> Column:
+    return F.concat(F.lit("("), _c(guid), F.lit(",("), _c(family), F.lit(","), _c(count).cast("string"), F.lit("))"))
+
+
+def parse_counts_line(line: str | Column) -> tuple[Column, Column, Column]:
+    """(guid, family, count); a GUID holds no comma, so the first comma ends it."""
+    ln = _c(line)
+    guid = F.substring_index(F.substring(ln, 2, F.length(ln)), ",", 1)
+    rest = F.substring(ln, F.length(guid) + 3, F.length(ln))
+    inner = F.regexp_extract(F.concat(F.lit("(x,"), rest), _COUNTS_LINE, 2)
+    count = F.regexp_extract(F.concat(F.lit("(x,"), rest), _COUNTS_LINE, 3).cast("long")
+    return guid, inner, count

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,10 +42,11 @@ def misra_gries(df: DataFrame, col: str, counters: int) -> DataFrame:
         yield pd.concat([out, pd.DataFrame({col: [None], "est": [0], "n": [rows]})], ignore_index=True)
 
     parts = df.select(col).where(F.col(col).isNotNull()).mapInPandas(summarize, f"{col} string, est long, n long")
-    merged = parts.groupBy(col).agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    # The merged summary holds at most counters x partitions rows.
-    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
-    return merged.withColumn("total", total).where(F.col(col).isNotNull()).select(col, "est", "total")
+    # The summaries hold at most counters rows per partition; keep them for the two reads below.
+    parts = parts.persist()
+    total = parts.agg(F.sum("n")).first()[0] or 0
+    merged = parts.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("est").alias("est"))
+    return merged.select(col, "est", F.lit(total).cast("long").alias("total"))
 
 
 def heavy_values(df: DataFrame, col: str, min_share: float = 0.01, slack: float = 0.001) -> DataFrame:

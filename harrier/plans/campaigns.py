@@ -178,7 +178,8 @@ def export_evidence(cm: ClusterMatch, labels: DataFrame, out_dir: str,
 
     Rows are spread over ``ceil(n_rows / evidence_rows_per_file)`` hash salts per
     cluster before writing, so a huge cluster is written by many tasks and a
-    small one lands in one file.  Returns (flagged, evidence, hosts) read back.
+    small one lands in one file.  The detections are scanned once for the
+    profile and once for the evidence.  Returns (flagged, evidence, hosts) read back.
     """
     flagged = flagged_clusters(cm.profile, labels)
     flagged = write_and_reload(flagged, f"{out_dir}/flagged")
@@ -191,8 +192,8 @@ def export_evidence(cm: ClusterMatch, labels: DataFrame, out_dir: str,
         "_salt", F.pmod(F.xxhash64("guid", "ts", "family_raw", "industry", "country"), F.col("_files"))
     ).repartition("cluster_id", "_salt").select(*EVIDENCE_COLUMNS)
     evidence = write_and_reload(evidence, f"{out_dir}/evidence", ["cluster_id"])
-    hosts = profiles.cluster_hosts(cm.matched.join(salts.select("cluster_id"), "cluster_id", "left_semi"))
-    hosts = write_and_reload(hosts, f"{out_dir}/hosts", ["cluster_id"])
+    # Host lists come from the stored evidence (flagged clusters only), not another pass over all detections.
+    hosts = write_and_reload(profiles.cluster_hosts(evidence), f"{out_dir}/hosts", ["cluster_id"])
     return flagged, evidence, hosts
 
 

@@ -49,6 +49,34 @@ def read_factors_text(spark: SparkSession, path: str, id_col: str = "family_id",
     return read_lines(spark, path).select(i.alias(id_col), v.alias(features))
 
 
+# Id-coded matrix: '(host_id,family_id,count)', one folder per split.
+def write_matrix_text(matrix: DataFrame, path: str) -> None:
+    """Write each split of ``host_id, family_id, n_detections, split`` to ``<path>/split=<name>``."""
+    lines = matrix.select("split", tf.format_matrix_line("host_id", "family_id", "n_detections").alias("value"))
+    lines.write.mode("errorifexists").option("lineSep", LINE_SEP).partitionBy("split").text(path)
+
+
+def read_matrix_text(spark: SparkSession, path: str, split: str | None = None) -> DataFrame:
+    df = spark.read.option("lineSep", LINE_SEP).text(path)
+    if split is not None:
+        df = df.where(F.col("split") == split)
+    h, f, n = tf.parse_matrix_line("value")
+    return df.select(h.alias("host_id"), f.alias("family_id"), n.alias("n_detections"), F.col("split").cast("string"))
+
+
+# Named pair counts: '(guid,(family,count))'.
+def write_counts_text(counts: DataFrame, path: str) -> None:
+    bad = counts.where(F.col("guid").contains(",") | F.col("family").contains(LINE_SEP)).limit(1).count()
+    if bad:
+        raise ValueError("a host id holds a comma or a family a newline; the text form cannot store it")
+    write_lines(counts.select(tf.format_counts_line("guid", "family", "n_detections").alias("line")), path)
+
+
+def read_counts_text(spark: SparkSession, path: str) -> DataFrame:
+    g, f, n = tf.parse_counts_line("line")
+    return read_lines(spark, path).select(g.alias("guid"), f.alias("family"), n.alias("n_detections"))
+
+
 # Cluster report: '(sse,size,(family,support)<TAB>...)', one file in rank order.
 def write_report_text(report: DataFrame, path: str) -> None:
     """One text file, lines in rank order.  The report holds at most k rows."""

@@ -86,3 +86,41 @@ def test_assignment_picks_the_nearest_centre_with_ties_to_the_smaller_id(spark):
         d = ((cents - p) ** 2).sum(axis=1)
         assert got[i][0] == int(np.argmin(d)) and got[i][0] != 3
         assert abs(got[i][1] - d.min()) < 1e-12
+
+
+def _fit_rmse(spark, fitted, pairs, target):
+    hosts = fitted.where("entity = 'host'").select(F.col("id").alias("host_id"), "features")
+    fams = fitted.where("entity = 'family'").select(F.col("id").alias("family_id"), "features")
+    scored = factors.score_with_vectors(pairs, hosts, fams, "host_id", "family_id")
+    errs = factors.with_errors(scored, target)
+    return factors.rmse_summary(errs).first()
+
+
+def test_fit_queries_meet_their_laws(spark, odd_dir):
+    from harrier.operators import interactions as ix
+    from harrier.plans import factorization
+    from harrier.plans.interactions import family_index, host_index
+    from harrier.sources.tables import read_detections
+
+    d = read_detections(spark, odd_dir)
+    pairs = ix.encode_pairs(ix.infection_counts(d), host_index(d), family_index(d))
+    binary = factorization.fit_als(spark, odd_dir)
+    assert binary.where("size(features) != 10").count() == 0
+    assert binary.where("entity = 'host'").count() == d.select("guid").distinct().count()
+    ones = pairs.withColumn("one", F.lit(1.0))
+    assert _fit_rmse(spark, binary, ones, "one")["rmse"] < 0.5
+    by_count = factorization.fit_als_counts(spark, odd_dir)
+    fit = _fit_rmse(spark, by_count, pairs, "n_detections")["rmse"]
+    mean = pairs.agg(F.avg("n_detections")).first()[0]
+    baseline = pairs.agg(F.sqrt(F.avg((F.col("n_detections") - F.lit(mean)) ** 2))).first()[0]
+    assert fit < baseline
+
+
+def test_fit_kmeans_query_laws(spark, odd_dir):
+    from harrier.plans.clustering import fit_kmeans
+    from harrier.sources.tables import read_table
+
+    vecs = read_table(spark, odd_dir, "family_factors")
+    centers = fit_kmeans(spark, odd_dir).collect()
+    assert len(centers) <= 1600 and sum(c["size"] for c in centers) == vecs.count()
+    assert sorted(c["cluster_id"] for c in centers) == list(range(len(centers)))

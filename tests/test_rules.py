@@ -129,3 +129,16 @@ def test_filter_by_pattern_partitions_rows(spark, odd_dir):
     kept = filter_by_pattern(spark, odd_dir, "^BKDR_", True).count()
     dropped = filter_by_pattern(spark, odd_dir, "^BKDR_", False).count()
     assert kept + dropped == total and kept > 0
+
+
+def test_matrix_and_count_text_round_trips(spark, scratch):
+    m = spark.createDataFrame([(0, 1, 3, "train"), (5, 2, 1, "test"), (7, 0, 12, "train")],
+                              "host_id long, family_id long, n_detections long, split string")
+    stores.write_matrix_text(m, f"{scratch}/m")
+    assert sorted(tuple(r) for r in stores.read_matrix_text(spark, f"{scratch}/m").collect()) == sorted(tuple(r) for r in m.collect())
+    assert stores.read_matrix_text(spark, f"{scratch}/m", "test").count() == 1
+    # Made-up host ids and family names, including ones with commas, parentheses and tabs.
+    c = spark.createDataFrame([("G-1", "TROJ_X", 2), ("G-2", "a,b", 1), ("G-3", "(p),q\t", 4), ("G-4", "", 9)],
+                              "guid string, family string, n_detections long")
+    stores.write_counts_text(c, f"{scratch}/c")
+    assert sorted(tuple(r) for r in stores.read_counts_text(spark, f"{scratch}/c").collect()) == sorted(tuple(r) for r in c.collect())
