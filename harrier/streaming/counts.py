@@ -11,85 +11,77 @@ from harrier.sources.tables import DETECTIONS_SCHEMA
 from harrier.streaming import state
 from harrier.streaming.sources import drain, table_stream
 
-
-def _run(detections_stream: DataFrame, checkpoint_dir: str, fold, available_now: bool = True):
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            fold(batch.sparkSession, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = detections_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
 # ---------------------------------------------------------------- (host, family) counts
 
 COUNTS_SCHEMA = "guid string, family string, n_detections long"
+COUNT_KEYS = ["guid", "family"]
 
 
-def start_infection_counts(detections_stream: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True):
-    """Upsert per-(host, family) detection counts into the versioned table at ``table_root``."""
-    def fold(spark, batch, batch_id):
-        rows = batch.select("guid", family_of("family_raw").alias("family"), F.lit(1).alias("n_detections"))
-        state.fold_sums(spark, rows, batch_id, table_root, ["guid", "family"], ["n_detections"], COUNTS_SCHEMA)
+def start_infection_counts(detections_stream: DataFrame, table_root: str, checkpoint_dir: str,
+                           available_now: bool = True):
+    """Fold per-(host, family) detection counts into the table at ``table_root``."""
+    rows = detections_stream.select("guid", family_of("family_raw").alias("family"),
+                                    F.lit(1).cast("long").alias("n_detections"))
+    return [state.start_fold(rows, table_root, checkpoint_dir, COUNT_KEYS, ["n_detections"], COUNTS_SCHEMA,
+                             available_now)]
 
-    return _run(detections_stream, checkpoint_dir, fold, available_now)
+
+def read_infection_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    return state.read_sums(spark, table_root, COUNT_KEYS, ["n_detections"], COUNTS_SCHEMA)
 
 
 def stream_infection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host-by-family counts kept current over the detection stream."""
     run = new_run_dir(spark, "stream_infection_counts")
-    drain(start_infection_counts(table_stream(spark, data_dir, "detections", DETECTIONS_SCHEMA),
-                                 f"{run}/counts", f"{run}/checkpoint"))
-    return state.read_latest(spark, f"{run}/counts", COUNTS_SCHEMA)
+    for q in start_infection_counts(table_stream(spark, data_dir, "detections", DETECTIONS_SCHEMA),
+                                    f"{run}/counts", f"{run}/checkpoint"):
+        drain(q)
+    return read_infection_counts(spark, f"{run}/counts")
 
 
 # ---------------------------------------------------------------- family support
 
-def start_family_support(detections_stream: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True):
-    """Keep per-family distinct hosts and detections in the versioned table at ``table_root``."""
-    def fold(spark, batch, batch_id):
-        rows = batch.select(family_of("family_raw").alias("family"), "guid")
-        state.fold_distinct(spark, rows, batch_id, table_root, ["family"], "guid", "family string")
-
-    return _run(detections_stream, checkpoint_dir, fold, available_now)
+def start_family_support(detections_stream: DataFrame, table_root: str, checkpoint_dir: str,
+                         available_now: bool = True):
+    """Keep per-family rows and distinct hosts under ``table_root``."""
+    rows = detections_stream.select(family_of("family_raw").alias("family"), "guid")
+    return state.start_distinct_counts(rows, ["family"], "guid", table_root, checkpoint_dir, "family string",
+                                       available_now)
 
 
 def read_family_support(spark: SparkSession, table_root: str) -> DataFrame:
-    s = state.read_latest(spark, f"{table_root}/summary", "family string, n_rows long, n_entities long")
+    s = state.read_distinct_counts(spark, table_root, ["family"], "family string")
     return s.select("family", F.col("n_entities").alias("support"), F.col("n_rows").alias("n_detections"))
 
 
 def stream_family_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Family support and detections kept current over the detection stream."""
     run = new_run_dir(spark, "stream_family_support")
-    drain(start_family_support(table_stream(spark, data_dir, "detections", DETECTIONS_SCHEMA),
-                               f"{run}/support", f"{run}/checkpoint"))
+    for q in start_family_support(table_stream(spark, data_dir, "detections", DETECTIONS_SCHEMA),
+                                  f"{run}/support", f"{run}/checkpoint"):
+        drain(q)
     return read_family_support(spark, f"{run}/support")
 
 
 # ---------------------------------------------------------------- daily family counts
 
-def start_daily_family_counts(detections_stream: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool = True):
-    """Per (day, family) rows and distinct hosts; late rows update the stored row of their own day."""
-    def fold(spark, batch, batch_id):
-        rows = batch.select(day_of("ts").alias("day"), family_of("family_raw").alias("family"), "guid")
-        state.fold_distinct(spark, rows, batch_id, table_root, ["day", "family"], "guid", "day long, family string")
-
-    return _run(detections_stream, checkpoint_dir, fold, available_now)
+def start_daily_family_counts(detections_stream: DataFrame, table_root: str, checkpoint_dir: str,
+                              available_now: bool = True):
+    """Per (day, family) rows and distinct hosts; a late row adds to the day of its own time."""
+    rows = detections_stream.select(day_of("ts").alias("day"), family_of("family_raw").alias("family"), "guid")
+    return state.start_distinct_counts(rows, ["day", "family"], "guid", table_root, checkpoint_dir,
+                                       "day long, family string", available_now)
 
 
 def read_daily_family_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    s = state.read_latest(spark, f"{table_root}/summary", "day long, family string, n_rows long, n_entities long")
+    s = state.read_distinct_counts(spark, table_root, ["day", "family"], "day long, family string")
     return s.select("day", "family", F.col("n_rows").alias("n_detections"), F.col("n_entities").alias("n_hosts"))
 
 
 def stream_daily_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-day, per-family detections and hosts kept current over the detection stream."""
     run = new_run_dir(spark, "stream_daily_family_counts")
-    drain(start_daily_family_counts(table_stream(spark, data_dir, "detections", DETECTIONS_SCHEMA),
-                                    f"{run}/daily", f"{run}/checkpoint"))
+    for q in start_daily_family_counts(table_stream(spark, data_dir, "detections", DETECTIONS_SCHEMA),
+                                       f"{run}/daily", f"{run}/checkpoint"):
+        drain(q)
     return read_daily_family_counts(spark, f"{run}/daily")

@@ -1,10 +1,12 @@
-"""Exactly-once folding of micro-batches into versioned tables.
-
-Each table lives under a root folder as complete versions; batch ``b`` writes
-version ``b + 1`` (version 0 is "empty").  Before writing, a batch checks
-whether its version already exists and skips if so, which makes a replayed
-batch harmless.  Each fold rewrites the table (copy-on-write), so its cost
-grows with the table, not only with the batch.
+"""Exactly-once folding of micro-batches into stored tables.
+
+Sums are kept as an append-only log of per-batch deltas: batch ``b`` commits
+delta version ``b + 1`` with its own per-key sums, so writing costs as much as
+the batch, not the table.  Every ``compact_every`` batches the deltas so far
+are folded into a snapshot version; readers add the latest snapshot and the
+deltas after it.  A batch whose version is already committed is skipped, and
+Spark replays an unfinished batch with the same input after a restart, so
+every input row counts exactly once.
 """
 
 from __future__ import annotations
@@ -14,64 +16,38 @@ from pyspark.sql import functions as F
 
 from harrier.sources import versioned
 
+COMPACT_EVERY = 20
+
 
 def _version(batch_id: int) -> int:
     return batch_id + 1
 
 
-def _previous(spark: SparkSession, root: str, version: int, schema: str) -> DataFrame:
-    prev = versioned.latest_before(spark, root, version)
-    if prev is None:
+def read_sums(spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str,
+              upto: int | None = None) -> DataFrame:
+    """Current per-key sums: the latest snapshot plus the deltas committed after it."""
+    snaps = [v for v in versioned.committed_versions(spark, f"{root}/snapshots") if upto is None or v[0] <= upto]
+    base_version = snaps[-1][0] if snaps else 0
+    paths = [snaps[-1][1]] if snaps else []
+    paths += [p for v, p in versioned.committed_versions(spark, f"{root}/deltas")
+              if v > base_version and (upto is None or v <= upto)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(prev[1])
+    parts = spark.read.schema(schema).parquet(*paths)
+    return parts.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
 
 
 def fold_sums(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
-              keys: list[str], values: list[str], schema: str) -> None:
-    """Add the batch's per-key ``values`` into the stored table (an upsert of the changed keys)."""
+              keys: list[str], values: list[str], schema: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Add the batch's per-key ``values`` to the table at ``root`` (an upsert of the keys it touches)."""
     version = _version(batch_id)
-    if versioned.is_committed(spark, root, version):
-        return
-    old = _previous(spark, root, version, schema)
-    delta = batch.groupBy(*keys).agg(*[F.sum(v).alias(f"_d_{v}") for v in values])
-    merged = old.join(delta, keys, "full_outer").select(
-        *keys, *[(F.coalesce(F.col(v), F.lit(0)) + F.coalesce(F.col(f"_d_{v}"), F.lit(0))).cast("long").alias(v)
-                 for v in values]
-    )
-    versioned.commit_version(merged, root, version)
-
-
-def fold_distinct(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
-                  keys: list[str], entity: str, key_schema: str) -> None:
-    """Keep ``n_rows`` and distinct-``entity`` ``n_entities`` per key up to date.
-
-    A companion table of (key, entity) pairs remembers which entities each key
-    has seen.  The summary table is committed before the pairs table, so a
-    replay after a crash between the two recomputes the same deltas against the
-    older pairs version.
-    """
-    version = _version(batch_id)
-    agg_root, seen_root = f"{root}/summary", f"{root}/seen"
-    pair_schema = f"{key_schema}, {entity} string"
-    summary_schema = f"{key_schema}, n_rows long, n_entities long"
-    cols = keys + [entity]
-    pairs = batch.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    old_seen = _previous(spark, seen_root, version, pair_schema)
-    if not versioned.is_committed(spark, agg_root, version):
-        flagged = pairs.join(old_seen.withColumn("_old", F.lit(True)), cols, "left")
-        delta = flagged.groupBy(*keys).agg(
-            F.sum("_n").alias("_rows"), F.count_if(F.col("_old").isNull()).alias("_new")
-        )
-        old = _previous(spark, agg_root, version, summary_schema)
-        merged = old.join(delta, keys, "full_outer").select(
-            *keys,
-            (F.coalesce("n_rows", F.lit(0)) + F.coalesce("_rows", F.lit(0))).cast("long").alias("n_rows"),
-            (F.coalesce("n_entities", F.lit(0)) + F.coalesce("_new", F.lit(0))).cast("long").alias("n_entities"),
-        )
-        versioned.commit_version(merged, agg_root, version)
-    if not versioned.is_committed(spark, seen_root, version):
-        fresh = pairs.select(*cols).join(old_seen, cols, "left_anti")
-        versioned.commit_version(old_seen.unionByName(fresh), seen_root, version)
+    deltas = f"{root}/deltas"
+    if not versioned.is_committed(spark, deltas, version):
+        delta = batch.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+        versioned.commit_version(delta, deltas, version)
+    snaps = f"{root}/snapshots"
+    if version % compact_every == 0 and not versioned.is_committed(spark, snaps, version):
+        versioned.commit_version(read_sums(spark, root, keys, values, schema, version), snaps, version)
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
@@ -81,6 +57,40 @@ def append_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
         versioned.commit_version(batch, root, version)
 
 
-def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    df = versioned.read_latest(spark, root, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+def start_fold(stream: DataFrame, root: str, checkpoint_dir: str, keys: list[str], values: list[str],
+               schema: str, available_now: bool = True):
+    """Run a stream of rows carrying ``keys`` and ``values`` into the summed table at ``root``."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fold_sums(batch.sparkSession, batch, batch_id, root, keys, values, schema)
+
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def start_distinct_counts(rows: DataFrame, keys: list[str], entity: str, root: str, checkpoint_dir: str,
+                          key_schema: str, available_now: bool = True) -> list:
+    """Rows and distinct ``entity`` values per key, kept by two streaming queries.
+
+    One query sums rows per key.  The other passes the rows through Spark's
+    stateful ``dropDuplicates`` on (key, entity), which emits each pair once
+    ever, and sums those first sightings per key.  Both fold into delta logs,
+    so no batch re-reads the stored tables.
+    """
+    counted = rows.select(*keys, F.lit(1).cast("long").alias("n_rows"))
+    firsts = rows.dropDuplicates(keys + [entity]).select(*keys, F.lit(1).cast("long").alias("n_entities"))
+    return [
+        start_fold(counted, f"{root}/rows", f"{checkpoint_dir}/rows", keys, ["n_rows"],
+                   f"{key_schema}, n_rows long", available_now),
+        start_fold(firsts, f"{root}/entities", f"{checkpoint_dir}/entities", keys, ["n_entities"],
+                   f"{key_schema}, n_entities long", available_now),
+    ]
+
+
+def read_distinct_counts(spark: SparkSession, root: str, keys: list[str], key_schema: str) -> DataFrame:
+    """``keys, n_rows, n_entities`` from the two tables of ``start_distinct_counts``."""
+    rows = read_sums(spark, f"{root}/rows", keys, ["n_rows"], f"{key_schema}, n_rows long")
+    ents = read_sums(spark, f"{root}/entities", keys, ["n_entities"], f"{key_schema}, n_entities long")
+    both = rows.join(ents, keys, "full_outer")
+    return both.select(*keys, F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+                       F.coalesce("n_entities", F.lit(0)).alias("n_entities"))

@@ -36,14 +36,16 @@ def test_counts_survive_a_restart(spark, odd_dir, scratch):
     sroot, scp = f"{scratch}/support", f"{scratch}/scp"
     droot, dcp = f"{scratch}/daily", f"{scratch}/dcp"
     _land(det, 4, stage, land, 0, 2)
-    for start, table, check in ((counts.start_infection_counts, root, cp), (counts.start_family_support, sroot, scp),
-                                (counts.start_daily_family_counts, droot, dcp)):
-        drain(start(parquet_stream(spark, land, DETECTIONS_SCHEMA), table, check))
+    jobs = ((counts.start_infection_counts, root, cp), (counts.start_family_support, sroot, scp),
+            (counts.start_daily_family_counts, droot, dcp))
+    for start, table, check in jobs:
+        for q in start(parquet_stream(spark, land, DETECTIONS_SCHEMA), table, check):
+            drain(q)
     _land(det, 4, stage, land, 2, 4)
-    for start, table, check in ((counts.start_infection_counts, root, cp), (counts.start_family_support, sroot, scp),
-                                (counts.start_daily_family_counts, droot, dcp)):
-        drain(start(parquet_stream(spark, land, DETECTIONS_SCHEMA), table, check))
-    got = state.read_latest(spark, root, counts.COUNTS_SCHEMA)
+    for start, table, check in jobs:
+        for q in start(parquet_stream(spark, land, DETECTIONS_SCHEMA), table, check):
+            drain(q)
+    got = counts.read_infection_counts(spark, root)
     assert _rows(got) == _rows(ix.infection_counts(det).select("guid", "family", "n_detections"))
     sup = ix.family_support(det)
     assert _rows(counts.read_family_support(spark, sroot)) == _rows(sup.select("family", "support", "n_detections"))
@@ -51,13 +53,16 @@ def test_counts_survive_a_restart(spark, odd_dir, scratch):
     assert _rows(counts.read_daily_family_counts(spark, droot)) == _rows(daily)
 
 
-def test_replayed_batch_changes_nothing(spark, scratch):
+def test_replayed_batch_changes_nothing_and_compaction_keeps_sums(spark, scratch):
     root = f"{scratch}/t"
+    keys, vals = ["guid", "family"], ["n_detections"]
     rows = spark.createDataFrame([("g", "F", 1), ("g", "F", 1), ("h", "F", 1)], "guid string, family string, n_detections long")
-    state.fold_sums(spark, rows, 0, root, ["guid", "family"], ["n_detections"], counts.COUNTS_SCHEMA)
-    state.fold_sums(spark, rows, 0, root, ["guid", "family"], ["n_detections"], counts.COUNTS_SCHEMA)
-    state.fold_sums(spark, rows, 1, root, ["guid", "family"], ["n_detections"], counts.COUNTS_SCHEMA)
-    assert _rows(state.read_latest(spark, root, counts.COUNTS_SCHEMA)) == [("g", "F", 4), ("h", "F", 2)]
+    state.fold_sums(spark, rows, 0, root, keys, vals, counts.COUNTS_SCHEMA, compact_every=2)
+    state.fold_sums(spark, rows, 0, root, keys, vals, counts.COUNTS_SCHEMA, compact_every=2)
+    state.fold_sums(spark, rows, 1, root, keys, vals, counts.COUNTS_SCHEMA, compact_every=2)
+    state.fold_sums(spark, rows, 1, root, keys, vals, counts.COUNTS_SCHEMA, compact_every=2)
+    state.fold_sums(spark, rows, 2, root, keys, vals, counts.COUNTS_SCHEMA, compact_every=2)
+    assert _rows(counts.read_infection_counts(spark, root)) == [("g", "F", 6), ("h", "F", 3)]
 
 
 def test_parse_stream_equals_batch_parse(spark, odd_dir, scratch):
