@@ -65,23 +65,23 @@ def spread_daily(fams: DataFrame) -> DataFrame:
     return fresh.withColumn("cumulative_hosts", F.sum("new_hosts").over(running).cast("long"))
 
 
-def cooccurrence(fams: DataFrame, min_hosts: int = 2, hot_degree: int = 1000) -> DataFrame:
-    """Hosts shared by every pair of families (``family_a < family_b``), kept when >= ``min_hosts``.
+def cooccurrence(fams: DataFrame, min_hosts: int = 2, hot_degree: int = 1000,
+                 entity: str = "guid", item: str = "family") -> DataFrame:
+    """Hosts shared by every pair of items (``{item}_a < {item}_b``), kept when >= ``min_hosts``.
 
     The pairs of one host are formed by a self-join on the host.  A host with
-    more than ``hot_degree`` families (a shared gateway) is split: its left
-    rows are salted by family into ``ceil(degree / hot_degree)`` groups and its
-    right rows are replicated per salt, so its degree-squared pair work is
-    spread over many tasks instead of one.  Ordinary hosts get one salt and no
+    more than ``hot_degree`` items (a shared gateway) is split: its left rows
+    are salted by item into ``ceil(degree / hot_degree)`` groups and its right
+    rows are replicated per salt, so its degree-squared pair work is spread
+    over many tasks instead of one.  Ordinary hosts get one salt and no
     replication.  Pair counts are partially aggregated before the shuffle.
     """
-    pairs = fams.select("guid", "family").distinct()
-    deg = F.count(F.lit(1)).over(Window.partitionBy("guid"))
+    a, b = f"{item}_a", f"{item}_b"
+    pairs = fams.select(entity, item).distinct()
+    deg = F.count(F.lit(1)).over(Window.partitionBy(entity))
     p = pairs.withColumn("_salts", F.greatest(F.lit(1), F.ceil(deg / F.lit(hot_degree))).cast("int"))
-    left = p.select("guid", F.col("family").alias("family_a"),
-                    F.pmod(F.xxhash64("family"), F.col("_salts")).cast("int").alias("_salt"))
-    right = p.select("guid", F.col("family").alias("family_b"),
-                     F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
-    joined = left.join(right, ["guid", "_salt"]).where(F.col("family_a") < F.col("family_b"))
-    counts = joined.groupBy("family_a", "family_b").agg(F.count(F.lit(1)).alias("n_hosts"))
+    left = p.select(entity, F.col(item).alias(a), F.pmod(F.xxhash64(item), F.col("_salts")).cast("int").alias("_salt"))
+    right = p.select(entity, F.col(item).alias(b), F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
+    joined = left.join(right, [entity, "_salt"]).where(F.col(a) < F.col(b))
+    counts = joined.groupBy(a, b).agg(F.count(F.lit(1)).alias("n_hosts"))
     return counts.where(F.col("n_hosts") >= min_hosts)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from harrier.config import DEFAULT_CONFIG, PipelineConfig
 from harrier.functions.families import day_of
 from harrier.operators import matching, profiles
+from harrier.operators.activity import cooccurrence
 from harrier.operators.common import broadcast_if_small
 from harrier.plans.common import write_and_reload
 from harrier.plans.interactions import family_sql
@@ -299,3 +300,22 @@ CAMPAIGN_VICTIM_BREAKDOWN_SQL = f"""
 SELECT cluster_id, country, industry, count(*)::BIGINT AS n_rows, count(DISTINCT guid)::BIGINT AS n_hosts
 FROM ({MATCH_CLUSTER_DETECTIONS_SQL}) WHERE cluster_id IN ({_FLAGGED_SQL}) GROUP BY 1, 2, 3
 """
+
+
+def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of flagged clusters whose evidence shares victim hosts, with the shared host count.
+
+    Campaigns that hit the same hosts may be one operation split across
+    clusters.  Built on the salted host co-occurrence, so a host present in
+    many clusters is spread over tasks.
+    """
+    hosts = profiles.cluster_hosts(_flagged_matches(spark, data_dir))
+    pairs = cooccurrence(hosts, min_hosts=1, entity="guid", item="cluster_id")
+    return pairs.select(F.col("cluster_id_a").alias("cluster_a"), F.col("cluster_id_b").alias("cluster_b"), "n_hosts")
+
+
+CAMPAIGN_OVERLAP_SQL = f"""
+WITH h AS (SELECT DISTINCT cluster_id, guid FROM ({MATCH_CLUSTER_DETECTIONS_SQL}) WHERE cluster_id IN ({_FLAGGED_SQL}))
+SELECT a.cluster_id AS cluster_a, b.cluster_id AS cluster_b, count(*)::BIGINT AS n_hosts
+FROM h a JOIN h b ON a.guid = b.guid AND a.cluster_id < b.cluster_id GROUP BY 1, 2
+"""

@@ -179,3 +179,23 @@ def fit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     vecs = read_table(spark, data_dir, "family_factors").select(F.col("family_id").cast("long"), "features")
     centers = kmeans_centers(vecs)
     return write_and_reload(centers, f"{new_run_dir(spark, 'fit_kmeans')}/centers")
+
+
+def cluster_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tight each stored cluster is: members, mean and largest squared distance to its centre.
+
+    Every stored family vector counts, named or not, as in the fit.
+    """
+    vecs = read_table(spark, data_dir, "family_factors").select(F.col("family_id").cast("long"), "features")
+    assignment = cl.assign_to_centers(vecs, read_table(spark, data_dir, "kmeans_centers"), "family_id")
+    return assignment.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("n_vectors"),
+        F.avg("sq_distance").alias("mean_sq_distance"),
+        F.max("sq_distance").alias("max_sq_distance"),
+    )
+
+
+CLUSTER_COHESION_SQL = f"""
+SELECT cluster_id, count(*)::BIGINT AS n_vectors, avg(sq_distance) AS mean_sq_distance, max(sq_distance) AS max_sq_distance
+FROM ({ASSIGN_CLUSTERS_SQL}) GROUP BY cluster_id
+"""
