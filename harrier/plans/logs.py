@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from harrier.plans.common import write_and_reload
+from harrier.sources.stores import write_parquet
 from harrier.session import new_run_dir
 from harrier.sources import logs
 from harrier.sources.tables import read_detections, read_log_lines
@@ -26,12 +26,16 @@ SELECT *, CASE WHEN n_fields < 5 THEN 'too_few_fields' WHEN ts IS NULL THEN 'bad
 """
 
 
+def store_parsed_lines(spark: SparkSession, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every line once and store detections and quarantine side by side (partitioned by kind)."""
+    write_parquet(logs.classify_lines(lines), path, ["kind"])
+    return logs.split_classified(spark.read.parquet(path))
+
+
 def parse_detection_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid log lines as typed detections; malformed lines go to a quarantine beside them."""
-    valid, bad = logs.parse_detection_lines(read_log_lines(spark, data_dir), on_malformed="quarantine")
     run = new_run_dir(spark, "parse_detection_log")
-    write_and_reload(bad, f"{run}/quarantine")
-    return write_and_reload(valid, f"{run}/detections")
+    return store_parsed_lines(spark, read_log_lines(spark, data_dir), f"{run}/lines")[0]
 
 
 PARSE_DETECTION_LOG_SQL = f"""
@@ -44,10 +48,8 @@ FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected line with its reason, written beside the valid detections."""
-    valid, bad = logs.parse_detection_lines(read_log_lines(spark, data_dir), on_malformed="quarantine")
     run = new_run_dir(spark, "quarantine_malformed_lines")
-    write_and_reload(valid, f"{run}/detections")
-    return write_and_reload(bad, f"{run}/quarantine")
+    return store_parsed_lines(spark, read_log_lines(spark, data_dir), f"{run}/lines")[1]
 
 
 QUARANTINE_MALFORMED_LINES_SQL = f"""
