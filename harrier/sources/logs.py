@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harrier.functions.families import filled_country
@@ -19,22 +19,30 @@ class MalformedLineError(ValueError):
 
 
 def scan_log_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Read any number of log shards as lines, keeping duplicates (UNION ALL of the shards).
+    """Read any number of log shards as ``log_file, line_no, line``, keeping duplicates.
 
     Lines are split on '\\n' only, so a carriage return stays in the last field.
-    Returns ``log_file, line``; line numbers are not recoverable from split
-    text files, so lines read this way carry ``line_no`` NULL.
+    Line numbers are exact and computed without reading a file in one task:
+    each line belongs to exactly one file split, lines within a split arrive
+    in order, and a small table of per-split line counts gives every split its
+    offset within its file.
     """
     if isinstance(paths, str):
         paths = [paths]
-    return (
-        spark.read.option("lineSep", "\n")
-        .text(list(paths))
-        .select(
-            F.col("_metadata.file_path").alias("log_file"),
-            F.lit(None).cast("long").alias("line_no"),
-            F.col("value").alias("line"),
-        )
+    raw = spark.read.option("lineSep", "\n").text(list(paths)).select(
+        F.col("_metadata.file_path").alias("log_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("log_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy("log_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("log_file", "_start", "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return raw.join(splits, ["log_file", "_start"]).select(
+        "log_file",
+        (F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("long").alias("line_no"),
+        "line",
     )
 
 

@@ -142,3 +142,27 @@ def test_matrix_and_count_text_round_trips(spark, scratch):
                               "guid string, family string, n_detections long")
     stores.write_counts_text(c, f"{scratch}/c")
     assert sorted(tuple(r) for r in stores.read_counts_text(spark, f"{scratch}/c").collect()) == sorted(tuple(r) for r in c.collect())
+
+
+def test_scanned_log_files_get_exact_line_numbers(spark, scratch):
+    import os
+
+    # Made-up log files: one long enough to be read as several splits, one short, one with a CR line.
+    os.makedirs(f"{scratch}/logs", exist_ok=True)
+    expected = {}
+    for name, n in (("a.log", 400), ("b.log", 3), ("c.log", 1)):
+        lines = [f"G{i}\t{i}\tTW\tTROJ_X.{i}\t-" for i in range(n)]
+        if name == "c.log":
+            lines = ["G\t1\tTW\tA\tBank\r"]
+        with open(f"{scratch}/logs/{name}", "w", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected.update({(name, i + 1): line for i, line in enumerate(lines)})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = logs.scan_log_files(spark, f"{scratch}/logs")
+        got = {(r["log_file"].rsplit("/", 1)[-1], r["line_no"]): r["line"] for r in df.collect()}
+        assert df.rdd.getNumPartitions() >= 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == expected
