@@ -271,3 +271,20 @@ SELECT coalesce(fi.family, s.family) AS family, fi.family_id::BIGINT AS family_i
        CASE WHEN fi.family_id IS NULL THEN 'new' WHEN s.support IS NULL THEN 'stale' ELSE 'indexed' END AS status
 FROM family_index fi FULL OUTER JOIN ({FAMILY_SUPPORT_SQL}) s ON fi.family = s.family
 """
+
+
+def store_interactions(spark: SparkSession, data_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the id-coded matrix as '(host_id,family_id,count)' text, one folder per split, and read it back."""
+    d = read_detections(spark, data_dir)
+    pairs = split_pairs(d, cfg)
+    matrix = ix.encode_pairs(pairs, host_index(d, cfg), family_index(d, cfg))
+    path = f"{new_run_dir(spark, 'store_interactions')}/matrix_text"
+    stores.write_matrix_text(matrix.select("host_id", "family_id", "n_detections", "split"), path)
+    return stores.read_matrix_text(spark, path)
+
+
+STORE_INTERACTIONS_SQL = f"""
+WITH p AS ({SPLIT_TRAIN_TEST_SQL}), h AS ({BUILD_HOST_INDEX_SQL}), f AS ({BUILD_FAMILY_INDEX_SQL})
+SELECT h.host_id, f.family_id, p.n_detections, p.split
+FROM p JOIN h ON p.guid = h.guid JOIN f ON p.family = f.family
+"""
