@@ -111,3 +111,16 @@ def test_stages_store_outputs_and_resume(spark, sf_small, scratch):
         assert all(support[m] >= 3 for m in r["members"]) and r["sse"] >= 0
         assert r["n_industries"] == 1 or r["n_countries"] == 1
         assert r["sse"] == report[r["cluster_id"]]["sse"]
+
+
+def test_command_line_runs_and_resumes(spark, sf_small, scratch, capsys):
+    from harrier.__main__ import main
+
+    ws = f"{scratch}/cli"
+    args = ["--lines-table", f"{sf_small}/log_lines.parquet", "--workspace", ws, "--k", "20"]
+    assert main(args) == 0
+    first = capsys.readouterr().out
+    marker = fs.read_text(spark, f"{ws}/_stages/build_interactions.json")
+    assert main(args) == 0
+    assert capsys.readouterr().out == first
+    assert fs.read_text(spark, f"{ws}/_stages/build_interactions.json") == marker
