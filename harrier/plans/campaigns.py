@@ -185,9 +185,10 @@ def export_evidence(cm: ClusterMatch, labels: DataFrame, out_dir: str,
     flagged = flagged_clusters(cm.profile, labels)
     flagged = write_and_reload(flagged, f"{out_dir}/flagged")
     per_file = cfg.evidence_rows_per_file
-    salts = F.broadcast(flagged.select(
+    # Flagged clusters are stored already, so counting them is cheap; broadcast only under the bound.
+    salts, _ = broadcast_if_small(flagged.select(
         "cluster_id", "label", F.greatest(F.lit(1), F.ceil(F.col("n_rows") / F.lit(per_file))).cast("int").alias("_files")
-    ))
+    ), cfg.max_broadcast_rows)
     evidence = cm.matched.join(salts, "cluster_id")
     evidence = evidence.withColumn(
         "_salt", F.pmod(F.xxhash64("guid", "ts", "family_raw", "industry", "country"), F.col("_files"))
@@ -271,8 +272,9 @@ def victim_breakdown(evidence: DataFrame) -> DataFrame:
 
 def _flagged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     cm, _ = _report_match(spark, data_dir)
-    flagged = cm.profile.where("is_flagged").select("cluster_id")
-    return cm.matched.join(F.broadcast(flagged), "cluster_id", "left_semi")
+    flagged = cm.profile.where("is_flagged").select("cluster_id").checkpoint()
+    side, _ = broadcast_if_small(flagged, DEFAULT_CONFIG.max_broadcast_rows)
+    return cm.matched.join(side, "cluster_id", "left_semi")
 
 
 def campaign_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def start_cluster_alerts(detections_stream: DataFrame, members: DataFrame, alert
         batch = batch.persist()
         try:
             pairs = matching.name_cluster_pairs(batch, members, "contains")
-            alerts = profiles.matched_detections(batch, F.broadcast(pairs))
+            # The pairs come from this batch's distinct names; the adaptive planner sizes the join.
+            alerts = profiles.matched_detections(batch, pairs)
             state.append_batch(spark, alerts, batch_id, alerts_root)
         finally:
             batch.unpersist()
