@@ -209,20 +209,36 @@ FROM family_index fi JOIN ({FAMILY_SUPPORT_SQL}) s ON fi.family = s.family
 
 # ---------------------------------------------------------------- stored dictionary
 
-def extend_family_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge current families into the stored dictionary, keeping old ids, as a new version."""
-    stored = read_table(spark, data_dir, "family_index")
-    fams = ix.with_family(read_detections(spark, data_dir))
-    merged = indexing.extend_index(stored, fams, "family", "family_id")
-    root = f"{new_run_dir(spark, 'extend_family_index')}/family_index"
-    versioned.commit_version(merged.select("family", "family_id"), root, 1)
-    latest = versioned.read_latest(spark, root)
-    # is_new is relative to the dictionary the merge started from.
-    return latest.join(stored.select("family", F.lit(False).alias("_old")), "family", "left").select(
+def extend_stored_dictionary(spark: SparkSession, root: str, detections: DataFrame,
+                             cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Merge the families of ``detections`` into the versioned dictionary at ``root``.
+
+    The latest complete version is read, existing ids are kept, unseen families
+    get ids after the current maximum, and the result is committed as the next
+    version.  Until that write completes, readers keep seeing the old version,
+    so a failed run leaves the stored dictionary intact.  Returns the new
+    version with ``is_new`` relative to the old one.
+    """
+    latest = versioned.latest_version(spark, root)
+    if latest is None:
+        raise ValueError(f"no committed dictionary under {root}")
+    old = spark.read.parquet(latest[1]).select("family", F.col("family_id").cast("long"))
+    merged = indexing.extend_index(old, ix.with_family(detections), "family", "family_id", cfg.index_bucket_hex)
+    path = versioned.commit_version(merged.select("family", "family_id"), root, latest[0] + 1)
+    new = spark.read.parquet(path)
+    return new.join(old.select("family", F.lit(False).alias("_old")), "family", "left").select(
         "family", F.col("family_id").cast("long"), F.col("_old").isNull().alias("is_new")
     )
 
 
+def extend_family_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge current families into the stored dictionary, keeping old ids, as its next version."""
+    root = f"{new_run_dir(spark, 'extend_family_index')}/family_index"
+    stored = read_table(spark, data_dir, "family_index").select("family", F.col("family_id").cast("long"))
+    versioned.commit_version(stored, root, 1)
+    return extend_stored_dictionary(spark, root, read_detections(spark, data_dir))
+
+
 EXTEND_FAMILY_INDEX_SQL = f"""
 WITH fams AS (SELECT DISTINCT {family_sql()} AS family FROM detections),
 fresh AS (SELECT family FROM fams WHERE family NOT IN (SELECT family FROM family_index)),

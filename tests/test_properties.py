@@ -114,3 +114,23 @@ def test_approx_support_and_quantiles(spark, odd_dir):
     for r in qs:
         ranks = [i + 1 for i, v in enumerate(values) if v == r["value"]]
         assert min(abs(k - r["quantile"] * m) for k in ranks) <= 0.01 * m
+
+
+def test_stored_dictionary_versions(spark, scratch):
+    from harrier.plans.interactions import extend_stored_dictionary
+    from harrier.sources import versioned
+
+    root = f"{scratch}/dict"
+    base = spark.createDataFrame([("TROJ_A", 0), ("BKDR_B", 1)], "family string, family_id long")
+    versioned.commit_version(base, root, 1)
+    det = spark.createDataFrame([("g", 1, "TW", "TROJ_A.X", "-"), ("g", 2, "TW", "WORM_C.Y", "-")],
+                                "guid string, ts long, country string, family_raw string, industry string")
+    got = {r["family"]: (r["family_id"], r["is_new"]) for r in extend_stored_dictionary(spark, root, det).collect()}
+    assert got == {"TROJ_A": (0, False), "BKDR_B": (1, False), "WORM_C": (2, True)}
+    assert versioned.latest_version(spark, root)[0] == 2
+    # A write that never completes (no _SUCCESS) does not replace the current version.
+    import os
+    os.makedirs(f"{root}/v000000000003-deadbeef", exist_ok=True)
+    assert versioned.latest_version(spark, root)[0] == 2
+    again = {r["family"]: r["family_id"] for r in extend_stored_dictionary(spark, root, det).collect()}
+    assert again == {k: v[0] for k, v in got.items()}
