@@ -25,7 +25,7 @@ from harrier.plans.common import write_and_reload
 from harrier.session import new_run_dir
 from harrier.sources import fs, logs, stores
 from harrier.sources.stores import write_parquet
-from harrier.sources.tables import read_detections, read_log_lines, read_table
+from harrier.sources.tables import read_log_lines, read_table
 
 STAGES = ("build_interactions", "train_factor_model", "cluster_families", "analyze_clusters")
 
@@ -116,24 +116,30 @@ def train_factor_model_stage(spark: SparkSession, s1: dict, out: str, cfg: Pipel
 
 # ---------------------------------------------------------------- stage 3
 
-def cluster_families_stage(spark: SparkSession, s1: dict, s2: dict, out: str, cfg: PipelineConfig) -> dict:
-    """k-means on the family vectors, eligibility, summaries and the ranked report (Parquet and text)."""
-    vectors = spark.read.parquet(s2["family_vectors"]).select(F.col("family_id").cast("long"), "features")
+def cluster_report(vectors: DataFrame, names: DataFrame, out: str, cfg: PipelineConfig) -> dict:
+    """Fit k-means on ``family_id, features``, assign, and store the ranked report and the centres.
+
+    ``names`` holds ``family_id, family, support``; vectors without a name or
+    support take part in the fit but not in the report.
+    """
     paths = {"centers": f"{out}/centers", "report": f"{out}/report", "report_text": f"{out}/report_text"}
     centers = write_and_reload(kmeans_centers(vectors, cfg), paths["centers"])
     assignment = cl.assign_to_centers(vectors, centers, "family_id", max_centers=cfg.max_centers)
-    matrix = read_matrix(spark, s1)
-    # Support counts rows of the full matrix: distinct hosts over train and test.
-    support = matrix.groupBy("family_id", "family").agg(F.count(F.lit(1)).alias("support"))
-    flags = eligibility(support.select("family", "support"), cfg).select("family", "ineligible")
-    members = assignment.join(support, "family_id").join(flags, "family")
-    summary = cl.summarize_clusters(members)
-    ranked = cl.rank_clusters(summary, cfg.min_cluster_size).select("rank", "cluster_id", "sse", "size", "members")
-    report = write_and_reload(ranked, paths["report"])
+    flags = eligibility(names.select("family", "support"), cfg).select("family", "ineligible")
+    members = assignment.join(names.select("family_id", "family", "support"), "family_id").join(flags, "family")
+    ranked = cl.rank_clusters(cl.summarize_clusters(members), cfg.min_cluster_size)
+    report = write_and_reload(ranked.select("cluster_id", "rank", "sse", "size", "members"), paths["report"])
     stores.write_report_text(report, paths["report_text"])
     return paths
 
 
+def cluster_families_stage(spark: SparkSession, s1: dict, s2: dict, out: str, cfg: PipelineConfig) -> dict:
+    """k-means on the learned family vectors; support counts rows of the full matrix (distinct hosts)."""
+    vectors = spark.read.parquet(s2["family_vectors"]).select(F.col("family_id").cast("long"), "features")
+    names = read_matrix(spark, s1).groupBy("family_id", "family").agg(F.count(F.lit(1)).alias("support"))
+    return cluster_report(vectors, names, out, cfg)
+
+
 # ---------------------------------------------------------------- stage 4
 
 def analyze_clusters_stage(spark: SparkSession, s1: dict, s3: dict, out: str, cfg: PipelineConfig) -> dict:
@@ -206,17 +212,8 @@ def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_families(spark: SparkSession, data_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Stage 3 on the stored family vectors: k-means, clean clusters of two or more, ranked."""
     vectors = read_table(spark, data_dir, "family_factors").select(F.col("family_id").cast("long"), "features")
-    out = new_run_dir(spark, "cluster_families")
-    centers = write_and_reload(kmeans_centers(vectors, cfg), f"{out}/centers")
-    assignment = cl.assign_to_centers(vectors, centers, "family_id", max_centers=cfg.max_centers)
-    sup = ix.family_support(read_detections(spark, data_dir))
-    named = named_vectors(spark, data_dir)
-    flags = eligibility(sup, cfg).select("family", "ineligible")
-    members = assignment.join(named.select("family_id", "family", "support"), "family_id").join(flags, "family")
-    ranked = cl.rank_clusters(cl.summarize_clusters(members), cfg.min_cluster_size)
-    report = write_and_reload(ranked.select("cluster_id", "rank", "sse", "size", "members"), f"{out}/report")
-    stores.write_report_text(report, f"{out}/report_text")
-    return report
+    paths = cluster_report(vectors, named_vectors(spark, data_dir), new_run_dir(spark, "cluster_families"), cfg)
+    return spark.read.parquet(paths["report"]).select("cluster_id", "rank", "sse", "size", "members")
 
 
 def find_targeted_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
