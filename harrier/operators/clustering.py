@@ -68,16 +68,25 @@ def summarize_clusters(members: DataFrame, cluster: str = "cluster_id") -> DataF
     """One row per cluster: ``size, sse, members, n_ineligible``.
 
     ``members`` holds ``cluster_id, family, support, sq_distance, ineligible``.
-    The member list is sorted by family and ``sse`` sums the sorted distances,
-    so the result does not depend on partitioning.  A cluster's member list is
-    the report's own output, bounded by the cluster's size.
+    Each cluster's members are collected once (the member list is part of the
+    report, so this is bounded by the output itself); the list is sorted by
+    family and ``sse`` adds the distances in ascending order, so the result
+    does not depend on partitioning.
     """
-    return members.groupBy(cluster).agg(
+    collected = members.groupBy(cluster).agg(
         F.count(F.lit(1)).alias("size"),
-        ordered_sum(F.collect_list("sq_distance")).alias("sse"),
-        F.array_sort(F.collect_list(F.struct(F.col("family"), F.col("support").cast("long").alias("support")))).alias("members"),
+        F.array_sort(F.collect_list(F.struct(
+            F.col("family"), F.col("support").cast("long").alias("support"), F.col("sq_distance").alias("d")
+        ))).alias("_m"),
         F.count_if(F.col("ineligible")).cast("long").alias("n_ineligible"),
     )
+    return collected.select(
+        cluster,
+        "size",
+        ordered_sum(F.transform("_m", lambda m: m["d"])).alias("sse"),
+        F.transform("_m", lambda m: F.struct(m["family"].alias("family"), m["support"].alias("support"))).alias("members"),
+        "n_ineligible",
+    )
 
 
 def drop_tainted(summary: DataFrame) -> DataFrame:
