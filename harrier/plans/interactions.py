@@ -304,3 +304,14 @@ WITH p AS ({SPLIT_TRAIN_TEST_SQL}), h AS ({BUILD_HOST_INDEX_SQL}), f AS ({BUILD_
 SELECT h.host_id, f.family_id, p.n_detections, p.split
 FROM p JOIN h ON p.guid = h.guid JOIN f ON p.family = f.family
 """
+
+
+def store_host_index(spark: SparkSession, data_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the dense host dictionary as '(guid,id)' text lines and read it back."""
+    idx = host_index(read_detections(spark, data_dir), cfg)
+    path = f"{new_run_dir(spark, 'store_host_index')}/host_index_text"
+    stores.write_index_text(idx, path, "guid", "host_id")
+    return stores.read_index_text(spark, path, "guid", "host_id")
+
+
+STORE_HOST_INDEX_SQL = BUILD_HOST_INDEX_SQL
