@@ -7,7 +7,8 @@
     named pair counts   (guid,(family,count))
 
 Doubles are written with Java's shortest round-trip form (as Spark casts a
-double to string), so reading the text back gives the same bits.
+double to string), so reading the text back gives the same bits.  Parsers use
+``try_cast``: a malformed stored line gives NULL fields instead of failing the job.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def parse_index_line(line: str | Column) -> tuple[Column, Column]:
     ln = _c(line)
     return (
         F.regexp_extract(ln, _INDEX_LINE, 1),
-        F.regexp_extract(ln, _INDEX_LINE, 2).cast("long"),
+        F.regexp_extract(ln, _INDEX_LINE, 2).try_cast("long"),
     )
 
 
@@ -52,8 +53,8 @@ def format_factor_line(ident: str | Column, features: str | Column) -> Column:
 def parse_factor_line(line: str | Column) -> tuple[Column, Column]:
     ln = _c(line)
     body = F.regexp_extract(ln, _FACTOR_LINE, 2)
-    values = F.transform(F.split(body, "\t"), lambda x: x.cast("double"))
-    return F.regexp_extract(ln, _FACTOR_LINE, 1).cast("long"), values
+    values = F.transform(F.split(body, "\t"), lambda x: x.try_cast("double"))
+    return F.regexp_extract(ln, _FACTOR_LINE, 1).try_cast("long"), values
 
 
 def format_report_line(sse: str | Column, size: str | Column, members: str | Column) -> Column:
@@ -74,14 +75,14 @@ def format_report_line(sse: str | Column, size: str | Column, members: str | Col
 def parse_report_line(line: str | Column) -> tuple[Column, Column, Column]:
     """(sse, size, members) of a report line; every item is kept, whatever its name."""
     ln = _c(line)
-    sse = F.regexp_extract(ln, _REPORT_LINE, 1).cast("double")
-    size = F.regexp_extract(ln, _REPORT_LINE, 2).cast("long")
+    sse = F.regexp_extract(ln, _REPORT_LINE, 1).try_cast("double")
+    size = F.regexp_extract(ln, _REPORT_LINE, 2).try_cast("long")
     items = F.filter(F.split(F.regexp_extract(ln, _REPORT_LINE, 3), "\t"), lambda s: s != F.lit(""))
     members = F.transform(
         items,
         lambda s: F.struct(
             F.regexp_extract(s, _REPORT_ITEM, 1).alias("family"),
-            F.regexp_extract(s, _REPORT_ITEM, 2).cast("long").alias("support"),
+            F.regexp_extract(s, _REPORT_ITEM, 2).try_cast("long").alias("support"),
         ),
     )
     return sse, size, members
@@ -99,7 +100,7 @@ def format_matrix_line(host_id: str | Column, family_id: str | Column, count: st
 
 def parse_matrix_line(line: str | Column) -> tuple[Column, Column, Column]:
     ln = _c(line)
-    return tuple(F.regexp_extract(ln, _MATRIX_LINE, i).cast("long") for i in (1, 2, 3))
+    return tuple(F.regexp_extract(ln, _MATRIX_LINE, i).try_cast("long") for i in (1, 2, 3))
 
 
 def format_counts_line(guid: str | Column, family: str | Column, count: str | Column) -> Column:
@@ -112,5 +113,5 @@ def parse_counts_line(line: str | Column) -> tuple[Column, Column, Column]:
     guid = F.substring_index(F.substring(ln, 2, F.length(ln)), ",", 1)
     rest = F.substring(ln, F.length(guid) + 3, F.length(ln))
     inner = F.regexp_extract(F.concat(F.lit("(x,"), rest), _COUNTS_LINE, 2)
-    count = F.regexp_extract(F.concat(F.lit("(x,"), rest), _COUNTS_LINE, 3).cast("long")
+    count = F.regexp_extract(F.concat(F.lit("(x,"), rest), _COUNTS_LINE, 3).try_cast("long")
     return guid, inner, count
