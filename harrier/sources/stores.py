@@ -87,7 +87,11 @@ def write_report_text(report: DataFrame, path: str) -> None:
 
 
 def read_report_text(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, line`` of a written report; the single file keeps rank order."""
+    """``line_no, line`` of a written report; the single file keeps rank order.
+
+    Numbering runs over one ordered partition, which is fine for a report of at
+    most k lines and is the only way to number lines of one text file in order.
+    """
     lines = read_lines(spark, path)
     return lines.select(
         F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).alias("line_no"),

@@ -166,3 +166,27 @@ def test_scanned_log_files_get_exact_line_numbers(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == expected
+
+
+def test_malformed_stored_lines_give_nulls_not_failures(spark):
+    # Made-up damaged report and dictionary lines.
+    report = spark.createDataFrame([(1, "(x,2,(A,3))"), (2, "not a report line")], "line_no int, line string")
+    rows = {r["cluster_id"]: r for r in stores.parse_report(report).collect()}
+    assert rows[1]["sse"] is None and rows[1]["size"] == 2
+    assert rows[2]["sse"] is None and rows[2]["members"] == []
+    from harrier.functions import textforms
+
+    idx = spark.createDataFrame([("(A,1)",), ("(B,x)",)], "line string")
+    n, i = textforms.parse_index_line("line")
+    assert sorted(tuple(r) for r in idx.select(n, i).collect()) == [("", None), ("A", 1)]
+
+
+def test_report_text_round_trip(spark, scratch):
+    report = spark.createDataFrame(
+        [(2, 7, 1.5e-4, 2, [("A_B", 3), ("Mal/Foo", 4)]), (1, 3, 0.5, 2, [("", 7), ("C-D", 5)])],
+        "rank int, cluster_id int, sse double, size long, members array<struct<family:string,support:long>>")
+    stores.write_report_text(report, f"{scratch}/r")
+    back = stores.read_report_text(spark, f"{scratch}/r").orderBy("line_no").collect()
+    assert [r["line"] for r in back] == ["(0.5,2,(,7)\t(C-D,5))", "(1.5E-4,2,(A_B,3)\t(Mal/Foo,4))"]
+    parsed = stores.parse_report(stores.read_report_text(spark, f"{scratch}/r")).orderBy("cluster_id").collect()
+    assert [(m["family"], m["support"]) for m in parsed[0]["members"]] == [("", 7), ("C-D", 5)]
