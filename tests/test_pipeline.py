@@ -124,3 +124,36 @@ def test_command_line_runs_and_resumes(spark, sf_small, scratch, capsys):
     assert main(args) == 0
     assert capsys.readouterr().out == first
     assert fs.read_text(spark, f"{ws}/_stages/build_interactions.json") == marker
+
+
+def test_cluster_report_laws(spark, sf_medium, scratch):
+    import numpy as np
+
+    from harrier.config import PipelineConfig
+    from harrier.plans.clustering import named_vectors
+    from harrier.sources.tables import read_table
+
+    cfg = PipelineConfig(kmeans_k=12, kmeans_max_iter=50)
+    vectors = read_table(spark, sf_medium, "family_factors").select(F.col("family_id").cast("long"), "features")
+    names = named_vectors(spark, sf_medium)
+    paths = pipeline.cluster_report(vectors, names, f"{scratch}/s3", cfg)
+    report = spark.read.parquet(paths["report"]).orderBy("rank").collect()
+    centers = {r["cluster_id"]: np.array(r["center"]) for r in spark.read.parquet(paths["centers"]).collect()}
+    vec = {r["family_id"]: np.array(r["features"]) for r in vectors.collect()}
+    fid = {r["family"]: (r["family_id"], r["support"]) for r in names.collect()}
+    assert [r["rank"] for r in report] == list(range(1, len(report) + 1))
+    assert [r["sse"] for r in report] == sorted(r["sse"] for r in report)
+    for r in report:
+        fams = [m["family"] for m in r["members"]]
+        assert fams == sorted(fams) and len(fams) >= 2 and r["size"] == len(fams)
+        assert not set(fams) & set(GENERIC_FAMILIES)
+        sse = 0.0
+        for f in fams:
+            family_id, support = fid[f]
+            assert support >= 3
+            d = {c: float(((vec[family_id] - v) ** 2).sum()) for c, v in centers.items()}
+            assert d[r["cluster_id"]] <= min(d.values()) + 1e-12
+            sse += d[r["cluster_id"]]
+        assert abs(sse - r["sse"]) < 1e-9
+    text = spark.read.text(paths["report_text"]).count()
+    assert text == len(report)
