@@ -19,10 +19,15 @@ def _generic_sql(cfg: PipelineConfig = DEFAULT_CONFIG) -> str:
     return "(" + ", ".join("'" + f.replace("'", "''") + "'" for f in cfg.generic_families) + ")"
 
 
-def named_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``family_id, family, support, features`` for indexed, detected families that have a vector."""
+def named_vectors(spark: SparkSession, data_dir: str, support: DataFrame | None = None) -> DataFrame:
+    """``family_id, family, support, features`` for indexed, detected families that have a vector.
+
+    ``support`` (``family, support``) may be passed in when the caller already has it.
+    """
     fam_index = read_table(spark, data_dir, "family_index").select(F.col("family_id").cast("long"), "family")
-    sup = ix.family_support(read_detections(spark, data_dir)).select("family", "support")
+    if support is None:
+        support = ix.family_support(read_detections(spark, data_dir))
+    sup = support.select("family", "support")
     vecs = read_table(spark, data_dir, "family_factors").select(
         F.col("family_id").cast("long"), F.col("features").cast("array<double>")
     )
@@ -103,7 +108,7 @@ def stored_summary(spark: SparkSession, data_dir: str, cfg: PipelineConfig = DEF
     sup = ix.family_support(d)
     vecs = read_table(spark, data_dir, "family_factors").select(F.col("family_id").cast("long"), "features")
     assignment = cl.assign_to_centers(vecs, read_table(spark, data_dir, "kmeans_centers"), "family_id")
-    members = cluster_members(assignment, named_vectors(spark, data_dir), sup, cfg)
+    members = cluster_members(assignment, named_vectors(spark, data_dir, sup), sup, cfg)
     return cl.summarize_clusters(members)
 
 
