@@ -48,3 +48,14 @@ def test_line_validity_matches_plain_python(spark, lines):
     df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "log_file string, line_no long, line string")
     parsed = logs.with_parse(df).select("line_no", "reason").collect()
     assert {r[0]: r[1] for r in parsed} == {i: line_rule(line) for i, line in enumerate(lines)}
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(NAME_CHARS, min_size=1, max_size=6), min_size=1, max_size=50), st.integers(1, 9))
+def test_dense_ids_do_not_depend_on_partitioning(spark, keys, parts):
+    from harrier.operators.indexing import dense_index
+
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    a = {r["k"]: r["i"] for r in dense_index(df, "k", "i").collect()}
+    b = {r["k"]: r["i"] for r in dense_index(df.repartition(parts), "k", "i", bucket_hex=1).collect()}
+    assert a == b and sorted(a.values()) == list(range(len(set(keys))))

@@ -157,3 +157,19 @@ def test_cluster_report_laws(spark, sf_medium, scratch):
         assert abs(sse - r["sse"]) < 1e-9
     text = spark.read.text(paths["report_text"]).count()
     assert text == len(report)
+
+
+def test_strict_mode_stops_stage_one(spark, scratch):
+    from harrier.config import PipelineConfig
+
+    # Made-up log lines; the third one has a non-numeric time.
+    lines = spark.createDataFrame(
+        [("f", 1, "G1\t1\tTW\tTROJ_A.X\t-"), ("f", 2, "G2\t2\tTW\tTROJ_A.Y\tBank"), ("f", 3, "G3\tnope\tTW\tA\t-")],
+        "log_file string, line_no long, line string")
+    ws = f"{scratch}/strict"
+    with pytest.raises(Exception, match="malformed log line"):
+        pipeline.run_pipeline(spark, lines, ws, PipelineConfig(on_malformed="fail"), until="build_interactions")
+    assert not fs.exists(spark, f"{ws}/_stages/build_interactions.json")
+    stages = pipeline.run_pipeline(spark, lines, f"{scratch}/lenient", until="build_interactions")
+    _, bad = pipeline.logs.split_classified(spark.read.parquet(stages["build_interactions"]["lines"]))
+    assert [r["line_no"] for r in bad.collect()] == [3]
