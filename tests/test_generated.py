@@ -59,3 +59,21 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, keys, parts):
     a = {r["k"]: r["i"] for r in dense_index(df, "k", "i").collect()}
     b = {r["k"]: r["i"] for r in dense_index(df.repartition(parts), "k", "i", bucket_hex=1).collect()}
     assert a == b and sorted(a.values()) == list(range(len(set(keys))))
+
+
+MATCH_CHARS = st.sampled_from(list("AB_.Ж"))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(MATCH_CHARS, max_size=8), min_size=1, max_size=40),
+       st.lists(st.tuples(st.integers(1, 4), st.text(MATCH_CHARS, max_size=4)), min_size=1, max_size=12))
+def test_substring_matching_matches_brute_force(spark, names, members):
+    from harrier.operators.matching import exact_pairs, substring_pairs
+
+    nd = spark.createDataFrame([(n,) for n in set(names)], "family_raw string")
+    md = spark.createDataFrame(members, "cluster_id int, member string")
+    got = {tuple(r) for r in substring_pairs(nd, md).collect()}
+    expected = {(n, c) for n in set(names) for c, m in members if m and m in n}
+    assert got == expected
+    exact = {tuple(r) for r in exact_pairs(nd, md).collect()}
+    assert exact == {(n, c) for n in set(names) for c, m in members if m and family_rule(n) == m}
