@@ -42,8 +42,9 @@ def misra_gries(df: DataFrame, col: str, counters: int) -> DataFrame:
         yield pd.concat([out, pd.DataFrame({col: [None], "est": [0], "n": [rows]})], ignore_index=True)
 
     parts = df.select(col).where(F.col(col).isNotNull()).mapInPandas(summarize, f"{col} string, est long, n long")
-    # The summaries hold at most counters rows per partition; keep them for the two reads below.
-    parts = parts.persist()
+    # One pass over the data; the summaries (at most counters rows per partition) are stored in
+    # the shared folder so the row total and the merge below read them instead of the data.
+    parts = parts.checkpoint()
     total = parts.agg(F.sum("n")).first()[0] or 0
     merged = parts.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("est").alias("est"))
     return merged.select(col, "est", F.lit(total).cast("long").alias("total"))
