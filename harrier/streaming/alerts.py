@@ -19,10 +19,11 @@ def start_cluster_alerts(detections_stream: DataFrame, members: DataFrame, alert
                          checkpoint_dir: str, available_now: bool = True):
     """Append (cluster, detection) matches of each micro-batch to the alert table, exactly once.
 
-    ``members`` (``cluster_id, member``) is read once and kept in memory; each
+    ``members`` (``cluster_id, member``) is read once and checkpointed; each
     batch matches only its own distinct raw names against it.
     """
-    members = members.where(F.col("member") != "").select("cluster_id", "member").distinct().cache()
+    # Read once and stored in the shared folder, so every batch (and a restarted executor) reuses it.
+    members = members.where(F.col("member") != "").select("cluster_id", "member").distinct().checkpoint()
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
