@@ -4,4 +4,8 @@ Micro-batches are folded into versioned Parquet tables inside ``foreachBatch``.
 A batch whose version is already committed is skipped, and Spark replays an
 unfinished batch with the same input after a restart, so every input row
 counts exactly once.
+
+Every ``start_*`` function takes ``every``: ``None`` processes what is
+available and stops (the query functions use this), an interval such as
+``"30 seconds"`` keeps the query running on a processing-time trigger.
 """

@@ -16,7 +16,7 @@ ALERT_SCHEMA = "cluster_id int, guid string, ts long, country string, family_raw
 
 
 def start_cluster_alerts(detections_stream: DataFrame, members: DataFrame, alerts_root: str,
-                         checkpoint_dir: str, available_now: bool = True):
+                         checkpoint_dir: str, every: str | None = None):
     """Append (cluster, detection) matches of each micro-batch to the alert table, exactly once.
 
     ``members`` (``cluster_id, member``) is read once and checkpointed; each
@@ -37,7 +37,7 @@ def start_cluster_alerts(detections_stream: DataFrame, members: DataFrame, alert
             batch.unpersist()
 
     writer = detections_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.start()
 
 

@@ -18,12 +18,12 @@ COUNT_KEYS = ["guid", "family"]
 
 
 def start_infection_counts(detections_stream: DataFrame, table_root: str, checkpoint_dir: str,
-                           available_now: bool = True):
+                           every: str | None = None):
     """Fold per-(host, family) detection counts into the table at ``table_root``."""
     rows = detections_stream.select("guid", family_of("family_raw").alias("family"),
                                     F.lit(1).cast("long").alias("n_detections"))
     return [state.start_fold(rows, table_root, checkpoint_dir, COUNT_KEYS, ["n_detections"], COUNTS_SCHEMA,
-                             available_now)]
+                             every)]
 
 
 def read_infection_counts(spark: SparkSession, table_root: str) -> DataFrame:
@@ -42,11 +42,11 @@ def stream_infection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- family support
 
 def start_family_support(detections_stream: DataFrame, table_root: str, checkpoint_dir: str,
-                         available_now: bool = True):
+                         every: str | None = None):
     """Keep per-family rows and distinct hosts under ``table_root``."""
     rows = detections_stream.select(family_of("family_raw").alias("family"), "guid")
     return state.start_distinct_counts(rows, ["family"], "guid", table_root, checkpoint_dir, "family string",
-                                       available_now)
+                                       every)
 
 
 def read_family_support(spark: SparkSession, table_root: str) -> DataFrame:
@@ -66,11 +66,11 @@ def stream_family_support(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- daily family counts
 
 def start_daily_family_counts(detections_stream: DataFrame, table_root: str, checkpoint_dir: str,
-                              available_now: bool = True):
+                              every: str | None = None):
     """Per (day, family) rows and distinct hosts; a late row adds to the day of its own time."""
     rows = detections_stream.select(day_of("ts").alias("day"), family_of("family_raw").alias("family"), "guid")
     return state.start_distinct_counts(rows, ["day", "family"], "guid", table_root, checkpoint_dir,
-                                       "day long, family string", available_now)
+                                       "day long, family string", every)
 
 
 def read_daily_family_counts(spark: SparkSession, table_root: str) -> DataFrame:

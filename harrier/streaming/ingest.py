@@ -8,7 +8,7 @@ from harrier.sources import logs
 from harrier.sources.tables import LOG_LINES_SCHEMA
 from harrier.streaming.sources import drain, table_stream
 
-def start_parse_stream(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+def start_parse_stream(lines_stream: DataFrame, out_dir: str, checkpoint_dir: str, every: str | None = None):
     """Append parsed lines to ``out_dir`` partitioned by ``kind``, exactly once.
 
     One file sink carries both outputs: its commit log makes every line land
@@ -19,7 +19,7 @@ def start_parse_stream(lines_stream: DataFrame, out_dir: str, checkpoint_dir: st
         logs.classify_lines(lines_stream).writeStream.format("parquet").partitionBy("kind")
         .option("checkpointLocation", checkpoint_dir).outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.start(out_dir)
 
 

@@ -58,18 +58,18 @@ def append_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
 
 
 def start_fold(stream: DataFrame, root: str, checkpoint_dir: str, keys: list[str], values: list[str],
-               schema: str, available_now: bool = True):
+               schema: str, every: str | None = None):
     """Run a stream of rows carrying ``keys`` and ``values`` into the summed table at ``root``."""
     def each(batch: DataFrame, batch_id: int) -> None:
         fold_sums(batch.sparkSession, batch, batch_id, root, keys, values, schema)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.start()
 
 
 def start_distinct_counts(rows: DataFrame, keys: list[str], entity: str, root: str, checkpoint_dir: str,
-                          key_schema: str, available_now: bool = True) -> list:
+                          key_schema: str, every: str | None = None) -> list:
     """Rows and distinct ``entity`` values per key, kept by two streaming queries.
 
     One query sums rows per key.  The other passes the rows through Spark's
@@ -81,9 +81,9 @@ def start_distinct_counts(rows: DataFrame, keys: list[str], entity: str, root: s
     firsts = rows.dropDuplicates(keys + [entity]).select(*keys, F.lit(1).cast("long").alias("n_entities"))
     return [
         start_fold(counted, f"{root}/rows", f"{checkpoint_dir}/rows", keys, ["n_rows"],
-                   f"{key_schema}, n_rows long", available_now),
+                   f"{key_schema}, n_rows long", every),
         start_fold(firsts, f"{root}/entities", f"{checkpoint_dir}/entities", keys, ["n_entities"],
-                   f"{key_schema}, n_entities long", available_now),
+                   f"{key_schema}, n_entities long", every),
     ]
 
 

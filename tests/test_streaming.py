@@ -89,3 +89,20 @@ def test_alert_stream_equals_batch_matching(spark, odd_dir, scratch):
     drain(alerts.start_cluster_alerts(parquet_stream(spark, land, DETECTIONS_SCHEMA), members, root, cp))
     expected = _report_match(spark, odd_dir)[0].matched
     assert _rows(alerts.read_alerts(spark, root)) == _rows(expected)
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark, odd_dir, scratch):
+    det = read_detections(spark, odd_dir)
+    land, stage, root, cp = f"{scratch}/landing", f"{scratch}/staging", f"{scratch}/counts", f"{scratch}/cp"
+    _land(det, 2, stage, land, 0, 2)
+    queries = counts.start_infection_counts(parquet_stream(spark, land, DETECTIONS_SCHEMA), root, cp,
+                                            every="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+            assert q.isActive
+    finally:
+        for q in queries:
+            q.stop()
+    assert _rows(counts.read_infection_counts(spark, root)) == _rows(
+        ix.infection_counts(det).select("guid", "family", "n_detections"))
