@@ -5,7 +5,9 @@ small marker (``_stages/<name>.json``) listing them.  A rerun on the same
 workspace skips every stage whose marker exists and reads its stored outputs,
 so a stop between or during stages resumes from the last completed stage.
 Every stage reads its inputs back from storage, which also keeps lineage
-short when executors are lost.
+short when executors are lost.  A workspace belongs to one input and one
+configuration: resuming reuses stored stages as they are, so start a new
+workspace to change either.
 """
 
 from __future__ import annotations
