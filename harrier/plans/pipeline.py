@@ -5,13 +5,14 @@ small marker (``_stages/<name>.json``) listing them.  A rerun on the same
 workspace skips every stage whose marker exists and reads its stored outputs,
 so a stop between or during stages resumes from the last completed stage.
 Every stage reads its inputs back from storage, which also keeps lineage
-short when executors are lost.  A workspace belongs to one input and one
-configuration: resuming reuses stored stages as they are, so start a new
-workspace to change either.
+short when executors are lost.  Each marker records the configuration, and
+resuming a workspace with a different one fails; the input itself is not
+fingerprinted, so new input needs a new workspace.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable
@@ -36,26 +37,38 @@ def _marker(workspace: str, stage: str) -> str:
     return f"{workspace}/_stages/{stage}.json"
 
 
-def completed_stage(spark: SparkSession, workspace: str, stage: str) -> dict | None:
+def completed_stage(spark: SparkSession, workspace: str, stage: str, fingerprint: str | None = None) -> dict | None:
+    """Stored paths of a completed stage, or None; fails if it was built with another configuration."""
     text = fs.read_text(spark, _marker(workspace, stage))
-    return json.loads(text) if text else None
+    if not text:
+        return None
+    marker = json.loads(text)
+    if fingerprint is not None and marker.get("config") != fingerprint:
+        raise ValueError(f"{workspace} holds stage {stage} built with another configuration; use a new workspace")
+    return marker["paths"]
 
 
-def run_stage(spark: SparkSession, workspace: str, stage: str, body: Callable[[str], dict]) -> dict:
+def run_stage(spark: SparkSession, workspace: str, stage: str, body: Callable[[str], dict],
+              fingerprint: str | None = None) -> dict:
     """Run ``body(out_dir)`` unless the stage already completed in this workspace.
 
     ``body`` writes its tables under ``out_dir`` and returns their paths; the
-    marker is written only after all of them are stored.
+    marker (paths and configuration) is written only after all of them are stored.
     """
-    done = completed_stage(spark, workspace, stage)
+    done = completed_stage(spark, workspace, stage, fingerprint)
     if done is not None:
         return done
     out_dir = f"{workspace}/{stage}/attempt-{uuid.uuid4().hex[:12]}"
     paths = body(out_dir)
-    fs.write_text(spark, _marker(workspace, stage), json.dumps(paths, sort_keys=True))
+    marker = {"paths": paths, "config": fingerprint}
+    fs.write_text(spark, _marker(workspace, stage), json.dumps(marker, sort_keys=True))
     return paths
 
 
+def config_fingerprint(cfg: PipelineConfig) -> str:
+    return json.dumps(dataclasses.asdict(cfg), sort_keys=True)
+
+
 # ---------------------------------------------------------------- stage 1
 
 def build_interactions_stage(spark: SparkSession, lines: DataFrame, out: str, cfg: PipelineConfig) -> dict:
@@ -164,23 +177,24 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, workspace: str,
                  cfg: PipelineConfig = DEFAULT_CONFIG, until: str = STAGES[-1]) -> dict[str, dict]:
     """Run (or resume) the stages in order up to ``until``; returns each stage's stored paths."""
     done: dict[str, dict] = {}
+    fp = config_fingerprint(cfg)
     done["build_interactions"] = run_stage(
-        spark, workspace, "build_interactions", lambda o: build_interactions_stage(spark, lines, o, cfg))
+        spark, workspace, "build_interactions", lambda o: build_interactions_stage(spark, lines, o, cfg), fp)
     if until == "build_interactions":
         return done
     done["train_factor_model"] = run_stage(
         spark, workspace, "train_factor_model",
-        lambda o: train_factor_model_stage(spark, done["build_interactions"], o, cfg))
+        lambda o: train_factor_model_stage(spark, done["build_interactions"], o, cfg), fp)
     if until == "train_factor_model":
         return done
     done["cluster_families"] = run_stage(
         spark, workspace, "cluster_families",
-        lambda o: cluster_families_stage(spark, done["build_interactions"], done["train_factor_model"], o, cfg))
+        lambda o: cluster_families_stage(spark, done["build_interactions"], done["train_factor_model"], o, cfg), fp)
     if until == "cluster_families":
         return done
     done["analyze_clusters"] = run_stage(
         spark, workspace, "analyze_clusters",
-        lambda o: analyze_clusters_stage(spark, done["build_interactions"], done["cluster_families"], o, cfg))
+        lambda o: analyze_clusters_stage(spark, done["build_interactions"], done["cluster_families"], o, cfg), fp)
     return done
 
 

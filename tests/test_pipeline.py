@@ -84,6 +84,10 @@ def test_stages_store_outputs_and_resume(spark, sf_small, scratch):
 
     with pytest.raises(RuntimeError):
         pipeline.run_stage(spark, ws, "cluster_families", broken)
+    from harrier.config import PipelineConfig
+
+    with pytest.raises(ValueError, match="another configuration"):
+        pipeline.run_pipeline(spark, lines, ws, PipelineConfig(seed=7))
     full = pipeline.run_pipeline(spark, lines, ws)
     assert full["build_interactions"] == first["build_interactions"]
     assert full["train_factor_model"] == first["train_factor_model"]
@@ -124,6 +128,8 @@ def test_command_line_runs_and_resumes(spark, sf_small, scratch, capsys):
     assert main(args) == 0
     assert capsys.readouterr().out == first
     assert fs.read_text(spark, f"{ws}/_stages/build_interactions.json") == marker
+    with pytest.raises(ValueError, match="another configuration"):
+        main(["--lines-table", f"{sf_small}/log_lines.parquet", "--workspace", ws, "--k", "30"])
 
 
 def test_cluster_report_laws(spark, sf_medium, scratch):
