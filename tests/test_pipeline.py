@@ -179,3 +179,39 @@ def test_strict_mode_stops_stage_one(spark, scratch):
     stages = pipeline.run_pipeline(spark, lines, f"{scratch}/lenient", until="build_interactions")
     _, bad = pipeline.logs.split_classified(spark.read.parquet(stages["build_interactions"]["lines"]))
     assert [r["line_no"] for r in bad.collect()] == [3]
+
+
+def test_raw_log_files_give_the_same_results_as_the_lines_table(spark, sf_small, scratch):
+    import os
+
+    from harrier.plans.logs import late_lines
+    from harrier.sources import logs as logsrc
+
+    table = read_log_lines(spark, sf_small)
+    root = f"{scratch}/raw"
+    by_file: dict[str, list] = {}
+    for r in table.collect():
+        by_file.setdefault(r["log_file"], []).append((r["line_no"], r["line"]))
+    for name, rows in by_file.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for _, line in sorted(rows)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        scanned = logsrc.scan_log_files(spark, f"{root}/*/*.log").withColumn(
+            "log_file", F.regexp_replace("log_file", f"^file:{root}/", ""))
+        got = {(r["log_file"], r["line_no"]): r["line"] for r in scanned.collect()}
+        want = {(r["log_file"], r["line_no"]): r["line"] for r in table.collect()}
+        assert got == want
+        valid_t, _ = logsrc.parse_detection_lines(table, "quarantine")
+        valid_s, _ = logsrc.parse_detection_lines(scanned, "quarantine")
+        assert sorted(tuple(r) for r in late_lines(valid_s).collect()) == sorted(tuple(r) for r in late_lines(valid_t).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    a = pipeline.run_pipeline(spark, table, f"{scratch}/ws_table", until="build_interactions")
+    b = pipeline.run_pipeline(spark, scanned, f"{scratch}/ws_files", until="build_interactions")
+    rows_a = sorted(tuple(r) for r in pipeline.read_matrix(spark, a["build_interactions"]).collect())
+    rows_b = sorted(tuple(r) for r in pipeline.read_matrix(spark, b["build_interactions"]).collect())
+    assert rows_a == rows_b
