@@ -28,10 +28,14 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--k", type=int, default=DEFAULT_CONFIG.kmeans_k, help="k-means clusters")
     ap.add_argument("--strict", action="store_true", help="stop on the first malformed line instead of quarantining")
     ap.add_argument("--match", choices=["contains", "exact"], default=DEFAULT_CONFIG.match)
+    ap.add_argument("--ratings", choices=["binary", "count"], default=DEFAULT_CONFIG.rating_mode,
+                    help="rate each host-family pair 1 or by its detection count")
+    ap.add_argument("--implicit", action="store_true", help="fit implicit-feedback ALS instead of explicit")
     args = ap.parse_args(argv)
 
     spark = SparkSession.builder.appName("harrier").getOrCreate()
-    cfg = DEFAULT_CONFIG.with_(kmeans_k=args.k, match=args.match,
+    cfg = DEFAULT_CONFIG.with_(kmeans_k=args.k, match=args.match, rating_mode=args.ratings,
+                               implicit_prefs=args.implicit,
                                on_malformed="fail" if args.strict else "quarantine")
     if args.logs:
         lines = scan_log_files(spark, args.logs)
