@@ -13,6 +13,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))
 
@@ -36,6 +37,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small UTF-8 file, or None when it does not exist."""
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return None
@@ -54,5 +56,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())

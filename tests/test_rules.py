@@ -190,3 +190,16 @@ def test_report_text_round_trip(spark, scratch):
     assert [r["line"] for r in back] == ["(0.5,2,(,7)\t(C-D,5))", "(1.5E-4,2,(A_B,3)\t(Mal/Foo,4))"]
     parsed = stores.parse_report(stores.read_report_text(spark, f"{scratch}/r")).orderBy("cluster_id").collect()
     assert [(m["family"], m["support"]) for m in parsed[0]["members"]] == [("", 7), ("C-D", 5)]
+
+
+def test_compressed_log_files_keep_line_numbers(spark, scratch):
+    import gzip
+    import os
+
+    # Made-up gzip log file (not splittable: one split per file).
+    os.makedirs(f"{scratch}/gz", exist_ok=True)
+    lines = [f"G{i}\t{i}\tTW\tBKDR_X.{i}\tBank" for i in range(50)]
+    with gzip.open(f"{scratch}/gz/a.log.gz", "wt", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = {r["line_no"]: r["line"] for r in logs.scan_log_files(spark, f"{scratch}/gz").collect()}
+    assert got == {i + 1: line for i, line in enumerate(lines)}
