@@ -321,3 +321,43 @@ WITH h AS (SELECT DISTINCT cluster_id, guid FROM ({MATCH_CLUSTER_DETECTIONS_SQL}
 SELECT a.cluster_id AS cluster_a, b.cluster_id AS cluster_b, count(*)::BIGINT AS n_hosts
 FROM h a JOIN h b ON a.guid = b.guid AND a.cluster_id < b.cluster_id GROUP BY 1, 2
 """
+
+
+def host_campaign_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and flagged campaign: matched detections and the first and last time it was hit.
+
+    Lets responders order clean-up by how long and how often each host was exposed.
+    """
+    return _flagged_matches(spark, data_dir).groupBy("guid", "cluster_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
+HOST_CAMPAIGN_EXPOSURE_SQL = f"""
+SELECT guid, cluster_id, count(*)::BIGINT AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({MATCH_CLUSTER_DETECTIONS_SQL}) WHERE cluster_id IN ({_FLAGGED_SQL}) GROUP BY guid, cluster_id
+"""
+
+
+def campaign_first_victims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flagged campaign, the hosts hit on its first day, with country and industry as detected.
+
+    One row per (cluster, host, country, industry) among the campaign's matched
+    rows on the day of its earliest matched row; the first victims hint at the
+    entry point.
+    """
+    ev = _flagged_matches(spark, data_dir).withColumn("day", day_of("ts"))
+    first = ev.groupBy("cluster_id").agg(F.min("day").alias("day"))
+    return ev.join(first, ["cluster_id", "day"]).groupBy("cluster_id", "day", "guid", "country", "industry").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    ).withColumnRenamed("day", "first_day")
+
+
+CAMPAIGN_FIRST_VICTIMS_SQL = f"""
+WITH e AS (SELECT cluster_id, guid, country, industry, {_DAY_SQL} AS day
+           FROM ({MATCH_CLUSTER_DETECTIONS_SQL}) WHERE cluster_id IN ({_FLAGGED_SQL})),
+f AS (SELECT cluster_id, min(day) AS day FROM e GROUP BY cluster_id)
+SELECT e.cluster_id, e.day AS first_day, e.guid, e.country, e.industry, count(*)::BIGINT AS n_rows
+FROM e JOIN f ON e.cluster_id = f.cluster_id AND e.day = f.day
+GROUP BY e.cluster_id, e.day, e.guid, e.country, e.industry
+"""
