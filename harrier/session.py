@@ -19,9 +19,7 @@ def shared_dir(spark: SparkSession) -> str:
     no setting, a private folder is created and registered; on a cluster the
     setting is required.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if path:
         return path.rstrip("/")
     master = spark.sparkContext.master
@@ -29,10 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise ValueError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
         )
-    path = tempfile.mkdtemp(prefix="harrier-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="harrier-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

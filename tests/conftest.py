@@ -34,9 +34,6 @@ def spark():
         .config("spark.sql.warehouse.dir", f"{work}/warehouse")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{work}/shared")
-        session.sparkContext.setCheckpointDir(f"{work}/shared")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
