@@ -31,21 +31,30 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
         .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
         "components",
     )
-    state = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
         large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        low = large.groupBy("u").agg(F.min("v").alias("low"))
+        low = large.groupBy("u").agg(F.min("v").alias("low"), F.count("*").alias("n"))
         small = large.join(low, "u").select(
             F.when(F.col("v") != F.col("low"), F.col("v")).otherwise(F.col("u")).alias("u"),
             F.col("low").alias("v"),
-        ).union(low.select("u", F.col("low").alias("v"))).distinct()
+        ).distinct()
         edges = stored(small, "components")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
-        if now == state:
+        # Done when every node points at one other node that points nowhere.
+        roles = edges.select("u", F.lit(1).alias("points")).union(edges.select("v", F.lit(0)).distinct())
+        if roles.groupBy("u").agg(F.sum("points").alias("out"), F.count("*").alias("n")).where("n > 1").isEmpty():
             break
-        state = now
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         edges.select("v", "v").distinct()
     )
+
+
+def with_small_ids(df: DataFrame, ids: DataFrame, key: str, max_rows: int = 4_000_000) -> DataFrame:
+    """Rows of ``df`` whose bigint ``key`` is in the stored table ``ids``.
+
+    Up to ``max_rows`` ids (8 bytes each) are sent to every executor, so ``df``
+    is filtered while it is read; more ids are matched by a shuffled join.
+    """
+    wanted = ids.select(key)
+    return df.join(F.broadcast(wanted) if wanted.count() <= max_rows else wanted, key, "left_semi")
