@@ -50,11 +50,11 @@ def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def with_small_ids(df: DataFrame, ids: DataFrame, key: str, max_rows: int = 4_000_000) -> DataFrame:
-    """Rows of ``df`` whose bigint ``key`` is in the stored table ``ids``.
+def match_ids(df: DataFrame, ids: DataFrame, key: str, how: str = "left_semi", max_rows: int = 4_000_000) -> DataFrame:
+    """Rows of ``df`` whose bigint ``key`` is in the stored table ``ids``, or is not ("left_anti").
 
     Up to ``max_rows`` ids (8 bytes each) are sent to every executor, so ``df``
     is filtered while it is read; more ids are matched by a shuffled join.
     """
     wanted = ids.select(key)
-    return df.join(F.broadcast(wanted) if wanted.count() <= max_rows else wanted, key, "left_semi")
+    return df.join(F.broadcast(wanted) if wanted.count() <= max_rows else wanted, key, how)

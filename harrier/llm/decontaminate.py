@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrier.llm.common import read_table, stored
+from harrier.llm.common import match_ids, read_table, stored
 
 WIDTH = 5
 SIMILARITY = 0.8
@@ -84,8 +84,9 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
         .join(marks, "shingle").groupBy("doc_id", "text_id").agg(
             F.collect_set(F.struct(F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"), "length"))
             .alias("places")), "window_starts")
-    windows = texts.join(starts, (texts["text_id"] == starts["text_id"]) & texts["doc_id"].eqNullSafe(starts["doc_id"])) \
-        .select(texts["doc_id"], words(F.col("text")).alias("tokens"), "places").distinct() \
+    held = match_ids(texts, stored(starts.select("text_id").distinct(), "held_texts"), "text_id")
+    windows = held.join(starts, (held["text_id"] == starts["text_id"]) & held["doc_id"].eqNullSafe(starts["doc_id"])) \
+        .select(held["doc_id"], words(F.col("text")).alias("tokens"), "places").distinct() \
         .select("doc_id", "tokens", F.explode("places").alias("place")) \
         .select("doc_id", "place.*", F.slice("tokens", F.col("place.first_word") + 1, F.col("place.length")).alias("window"))
     printed = stored(windows.select(
@@ -103,8 +104,8 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows with a null key are kept."""
-    found = find_contaminated(docs, benchmark, similarity).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = stored(find_contaminated(docs, benchmark, similarity).select("doc_id").distinct(), "contaminated")
+    return match_ids(docs, found, "doc_id", "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

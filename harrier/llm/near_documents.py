@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from harrier.llm.common import link_components, read_table, stored, with_small_ids
+from harrier.llm.common import link_components, match_ids, read_table, stored
 
 SIDE = 8        # hashes in each of the two collections
 MINHASHES = 3   # minhashes in each hash
@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, max_roun
     members = tables.select("set_id").distinct()
     wanted = stored(signed.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_id").alias("text_id")),
                     "candidate_texts")
-    bodies = with_small_ids(texts, wanted, "text_id").dropDuplicates(["text_id"]).join(wanted, "text_id")
+    bodies = match_ids(texts, wanted, "text_id").dropDuplicates(["text_id"]).join(wanted, "text_id")
     sets = stored(_sets(bodies, width).withColumn("size", F.octet_length("shingles") / 4), "candidate_sets")
     links = groups = tried = None
     for number in range(max_rounds):
@@ -219,6 +219,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, max_roun
         (F.col("doc_id") == F.coalesce("first", "doc_id")).alias("kept"))
 
 
+def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
+
+    Of repeated rows with that doc_id one stays; rows with a null doc_id stay.
+    """
+    groups = stored(near_duplicates(docs, width, percent).where("doc_id is not null"), "document_groups")
+    removed = stored(groups.where(~F.col("kept")).select("doc_id").distinct(), "removed_documents")
+    repeated = stored(groups.where("kept").groupBy("doc_id").count().where("count > 1"), "repeated_ids")
+    left = match_ids(docs, removed, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return left.select(docs.columns)
+    once = match_ids(left, repeated, "doc_id", "left_anti")
+    return once.unionByName(match_ids(left, repeated, "doc_id").dropDuplicates(["doc_id"])).select(docs.columns)
+
+
 def group_near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by sets of four-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=4, percent=80)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrier.llm.common import link_components, read_table, stored, with_small_ids
+from harrier.llm.common import link_components, match_ids, read_table, stored
 
 MAX_EDITS = 2
 MIN_CHARS = 32
@@ -66,7 +66,7 @@ def near_line_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
         .select(F.least("line_id", "other_id").alias("line_id"), F.greatest("line_id", "other_id").alias("other_id"))
         .distinct(), "line_candidates")
     ids = stored(met.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct(), "line_ids")
-    texts = stored(with_small_ids(lines, ids, "line_id").select("line_id", "line").dropDuplicates(["line_id"]), "line_texts")
+    texts = stored(match_ids(lines, ids, "line_id").select("line_id", "line").dropDuplicates(["line_id"]), "line_texts")
     pairs = met.join(texts, "line_id").join(
         texts.select(F.col("line_id").alias("other_id"), F.col("line").alias("other")), "other_id")
     return pairs.withColumn("distance", F.levenshtein("line", "other", edits)).where("distance >= 0").select(
