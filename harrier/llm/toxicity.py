@@ -116,10 +116,15 @@ def infer_token_labels(texts: list[list[str]], toxic: np.ndarray, least: float =
     least) and 30 times as often there as in clean ones.  Occurrences after
     the same word count once, so copies of a text do not add up.
     """
-    seen: tuple[set, set] = (set(), set())
-    for words, label in zip(texts, toxic):
-        seen[bool(label)].update((f, before) for before, w in zip(["", *words], words) for f in features(w))
-    outside, inside = (Counter(f for f, _ in pairs) for pairs in seen)
+    outside, inside = Counter(), Counter()
+    for counts, wanted in ((outside, 0), (inside, 1)):
+        seen: set[int] = set()
+        for words, label in zip(texts, toxic):
+            if label == wanted:
+                fresh = {hash(pair): pair[1] for pair in zip(["", *words], words)}
+                for pair in fresh.keys() - seen:
+                    counts.update(features(fresh[pair]))
+                seen.update(fresh)
     n_in, n_out = max(1, int(toxic.sum())), max(1, int((toxic == 0).sum()))
     return {f for f, n in inside.items()
             if n >= max(3, least * n_in) and n / n_in >= 30 * (outside[f] + 0.2) / n_out}
@@ -178,6 +183,7 @@ def train(texts: list[list[str]], toxic: np.ndarray, window: int = 24, rounds: i
         p = 1 / (1 + np.exp(-np.clip(x @ model.calibration, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3)
         model.calibration = model.calibration + np.linalg.solve(curve, x.T @ (toxic - p) - 0.1 * model.calibration)
+    model.known.clear()
     return model
 
 
@@ -200,7 +206,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 2500)
     sample = docs.select("doc_id", "text").where("text is not null").join(
         F.broadcast(chosen[0].union(chosen[1])), "doc_id").orderBy("doc_id", "text")
     rows = sample.select("text", "toxic").limit(8 * max_per_class).toPandas()
-    return train([words_of(t) for t in rows["text"]], rows["toxic"].to_numpy(float))
+    once: dict[str, str] = {}  # one string object for all uses of a word
+    texts = [[once.setdefault(w, w) for w in words_of(t)] for t in rows["text"]]
+    return train(texts, rows["toxic"].to_numpy(float))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
