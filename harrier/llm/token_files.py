@@ -189,7 +189,7 @@ def write_token_files(docs: DataFrame, make_encoder: Callable[[], Encoder], fold
         yield pd.DataFrame({"file_no": [file_no], "path": [path], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    ordered = rows.repartitionByRange("key", "text").sortWithinPartitions("key", "text")
+    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
     return stored(ordered.mapInPandas(write, "file_no int, path string, n_docs long, n_tokens long"), "token_manifest")
 
 
