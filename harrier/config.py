@@ -30,7 +30,7 @@ class PipelineConfig:
     als_max_iter: int = 15
     rating_mode: str = "binary"  # "binary" (every pair rates 1) or "count"
     implicit_prefs: bool = False
-    als_blocks: int | None = None  # None: the training input's partition count, capped at the cores
+    als_blocks: int = 10  # results depend on it; raise it for large inputs
     grid_parallelism: int = 4  # grid points fitted concurrently (each fit keeps its factors cached)
 
     # Stage 3: k-means and report filters.

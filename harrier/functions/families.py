@@ -54,4 +54,5 @@ def is_generic(family: str | Column, denylist: Iterable[str]) -> Column:
 def day_of(ts: str | Column) -> Column:
     """Day number since 1970-01-01 UTC of a time in seconds: floor(ts / 86400), exact for any bigint."""
     t = _c(ts)
-    return ((t - F.pmod(t, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)).cast("long")
+    day = F.lit(SECONDS_PER_DAY)
+    return F.call_function("div", t, day) - F.when(t % day < 0, F.lit(1)).otherwise(F.lit(0))

@@ -29,7 +29,7 @@ SELECT *, CASE WHEN n_fields < 5 THEN 'too_few_fields' WHEN ts IS NULL THEN 'bad
 def store_parsed_lines(spark: SparkSession, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Parse every line once and store detections and quarantine side by side (partitioned by kind)."""
     write_parquet(logs.classify_lines(lines), path, ["kind"])
-    return logs.split_classified(spark.read.parquet(path))
+    return logs.split_classified(logs.read_classified(spark, path))
 
 
 def parse_detection_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,13 +74,9 @@ def config_fingerprint(cfg: PipelineConfig) -> str:
 def build_interactions_stage(spark: SparkSession, lines: DataFrame, out: str, cfg: PipelineConfig) -> dict:
     """Valid detections, quarantine, dictionaries, named counts and the id-coded matrix by split."""
     paths = {"lines": f"{out}/lines"}
-    if cfg.on_malformed == "quarantine":
-        # One pass over the lines stores detections and quarantine side by side.
-        write_parquet(logs.classify_lines(lines), paths["lines"], ["kind"])
-        det, _ = logs.split_classified(spark.read.parquet(paths["lines"]))
-    else:
-        valid, _ = logs.parse_detection_lines(lines, "fail")
-        det = write_and_reload(valid, paths["lines"])
+    # One pass over the lines stores detections and quarantine side by side.
+    write_parquet(logs.classify_lines(lines, cfg.on_malformed), paths["lines"], ["kind"])
+    det, _ = logs.split_classified(logs.read_classified(spark, paths["lines"]))
     detections = logs.as_detections(det)
     paths["infection_counts"] = f"{out}/infection_counts"
     counts = write_and_reload(ix.infection_counts(ix.with_family(detections)), paths["infection_counts"])
@@ -100,7 +96,7 @@ def build_interactions_stage(spark: SparkSession, lines: DataFrame, out: str, cf
 
 def stage_detections(spark: SparkSession, paths: dict) -> DataFrame:
     """The valid detections stored by stage 1."""
-    det, _ = logs.split_classified(spark.read.parquet(paths["lines"]))
+    det, _ = logs.split_classified(logs.read_classified(spark, paths["lines"]))
     return logs.as_detections(det)
 
 
@@ -232,7 +228,11 @@ def cluster_families(spark: SparkSession, data_dir: str, cfg: PipelineConfig = D
     return spark.read.parquet(paths["report"]).select("cluster_id", "rank", "sse", "size", "members")
 
 
-def find_targeted_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four stages from raw log lines to flagged clusters of families."""
-    stages = run_pipeline(spark, read_log_lines(spark, data_dir), new_run_dir(spark, "find_targeted_campaigns"))
+def find_targeted_campaigns(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """All four stages from raw log lines to flagged clusters of families.
+
+    With a ``workspace``, a stopped run resumes after its last finished stage.
+    """
+    workspace = workspace or new_run_dir(spark, "find_targeted_campaigns")
+    stages = run_pipeline(spark, read_log_lines(spark, data_dir), workspace)
     return targeted_campaigns(spark, stages)

@@ -73,17 +73,8 @@ def malformed_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def parse_detection_lines(lines: DataFrame, on_malformed: str = "quarantine") -> tuple[DataFrame, DataFrame | None]:
-    """Split a lines table into typed detections and, in lenient mode, the quarantine.
-
-    ``on_malformed="fail"`` makes any malformed line abort the job that reads the
-    detections (via ``raise_error``); ``"quarantine"`` keeps bad lines aside.
-    """
-    parsed = with_parse(lines)
-    if on_malformed == "quarantine":
-        return valid_rows(parsed), malformed_rows(parsed)
-    if on_malformed != "fail":
-        raise ValueError(f"on_malformed must be 'fail' or 'quarantine', not {on_malformed!r}")
+def stop_on_malformed(parsed: DataFrame) -> DataFrame:
+    """The same lines; reading a malformed one aborts the job."""
     guard = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
         F.raise_error(
             F.concat(
@@ -96,19 +87,42 @@ def parse_detection_lines(lines: DataFrame, on_malformed: str = "quarantine") ->
             )
         )
     )
-    return valid_rows(parsed.where(guard)), None
+    return parsed.where(guard)
+
+
+def parse_detection_lines(lines: DataFrame, on_malformed: str = "quarantine") -> tuple[DataFrame, DataFrame | None]:
+    """Split a lines table into typed detections and, in lenient mode, the quarantine.
+
+    ``on_malformed="fail"`` makes any malformed line abort the job that reads the
+    detections (via ``raise_error``); ``"quarantine"`` keeps bad lines aside.
+    """
+    parsed = with_parse(lines)
+    if on_malformed == "quarantine":
+        return valid_rows(parsed), malformed_rows(parsed)
+    if on_malformed != "fail":
+        raise ValueError(f"on_malformed must be 'fail' or 'quarantine', not {on_malformed!r}")
+    return valid_rows(stop_on_malformed(parsed)), None
 
 
 KIND_VALID = "detection"
 KIND_BAD = "quarantine"
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+CLASSIFIED_SCHEMA = (
+    "log_file string, line_no long, guid string, ts long, country string, family_raw string, industry string, "
+    "line string, reason string, n_fields int, kind string"
+)
+
+
+def classify_lines(lines: DataFrame, on_malformed: str = "quarantine") -> DataFrame:
     """Every line once, as typed detection fields or a rejection reason, tagged with its ``kind``.
 
     Writing this partitioned by ``kind`` stores detections and quarantine in one pass.
+    ``on_malformed="fail"`` aborts the write at the first rejected line.
     """
     parsed = with_parse(lines)
+    if on_malformed == "fail":
+        parsed = stop_on_malformed(parsed)
     f = F.col("_fields")
     ok = F.col("reason").isNull()
     return parsed.select(
@@ -125,6 +139,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_classified(spark: SparkSession, path: str) -> DataFrame:
+    """Stored classified lines; a folder without rows reads as an empty table."""
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(path)
+
+
 def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(detections, quarantine) from classified lines; the ``kind`` filter prunes partitions."""
     det = classified.where(F.col("kind") == KIND_VALID).select(*PARSED_COLUMNS)

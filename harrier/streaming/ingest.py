@@ -25,7 +25,7 @@ def start_parse_stream(lines_stream: DataFrame, out_dir: str, checkpoint_dir: st
 
 def read_parsed(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """(detections, quarantine) written by the parse stream, through the sink's commit log."""
-    return logs.split_classified(spark.read.parquet(out_dir))
+    return logs.split_classified(logs.read_classified(spark, out_dir))
 
 
 def stream_parse_detection_log(spark: SparkSession, data_dir: str) -> DataFrame:
