@@ -8,7 +8,9 @@ separate tables would need.
 Documents with equal shingle sets form one class.  Candidates in a table are
 not compared all with all: in each round every class is compared with a few
 hubs of the tables it is in, and classes that are already connected are left
-out.  Rounds go on while they find new links.
+out.  A last sweep takes every pair of classes that share a table and are still
+not connected, so the rounds only save work.  It passes over a pair without
+reading its sets where bitmaps of the two prove that they differ too much.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from harrier.llm.common import link_components, match_ids, read_table, stored
 
 SIDE = 8        # hashes in each of the two collections
 MINHASHES = 3   # minhashes in each hash
+BITMAP_LONGS = 16   # 64-bit words in the bitmap of a shingle set
+BLOCK = 10_000      # members of a table that one task compares with the others
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(29)
 
@@ -91,14 +95,23 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
-    """(set_id, shingles) of the given (set_id, text) rows; four bytes a shingle are enough for one pair."""
+    """(set_id, shingles, size, bitmap) of the given (set_id, text) rows.
+
+    Four bytes a shingle are enough for one pair.  A bit of the bitmap tells
+    whether an odd number of shingles falls on it, so two sets differ in at
+    least as many shingles as their bitmaps do in bits.
+    """
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [
-                np.unique(shingle_set(t, width, hashes).astype(np.uint32)).tobytes() for t in batch["text"]]})
+            sets = [np.unique(shingle_set(t, width, hashes).astype(np.uint32)) for t in batch["text"]]
+            odd = [np.bincount(s % (64 * BITMAP_LONGS), minlength=64 * BITMAP_LONGS) % 2 for s in sets]
+            yield pd.DataFrame({
+                "set_id": batch["set_id"], "shingles": [s.tobytes() for s in sets], "size": [len(s) for s in sets],
+                "bitmap": [np.packbits(o.astype(np.uint8)).view(np.int64) for o in odd]})
 
-    return texts.select("set_id", "text").mapInPandas(build, "set_id long, shingles binary")
+    return texts.select("set_id", "text").mapInPandas(
+        build, "set_id long, shingles binary, size long, bitmap array<long>")
 
 
 @F.pandas_udf(LongType())
@@ -157,6 +170,46 @@ def _round_pairs(tables: DataFrame, groups: DataFrame | None, links: DataFrame |
     return best.select("pair.set_id", "pair.hub").distinct()
 
 
+def _open_pairs(tables: DataFrame, groups: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (set_id, hub) that share a table, are not connected and may be similar enough.
+
+    Sets that share the wanted part of their union differ in at most
+    (100 - percent) / (100 + percent) of their summed sizes.  The members of a
+    large table are dealt over blocks, each compared with all members.
+    """
+    rows = tables.select("table_key", "set_id")
+    if groups is None:
+        rows = rows.withColumn("component", F.col("set_id"))
+    else:
+        rows = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
+            .withColumn("component", F.coalesce("component", "set_id"))
+    mixed = rows.groupBy("table_key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low < high").select("table_key", "blocks")
+    words = [F.col("bitmap")[i].alias(f"w{i}") for i in range(BITMAP_LONGS)]
+    rows = stored(rows.join(mixed, "table_key").join(sets.select("set_id", "size", *words), "set_id"), "open_tables")
+    one = rows.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+    all_blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    other = all_blocks.select("table_key", "block", *[
+        F.col(c).alias(f"hub_{c}") for c in ("set_id", "component", "size", *(f"w{i}" for i in range(BITMAP_LONGS)))])
+    differ = sum((F.bit_count(F.col(f"w{i}").bitwiseXOR(F.col(f"hub_w{i}"))) for i in range(BITMAP_LONGS)), F.lit(0))
+    return one.join(other, ["table_key", "block"]).where(
+        (F.col("component") < F.col("hub_component"))
+        & (100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size"))
+        & ((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("hub_size")))
+    ).select("set_id", F.col("hub_set_id").alias("hub")).distinct()
+
+
+def _check_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(set_id, hub, linked) of the given pairs, by their full shingle sets."""
+    other = sets.select(F.col("set_id").alias("hub"), F.col("shingles").alias("hub_shingles"),
+                        F.col("size").alias("hub_size"))
+    return pairs.join(sets.select("set_id", "shingles", "size"), "set_id").join(other, "hub") \
+        .withColumn("both", shared_shingles("shingles", "hub_shingles")) \
+        .select("set_id", "hub", (100 * F.col("both") >= percent * (
+            F.col("size") + F.col("hub_size") - F.col("both"))).alias("linked"))
+
+
 def _merge_groups(groups: DataFrame | None, new: DataFrame) -> DataFrame:
     """Components after adding links; only the groups that the links connect are worked on."""
     if groups is None:
@@ -173,7 +226,7 @@ def _merge_groups(groups: DataFrame | None, new: DataFrame) -> DataFrame:
     return moved.union(merged.join(groups, "node", "left_anti"))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, max_rounds: int = 8) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, hub_rounds: int = 2) -> DataFrame:
     """Group near-duplicate documents: (doc_id, n_shingles, component_id, kept), one row per input row.
 
     ``docs`` has doc_id (bigint) and text.  Documents are linked if their sets
@@ -181,7 +234,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, max_roun
     union; equal sets always are.  ``component_id`` is the smallest doc_id
     reachable over links.  Documents without words, or with a null text, have
     an empty set and are linked with nothing.  Repeated rows are copies of
-    each other.
+    each other.  ``hub_rounds`` changes the time taken, not the groups.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("text_id", F.xxhash64("text"))
@@ -192,23 +245,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, max_roun
     wanted = stored(signed.join(members, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_id").alias("text_id")),
                     "candidate_texts")
     bodies = match_ids(texts, wanted, "text_id").dropDuplicates(["text_id"]).join(wanted, "text_id")
-    sets = stored(_sets(bodies, width).withColumn("size", F.octet_length("shingles") / 4), "candidate_sets")
+    sets = stored(_sets(bodies, width), "candidate_sets")
     links = groups = tried = None
-    for number in range(max_rounds):
+    for number in range(hub_rounds):
         pairs = stored(_round_pairs(tables, groups, links, tried, number, percent), "pairs")
-        other = sets.select(F.col("set_id").alias("hub"), F.col("shingles").alias("hub_shingles"),
-                            F.col("size").alias("hub_size"))
-        checked = stored(
-            pairs.join(sets, "set_id").join(other, "hub")
-            .withColumn("both", shared_shingles("shingles", "hub_shingles"))
-            .select("set_id", "hub", (100 * F.col("both") >= percent * (
-                F.col("size") + F.col("hub_size") - F.col("both"))).alias("linked")), "checked_pairs")
+        checked = stored(_check_pairs(pairs, sets, percent), "checked_pairs")
         tried = checked.select("set_id", "hub") if tried is None else tried.union(checked.select("set_id", "hub"))
         new = checked.where("linked").select("set_id", "hub")
         if new.isEmpty():
             break
         links = new if links is None else links.union(new)
         groups = stored(_merge_groups(groups, new), "groups")
+    rest = stored(_check_pairs(_open_pairs(tables, groups, sets, percent), sets, percent).where("linked"), "last_links")
+    if not rest.isEmpty():
+        groups = stored(_merge_groups(groups, rest.select("set_id", "hub")), "groups")
     rows = signed.select("doc_id", "n_shingles", "set_id").withColumn("component", F.col("set_id"))
     if groups is not None:
         rows = rows.drop("component").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from harrier.llm import near_documents
 from harrier.llm.chat import conversation_digests, escape, format_conversations, unescape
 from harrier.llm.decontaminate import drop_contaminated, find_contaminated
 from harrier.llm.main_text import extract_main_text, text_blocks
@@ -118,7 +119,7 @@ def test_toxic_words_are_tagged(spark):
     assert words_of(got[1]["text"][span["start"]:span["end"]])[0].startswith("zzgrump")
 
 
-def test_near_documents_match_brute_force(spark):
+def test_near_documents_match_brute_force(spark, monkeypatch):
     rows = []
     for group in range(12):
         base = prose(60, 100 + group)
@@ -142,6 +143,9 @@ def test_near_documents_match_brute_force(spark):
     got = near_duplicates(docs, width=4).collect()
     assert len(got) == len(rows)
     assert {r["doc_id"]: r["component_id"] for r in got} == low
+    monkeypatch.setattr(near_documents, "BLOCK", 3)
+    swept = near_duplicates(docs, width=4, hub_rounds=0).collect()
+    assert {r["doc_id"]: r["component_id"] for r in swept} == low
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
     assert keep_one_per_group(docs, width=4).count() == len(set(low.values()))
 
