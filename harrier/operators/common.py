@@ -1,20 +1,8 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Bounded collection of small tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
-    """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    Meant for sides that are already materialised (stored dictionaries, report
-    members, checkpointed match tables), where counting is cheap.  A larger
-    side is returned unhinted and the adaptive planner picks the join.
-    """
-    n = df.count()
-    return (F.broadcast(df), n) if n <= max_rows else (df, n)
 
 
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:

@@ -11,7 +11,6 @@ from harrier.config import DEFAULT_CONFIG, PipelineConfig
 from harrier.functions.families import day_of
 from harrier.operators import matching, profiles
 from harrier.operators.activity import cooccurrence
-from harrier.operators.common import broadcast_if_small
 from harrier.plans.common import write_and_reload
 from harrier.plans.interactions import family_sql
 from harrier.session import new_run_dir
@@ -76,17 +75,17 @@ class ClusterMatch:
 
 
 def match_clusters(detections: DataFrame, members: DataFrame, clusters: DataFrame,
-                   match: str = "contains", cfg: PipelineConfig = DEFAULT_CONFIG) -> ClusterMatch:
+                   match: str = "contains") -> ClusterMatch:
     """Match detections to clusters by member names and profile every cluster.
 
     The (raw name, cluster) pairs come from the distinct raw names only and are
-    checkpointed to the shared folder; they are broadcast to the detection scan
-    when their count is within bounds, otherwise joined by shuffle with the
-    adaptive planner splitting hot raw names.
+    stored in the shared folder.  Read back, their size in bytes is known, so
+    the planner itself chooses to broadcast them to the detection scan or to
+    shuffle, splitting hot raw names.
     """
-    pairs = matching.name_cluster_pairs(detections, members, match).checkpoint()
-    side, _ = broadcast_if_small(pairs, cfg.max_broadcast_rows)
-    matched = profiles.matched_detections(detections, side)
+    pairs = write_and_reload(matching.name_cluster_pairs(detections, members, match),
+                             new_run_dir(detections.sparkSession, "name_cluster_pairs"))
+    matched = profiles.matched_detections(detections, pairs)
     profile = profiles.cluster_profile(matched, clusters)
     return ClusterMatch(pairs, matched, profile)
 
@@ -185,10 +184,9 @@ def export_evidence(cm: ClusterMatch, labels: DataFrame, out_dir: str,
     flagged = flagged_clusters(cm.profile, labels)
     flagged = write_and_reload(flagged, f"{out_dir}/flagged")
     per_file = cfg.evidence_rows_per_file
-    # Flagged clusters are stored already, so counting them is cheap; broadcast only under the bound.
-    salts, _ = broadcast_if_small(flagged.select(
+    salts = flagged.select(
         "cluster_id", "label", F.greatest(F.lit(1), F.ceil(F.col("n_rows") / F.lit(per_file))).cast("int").alias("_files")
-    ), cfg.max_broadcast_rows)
+    )
     evidence = cm.matched.join(salts, "cluster_id")
     evidence = evidence.withColumn(
         "_salt", F.pmod(F.xxhash64("guid", "ts", "family_raw", "industry", "country"), F.col("_files"))
@@ -272,9 +270,9 @@ def victim_breakdown(evidence: DataFrame) -> DataFrame:
 
 def _flagged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     cm, _ = _report_match(spark, data_dir)
-    flagged = cm.profile.where("is_flagged").select("cluster_id").checkpoint()
-    side, _ = broadcast_if_small(flagged, DEFAULT_CONFIG.max_broadcast_rows)
-    return cm.matched.join(side, "cluster_id", "left_semi")
+    flagged = write_and_reload(cm.profile.where("is_flagged").select("cluster_id"),
+                               new_run_dir(spark, "flagged_clusters"))
+    return cm.matched.join(flagged, "cluster_id", "left_semi")
 
 
 def campaign_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ small marker (``_stages/<name>.json``) listing them.  A rerun on the same
 workspace skips every stage whose marker exists and reads its stored outputs,
 so a stop between or during stages resumes from the last completed stage.
 Every stage reads its inputs back from storage, which also keeps lineage
-short when executors are lost.  Each marker records the configuration, and
-resuming a workspace with a different one fails; the input itself is not
-fingerprinted, so new input needs a new workspace.
+short when executors are lost.  Each marker records the settings that change
+results and the state of the input files; resuming a workspace with others
+fails.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrier.config import DEFAULT_CONFIG, PipelineConfig
-from harrier.operators import clustering as cl, grid, indexing, interactions as ix
+from harrier.functions.textforms import format_report_line
+from harrier.operators import clustering as cl, grid, indexing, interactions as ix, matching
 from harrier.plans.campaigns import export_evidence, match_clusters
 from harrier.plans.clustering import eligibility, kmeans_centers, named_vectors
 from harrier.plans.common import write_and_reload
@@ -31,42 +32,48 @@ from harrier.sources.stores import write_parquet
 from harrier.sources.tables import read_log_lines, read_table
 
 STAGES = ("build_interactions", "train_factor_model", "cluster_families", "analyze_clusters")
+RESOURCE_SETTINGS = ("grid_parallelism", "max_centers", "evidence_rows_per_file")
 
 
 def _marker(workspace: str, stage: str) -> str:
     return f"{workspace}/_stages/{stage}.json"
 
 
-def completed_stage(spark: SparkSession, workspace: str, stage: str, fingerprint: str | None = None) -> dict | None:
-    """Stored paths of a completed stage, or None; fails if it was built with another configuration."""
+def completed_stage(spark: SparkSession, workspace: str, stage: str, fingerprint: str | None = None,
+                    source: str | None = None) -> dict | None:
+    """Stored paths of a completed stage, or None; fails if it was built with another configuration or input."""
     text = fs.read_text(spark, _marker(workspace, stage))
     if not text:
         return None
     marker = json.loads(text)
     if fingerprint is not None and marker.get("config") != fingerprint:
         raise ValueError(f"{workspace} holds stage {stage} built with another configuration; use a new workspace")
+    if source is not None and marker.get("input") != source:
+        raise ValueError(f"{workspace} holds stage {stage} built from another input; use a new workspace")
     return marker["paths"]
 
 
 def run_stage(spark: SparkSession, workspace: str, stage: str, body: Callable[[str], dict],
-              fingerprint: str | None = None) -> dict:
+              fingerprint: str | None = None, source: str | None = None) -> dict:
     """Run ``body(out_dir)`` unless the stage already completed in this workspace.
 
     ``body`` writes its tables under ``out_dir`` and returns their paths; the
-    marker (paths and configuration) is written only after all of them are stored.
+    marker (paths, configuration and input) is written only after all of them are stored.
     """
-    done = completed_stage(spark, workspace, stage, fingerprint)
+    done = completed_stage(spark, workspace, stage, fingerprint, source)
     if done is not None:
         return done
     out_dir = f"{workspace}/{stage}/attempt-{uuid.uuid4().hex[:12]}"
     paths = body(out_dir)
-    marker = {"paths": paths, "config": fingerprint}
+    marker = {"paths": paths, "config": fingerprint, "input": source}
     fs.write_text(spark, _marker(workspace, stage), json.dumps(marker, sort_keys=True))
     return paths
 
 
 def config_fingerprint(cfg: PipelineConfig) -> str:
-    return json.dumps(dataclasses.asdict(cfg), sort_keys=True)
+    """The settings that change results, as text."""
+    settings = dataclasses.asdict(cfg)
+    return json.dumps({k: v for k, v in settings.items() if k not in RESOURCE_SETTINGS}, sort_keys=True)
 
 
 # ---------------------------------------------------------------- stage 1
@@ -156,10 +163,12 @@ def cluster_families_stage(spark: SparkSession, s1: dict, s2: dict, out: str, cf
 def analyze_clusters_stage(spark: SparkSession, s1: dict, s3: dict, out: str, cfg: PipelineConfig) -> dict:
     """Match detections to reported clusters, profile them, export flagged evidence."""
     detections = stage_detections(spark, s1)
-    report = spark.read.parquet(s3["report"])
-    members = report.select("cluster_id", F.explode("members.family").alias("member")).where(F.col("member") != "")
-    labels = report.select("cluster_id", F.array_join("members.family", "\t").alias("label"))
-    cm = match_clusters(detections, members, report.select("cluster_id"), cfg.match, cfg)
+    # Members are named as in the text report, so both ways to run this stage skip the same unusual names.
+    report = spark.read.parquet(s3["report"]).select(
+        F.col("cluster_id").alias("line_no"), format_report_line("sse", "size", "members").alias("line"))
+    members = matching.extracted_members(report).where(F.col("member") != "")
+    labels = matching.cluster_labels(report)
+    cm = match_clusters(detections, members, labels.select("cluster_id"), cfg.match)
     paths = {"profile": f"{out}/profile"}
     write_and_reload(cm.profile, paths["profile"])
     export_evidence(cm, labels, out, cfg)
@@ -173,24 +182,24 @@ def run_pipeline(spark: SparkSession, lines: DataFrame, workspace: str,
                  cfg: PipelineConfig = DEFAULT_CONFIG, until: str = STAGES[-1]) -> dict[str, dict]:
     """Run (or resume) the stages in order up to ``until``; returns each stage's stored paths."""
     done: dict[str, dict] = {}
-    fp = config_fingerprint(cfg)
+    fp, source = config_fingerprint(cfg), fs.input_state(spark, lines)
     done["build_interactions"] = run_stage(
-        spark, workspace, "build_interactions", lambda o: build_interactions_stage(spark, lines, o, cfg), fp)
+        spark, workspace, "build_interactions", lambda o: build_interactions_stage(spark, lines, o, cfg), fp, source)
     if until == "build_interactions":
         return done
     done["train_factor_model"] = run_stage(
         spark, workspace, "train_factor_model",
-        lambda o: train_factor_model_stage(spark, done["build_interactions"], o, cfg), fp)
+        lambda o: train_factor_model_stage(spark, done["build_interactions"], o, cfg), fp, source)
     if until == "train_factor_model":
         return done
     done["cluster_families"] = run_stage(
         spark, workspace, "cluster_families",
-        lambda o: cluster_families_stage(spark, done["build_interactions"], done["train_factor_model"], o, cfg), fp)
+        lambda o: cluster_families_stage(spark, done["build_interactions"], done["train_factor_model"], o, cfg), fp, source)
     if until == "cluster_families":
         return done
     done["analyze_clusters"] = run_stage(
         spark, workspace, "analyze_clusters",
-        lambda o: analyze_clusters_stage(spark, done["build_interactions"], done["cluster_families"], o, cfg), fp)
+        lambda o: analyze_clusters_stage(spark, done["build_interactions"], done["cluster_families"], o, cfg), fp, source)
     return done
 
 

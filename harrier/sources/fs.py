@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import uuid
+from urllib.parse import urlparse
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -27,13 +31,33 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file (markers, manifests), replacing one at the same path."""
+    """Write a small UTF-8 file (markers, manifests) whole or not at all; fails if ``path`` is taken."""
     fs, jpath = _fs_and_path(spark, path)
-    out = fs.create(jpath, True)
+    beside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(beside, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(jpath) or not fs.rename(beside, jpath):
+        fs.delete(beside, False)
+        raise FileExistsError(path)
+
+
+def input_state(spark: SparkSession, df: DataFrame) -> str | None:
+    """A digest of the names, sizes and times of the files ``df`` reads; None if it reads none."""
+    names = {urlparse(f).path for f in df.inputFiles()}
+    if not names:
+        return None
+    found = []
+    for folder in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder + "/"))
+        for st in jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath):
+            name = st.getPath().toUri().getRawPath()
+            if name in names:
+                found.append(f"{name} {st.getLen()} {st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

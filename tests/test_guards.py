@@ -1,21 +1,23 @@
-"""Guards: bounded broadcasts and driver collections, and inputs a form cannot hold."""
+"""Guards: unforced broadcasts and driver collections, and inputs a form cannot hold."""
 
 from __future__ import annotations
 
 import pytest
 
 from harrier.operators.clustering import assign_to_centers
-from harrier.operators.common import bounded_rows, broadcast_if_small
+from harrier.operators.common import bounded_rows
+from harrier.plans.campaigns import match_cluster_detections
 from harrier.sources import stores
 
 
-def test_broadcast_only_under_the_bound(spark):
-    df = spark.range(10)
-    _, n = broadcast_if_small(df, 100)
-    assert n == 10
-    side, _ = broadcast_if_small(df, 5)
-    plan = spark.range(100).join(side, "id")._jdf.queryExecution().logical().toString()
-    assert "broadcast" not in plan.lower()
+def test_matching_leaves_the_broadcast_to_the_planner(spark, sf_small):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = match_cluster_detections(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
 def test_driver_collection_is_bounded(spark):

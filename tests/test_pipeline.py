@@ -88,7 +88,10 @@ def test_stages_store_outputs_and_resume(spark, sf_small, scratch):
 
     with pytest.raises(ValueError, match="another configuration"):
         pipeline.run_pipeline(spark, lines, ws, PipelineConfig(seed=7))
-    full = pipeline.run_pipeline(spark, lines, ws)
+    lines.limit(5).write.parquet(f"{scratch}/other_lines")
+    with pytest.raises(ValueError, match="another input"):
+        pipeline.run_pipeline(spark, spark.read.parquet(f"{scratch}/other_lines"), ws)
+    full = pipeline.run_pipeline(spark, lines, ws, PipelineConfig(grid_parallelism=2))
     assert full["build_interactions"] == first["build_interactions"]
     assert full["train_factor_model"] == first["train_factor_model"]
 
@@ -117,6 +120,24 @@ def test_stages_store_outputs_and_resume(spark, sf_small, scratch):
         assert r["sse"] == report[r["cluster_id"]]["sse"]
 
 
+def test_last_stage_names_members_as_the_text_report_does(spark, scratch):
+    from harrier.config import DEFAULT_CONFIG
+
+    # Made-up log lines and report; the name with a slash is not matched.
+    lines = spark.createDataFrame(
+        [("f", i, f"G{i}\t{i}\tTW\t{name}\tBank") for i, name in enumerate(["TROJ_A.X", "Mal/B.Y", "TROJ_C.Z"])],
+        "log_file string, line_no long, line string")
+    s1 = pipeline.run_pipeline(spark, lines, f"{scratch}/ws", until="build_interactions")["build_interactions"]
+    report = f"{scratch}/report"
+    spark.createDataFrame(
+        [(4, 1, 0.5, 3, [("Mal/B", 3), ("TROJ_A", 3), ("TROJ_C", 3)])],
+        "cluster_id int, rank int, sse double, size long, members array<struct<family:string,support:long>>",
+    ).write.parquet(report)
+    paths = pipeline.analyze_clusters_stage(spark, s1, {"report": report}, f"{scratch}/s4", DEFAULT_CONFIG)
+    row = spark.read.parquet(paths["flagged"]).first()
+    assert (row["cluster_id"], row["label"], row["n_rows"]) == (4, "TROJ_A\tTROJ_C", 2)
+
+
 def test_command_line_runs_and_resumes(spark, sf_small, scratch, capsys):
     from harrier.__main__ import main
 
