@@ -13,6 +13,7 @@ A reader loads the tail, then only the frames that hold the documents it wants.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import uuid
@@ -130,32 +131,49 @@ class TokenReader:
             yield None if null else key, held[first:first + n] if n else np.empty(0, "<u4")
 
 
-Encoder = Callable[[list[str]], list[list[int]]]
+Encoder = Callable[[list[str]], list[np.ndarray]]
+SEPARATOR = "\0"
 
 
+@functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str, cached_words: int = 2_000_000) -> Encoder:
     """An encoder for tokenizers that drop white space, so each word encodes on its own.
 
     Words go to the tokenizer once and are then looked up, which is several
-    times faster than encoding whole texts and gives the same ids.  The cache
-    is emptied when it is full, which bounds the memory of a task.
+    times faster than encoding whole texts and gives the same ids.  New words
+    are encoded together, with a character between them that has an id of its
+    own.  The words stay known in later tasks of the same Python worker; they
+    are forgotten when there are too many, which bounds its memory.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    cache: dict[str, list[int]] = {"": []}
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        if len(cache) > cached_words:
-            cache.clear()
-            cache[""] = []
+    known: dict[str, bytes] = {}
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    between, = ids_of([SEPARATOR])[0]
+
+    def learn(words: list[str]) -> None:
+        odd = [w for w in words if SEPARATOR in w]
+        known.update(zip(odd, (ids.tobytes() for ids in ids_of(odd))))
+        plain = [w for w in words if SEPARATOR not in w]
+        groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
+        for group, ids in zip(groups, ids_of([f" {SEPARATOR} ".join(g) for g in groups])):
+            ends = (4 * np.append(np.flatnonzero(ids == between), len(ids))).tolist()
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(group, ends, strict=True):
+                known[word] = packed[start:end]
+                start = end + 4
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        if len(known) > cached_words:
+            known.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in cache})
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            cache.update(zip(part, (e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-        return [[i for w in words for i in cache[w]] for words in split]
+        learn(list(set().union(*split).difference(known)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
 
     return encode
 
@@ -182,9 +200,8 @@ def write_token_files(docs: DataFrame, make_encoder: Callable[[], Encoder], fold
                 for i in range(0, len(batch), 256):
                     part = batch[i:i + 256]
                     for doc, ids in zip(part["key"], encode(part["text"].tolist())):
-                        ids.append(end_id)
-                        writer.add(None if pd.isna(doc) else int(doc), np.array(ids, dtype="<u4"))
-                        n_docs, n_tokens = n_docs + 1, n_tokens + len(ids)
+                        writer.add(None if pd.isna(doc) else int(doc), np.append(ids, np.uint32(end_id)))
+                        n_docs, n_tokens = n_docs + 1, n_tokens + len(ids) + 1
             writer.close()
         yield pd.DataFrame({"file_no": [file_no], "path": [path], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,7 +16,7 @@ from harrier.llm.near_documents import keep_one_per_group, near_duplicates
 from harrier.llm.near_lines import drop_repeated_lines, near_line_pairs
 from harrier.llm.near_vectors import near_duplicate_vectors
 from harrier.llm.sharding import assign_shards
-from harrier.llm.token_files import TokenReader, TokenWriter
+from harrier.llm.token_files import TokenReader, TokenWriter, word_encoder
 from harrier.llm.toxicity import chain_marginals, score_toxicity, train, words_of
 from harrier.llm.unigram import UnigramModel
 
@@ -79,6 +81,15 @@ def test_token_file_reads_single_documents_and_finds_damage():
         list(TokenReader(pa.BufferReader(bytes(broken))))
 
 
+def test_words_encode_as_in_whole_texts():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["", " ", "a\0b \0 c\0", "\t x\x85y z ", "It's ,\" don't.\n\n'S", " ".join(prose(900, 1)), "É e\u0301 ß日本"]
+    want = [Tokenizer.from_file(file).encode(t, add_special_tokens=False).ids for t in texts]
+    encode = word_encoder(file, cached_words=3)
+    assert [i.tolist() for i in encode(texts)] == [i.tolist() for i in encode(texts)] == want
+
+
 def test_unigram_finds_the_best_segmentation():
     pieces = [("▁", -3.0, 256), ("a", -2.0, 257), ("b", -2.5, 258), ("ab", -3.1, 259), ("▁ab", -4.0, 260), ("ba", -4.4, 261)]
     model = UnigramModel(pieces, list(range(256)))
