@@ -38,7 +38,7 @@ class WordHashes(dict):
     """Hashes of words, kept for repeated words and emptied when full."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 2_000_000:
+        if len(self) >= 250_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
