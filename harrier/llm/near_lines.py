@@ -9,6 +9,8 @@ banded edit distance.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from harrier.llm.common import link_components, match_ids, read_table, stored
 
 MAX_EDITS = 2
 MIN_CHARS = 32
+LETTERS = "etaoinsrhldcumgp"
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -40,9 +43,9 @@ def _probe_offsets(edits: int) -> list[tuple[int, int, int]]:
             for s in range(max(-i, d - (edits - i)), min(i, d + (edits - i)) + 1)]
 
 
-def _keys(lines: DataFrame, probes: list[tuple[int, int, int]], edits: int) -> DataFrame:
-    """(key, line_id) of the given substrings of every line."""
-    size = F.col("size")
+def _keys(lines: DataFrame, edits: int, *columns: str) -> DataFrame:
+    """(key, is_segment, line_id and the given columns) of every substring that is probed; a line's segments are among them."""
+    size, probes = F.col("size"), _probe_offsets(edits)
 
     def key(less: int, number: int, shift: int) -> Column:
         start, width = _segment(size - less, number, edits + 1)
@@ -50,7 +53,21 @@ def _keys(lines: DataFrame, probes: list[tuple[int, int, int]], edits: int) -> D
         text = F.substring(F.col("line"), (start + 1).cast("int"), width.cast("int"))
         return F.when((start >= 0) & (start + width <= size), F.xxhash64(text, size - less, F.lit(number)))
 
-    return lines.select("line_id", F.explode(F.array(*[key(*p) for p in probes])).alias("key")).where("key is not null")
+    segments = [i for i, (less, _, shift) in enumerate(probes) if less == shift == 0]
+    return lines.select("line_id", *columns, F.posexplode(F.array(*[key(*p) for p in probes])).alias("probe", "key")) \
+        .where("key is not null").withColumn("is_segment", F.col("probe").isin(segments)).drop("probe")
+
+
+def _letter_code(line: Column) -> Column:
+    """How often a line has each of 16 letters, in 64 bits.
+
+    A count modulo 8 is one of eight codes of four bits in a ring whose
+    neighbours differ in one bit.  An edit changes two counts by one at most,
+    so the codes of two lines differ in at most two bits for each edit.
+    """
+    ring = F.array(*[F.lit(code).cast("long") for code in (0, 1, 3, 7, 15, 14, 12, 8)])
+    counts = [F.char_length(line) - F.char_length(F.replace(line, F.lit(letter))) for letter in LETTERS]
+    return reduce(Column.bitwiseOR, [F.shiftleft(F.get(ring, n % 8), 4 * i) for i, n in enumerate(counts)])
 
 
 def near_line_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
@@ -58,16 +75,25 @@ def near_line_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 
     ``lines`` has line_id (a hash of the line), line and size (its characters),
     one row or more per text.  Lines must have more than ``edits`` characters.
+    Lines that share a segment with another line are found first; only they are
+    joined, and pairs whose letter counts differ too much are passed over.
     """
-    index = _keys(lines, [(0, i, 0) for i in range(edits + 1)], edits).distinct()
-    probe = _keys(lines, _probe_offsets(edits), edits).distinct()
+    keys = _keys(lines, edits)
+    shared = stored(keys.groupBy("key").agg(
+        F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.max("is_segment").alias("is_segment"),
+    ).where("low < high and is_segment").select("key"), "shared_segments")
+    ids = stored(match_ids(keys, shared, "key").select("line_id").distinct(), "line_ids")
+    texts = stored(match_ids(lines, ids, "line_id").dropDuplicates(["line_id"]).select(
+        "line_id", "line", "size", _letter_code(F.col("line")).alias("letters")), "line_texts")
+    probe = _keys(texts, edits, "letters")
+    other = probe.select("key", F.col("line_id").alias("other_id"), F.col("letters").alias("other_letters"))
     met = stored(
-        index.join(probe.withColumnRenamed("line_id", "other_id"), "key").where("line_id != other_id")
+        probe.where("is_segment").join(other, "key").where(
+            (F.col("line_id") != F.col("other_id"))
+            & (F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * edits))
         .select(F.least("line_id", "other_id").alias("line_id"), F.greatest("line_id", "other_id").alias("other_id"))
         .distinct(), "line_candidates")
-    ids = stored(met.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).distinct(), "line_ids")
-    texts = stored(match_ids(lines, ids, "line_id").select("line_id", "line").dropDuplicates(["line_id"]), "line_texts")
-    pairs = met.join(texts, "line_id").join(
+    pairs = met.join(texts.select("line_id", "line"), "line_id").join(
         texts.select(F.col("line_id").alias("other_id"), F.col("line").alias("other")), "other_id")
     return pairs.withColumn("distance", F.levenshtein("line", "other", edits)).where("distance >= 0").select(
         "line_id", "other_id", "distance")
