@@ -26,13 +26,6 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 0) and width of segment ``number`` of a line; the last segments take what is left over."""
-    width, rest = F.floor(length / parts), length % parts
-    longer = F.greatest(F.lit(0), number - (parts - rest))
-    return number * width + longer, width + (number >= parts - rest).cast("int")
-
-
 def _probe_offsets(edits: int) -> list[tuple[int, int, int]]:
     """(length difference, segment, shift) of all substrings that must be probed.
 
@@ -44,18 +37,24 @@ def _probe_offsets(edits: int) -> list[tuple[int, int, int]]:
 
 
 def _keys(lines: DataFrame, edits: int, *columns: str) -> DataFrame:
-    """(key, is_segment, line_id and the given columns) of every substring that is probed; a line's segments are among them."""
-    size, probes = F.col("size"), _probe_offsets(edits)
+    """(key, is_segment, line_id and the given columns) of every substring that is probed; a line's segments are among them.
+
+    Segment ``i`` of ``k`` ends where ``(i + 1) / k`` of the line does.  The
+    ends are columns of their own, which keeps the generated code small enough
+    to be compiled.
+    """
+    probes = _probe_offsets(edits)
+    ends = {(less, i): F.call_function("div", (F.col("size") - less) * i, F.lit(edits + 1)).cast("int").alias(f"end_{less}_{i}")
+            for less in range(edits + 1) for i in range(edits + 2)}
 
     def key(less: int, number: int, shift: int) -> Column:
-        start, width = _segment(size - less, number, edits + 1)
-        start = start + shift
-        text = F.substring(F.col("line"), (start + 1).cast("int"), width.cast("int"))
-        return F.when((start >= 0) & (start + width <= size), F.xxhash64(text, size - less, F.lit(number)))
+        start, end = F.col(f"end_{less}_{number}"), F.col(f"end_{less}_{number + 1}")
+        return F.xxhash64(F.substring("line", start + (1 + shift), end - start), F.col("size") - less, F.lit(number))
 
     segments = [i for i, (less, _, shift) in enumerate(probes) if less == shift == 0]
-    return lines.select("line_id", *columns, F.posexplode(F.array(*[key(*p) for p in probes])).alias("probe", "key")) \
-        .where("key is not null").withColumn("is_segment", F.col("probe").isin(segments)).drop("probe")
+    return lines.select("line_id", "line", "size", *columns, *ends.values()) \
+        .select("line_id", *columns, F.posexplode(F.array(*[key(*p) for p in probes])).alias("probe", "key")) \
+        .withColumn("is_segment", F.col("probe").isin(segments)).drop("probe")
 
 
 def _letter_code(line: Column) -> Column:
