@@ -101,16 +101,18 @@ def near_line_pairs(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 def group_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Groups of equal and nearly equal lines over all documents.
 
-    One row per line of at least ``min_chars`` characters: doc_id, line_no,
-    group_id (of all lines reachable over links), n_links (different texts
-    within ``edits`` edits), first_doc_id and first_line_no (the group's first
-    line by doc_id and line number) and kept (it is that line).  Shorter lines
-    are too short to tell near copies from chance and have no row.  Repeated
-    rows are copies of each other; only one of their equal lines is kept.
+    One row per line that is not blank: doc_id, line_no, group_id (of all lines
+    reachable over links), n_links (different texts within ``edits`` edits),
+    first_doc_id and first_line_no (the group's first line by doc_id and line
+    number) and kept (it is that line).  Lines under ``min_chars`` characters
+    are too short to tell near copies from chance and are grouped with equal
+    lines only.  Blank lines part paragraphs and have no row.  Repeated rows
+    are copies of each other; only one of their equal lines is kept.
     """
-    rows = split_lines(docs).withColumn("size", F.char_length("line")).where(F.col("size") >= min_chars) \
+    rows = split_lines(docs).where(F.col("line").rlike(r"\S")).withColumn("size", F.char_length("line")) \
         .withColumn("line_id", F.xxhash64("line"))
-    pairs = stored(near_line_pairs(rows.select("line_id", "line", "size"), edits), "line_pairs")
+    pairs = stored(near_line_pairs(
+        rows.where(F.col("size") >= min_chars).select("line_id", "line", "size"), edits), "line_pairs")
     groups = link_components(pairs, "line_id", "other_id").withColumnRenamed("node", "line_id")
     degree = pairs.select(F.explode(F.array("line_id", "other_id")).alias("line_id")).groupBy("line_id").agg(
         F.count("*").alias("n_links"))

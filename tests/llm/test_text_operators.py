@@ -13,7 +13,7 @@ from harrier.llm.chat import conversation_digests, escape, format_conversations,
 from harrier.llm.decontaminate import drop_contaminated, find_contaminated
 from harrier.llm.main_text import extract_main_text, text_blocks
 from harrier.llm.near_documents import keep_one_per_group, near_duplicates
-from harrier.llm.near_lines import drop_repeated_lines, near_line_pairs
+from harrier.llm.near_lines import drop_repeated_lines, group_lines, near_line_pairs
 from harrier.llm.near_vectors import near_duplicate_vectors
 from harrier.llm.sharding import assign_shards
 from harrier.llm.token_files import TokenReader, TokenWriter, word_encoder
@@ -178,11 +178,14 @@ def test_line_pairs_match_brute_force(spark):
     assert got == want and want
 
 
-def test_repeated_lines_go_and_short_ones_stay(spark):
+def test_repeated_lines_of_every_length_go(spark):
     long = "this line is long enough to be compared with others"
-    docs = spark.createDataFrame([(1, f"{long}\nok"), (2, f"{long}!\nok\nown"), (3, long), (4, None), (None, long)], DOCS)
+    docs = spark.createDataFrame([
+        (1, f"{long}\n\nok"), (2, f"{long}!\nok\n\nok!\n \nown"), (3, long), (4, None), (None, long)], DOCS)
     got = {(r["doc_id"], r["text"]) for r in drop_repeated_lines(docs).collect()}
-    assert got == {(1, f"{long}\nok"), (2, "ok\nown"), (4, None), (None, long)}
+    assert got == {(1, f"{long}\n\nok"), (2, "\nok!\n \nown"), (4, None), (None, long)}
+    rows = group_lines(docs.where("doc_id = 2")).collect()
+    assert sorted((r["line_no"], r["kept"]) for r in rows) == [(0, True), (1, True), (3, True), (5, True)]
 
 
 def test_benchmark_items_are_found(spark):
