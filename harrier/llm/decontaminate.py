@@ -1,11 +1,11 @@
-"""Benchmark decontamination: SimHash of item-sized windows, Hamming blocks, then exact similarity.
-
-A window can only be similar enough to an item if they share a shingle.  So a
-document's windows are placed where one of its shingles meets the same shingle
-of an item; every position of every text is looked at.  Windows and items get
-64-bit SimHash fingerprints of their words.  Fingerprints at most ``radius``
-bits apart agree in one of ``radius + 1`` blocks, so an equi-join on blocks
-finds all of them.  The pairs left are compared by their weighted shingles.
+"""Benchmark decontamination: shared shingles of documents and items, then exact similarity of item-sized windows.
+
+A window can only be similar enough to an item if they share most of their
+shingles.  So every shingle of every text is looked up among those of the
+items, and the places where a document meets an item are gathered.  Pairs with
+too few of them for any window are passed over; this bound loses no window.
+For the others, the similarity of every window that can be the best one is
+computed from the gathered places.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from harrier.llm.common import match_ids, read_table, stored
 
 WIDTH = 5
 SIMILARITY = 0.8
-BLOCKS = 16       # of 4 bits: fingerprints up to 15 bits apart share one
-RADIUS = BLOCKS - 1
 MAX_BROADCAST_SHINGLES = 2_000_000
 
 
@@ -34,71 +32,54 @@ def shingles(tokens: Column, width: int = WIDTH) -> Column:
         F.transform(F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice(tokens, i, width))))
 
 
-def fingerprint(tokens: Column) -> Column:
-    """64-bit SimHash: each bit is the majority of that bit over the hashes of all words."""
-    hashes = F.transform(tokens, lambda w: F.xxhash64(w))
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"),
-        lambda bits, b: F.when(
-            2 * F.size(F.filter(hashes, lambda h: F.getbit(h, b) == 1)) > F.size(hashes),
-            bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b))).otherwise(bits))
-
-
-def _block_keys(fingerprint_col: str) -> Column:
-    bits = 64 // BLOCKS
-    return F.explode(F.array(*[
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint_col, i * bits).bitwiseAND(
-            F.lit(2**bits - 1)).alias("bits")) for i in range(BLOCKS)]))
-
-
-def _similarity(window: Column, item: Column) -> Column:
-    """Weighted overlap of two shingle lists: twice the shared weight over the sum of both.
-
-    A shingle weighs as often as it occurs, so repeated phrases count in full.
-    """
-    shared = F.aggregate(
-        F.array_distinct(item), F.lit(0),
-        lambda n, s: n + F.least(F.size(F.filter(item, lambda x: x == s)), F.size(F.filter(window, lambda x: x == s))))
-    return 2 * shared / (F.size(window) + F.size(item))
+def _shared_weight(hits: Column) -> Column:
+    """Shingles that a window's ``hits`` share with the item, each as often as it occurs in both."""
+    distinct = F.array_distinct(F.transform(hits, lambda h: F.struct(h["shingle"], h["weight"])))
+    return F.when(F.size(distinct) == F.size(hits), F.size(hits)).otherwise(F.aggregate(
+        distinct, F.lit(0),
+        lambda n, s: n + F.least(s["weight"], F.size(F.filter(hits, lambda h: h["shingle"] == s["shingle"])))))
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Documents that hold a benchmark item: (doc_id, item_id, similarity, first_word), the best window of each pair.
 
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Null and
-    empty texts match nothing.  An item of fewer than five words matches only
-    a document made of the same words.  Repeated rows give one result row.
+    The similarity of a window and an item is twice the weight of their shared
+    shingles over the number of shingles in both.  ``docs`` has doc_id and
+    text, ``benchmark`` item_id and text.  Null and empty texts match nothing.
+    An item of fewer than five words matches only a document made of the same
+    words.  Repeated rows give one result row.
     """
     items = stored(benchmark.where("text is not null").select("item_id", words(F.col("text")).alias("item_words"))
                    .where("size(item_words) > 0").select(
-        "item_id", F.size("item_words").alias("length"), shingles(F.col("item_words")).alias("item_shingles"),
-        fingerprint(F.col("item_words")).alias("item_print")), "benchmark_items")
-    marks = items.select("length", F.posexplode("item_shingles").alias("item_at", "shingle")).distinct()
+        "item_id", F.xxhash64("item_words").alias("entry"), shingles(F.col("item_words")).alias("item_shingles"))
+        .distinct(), "benchmark_items")
+    marks = items.dropDuplicates(["entry"]).select(
+        "entry", F.size("item_shingles").alias("length"), F.posexplode("item_shingles").alias("item_at", "shingle")) \
+        .groupBy("entry", "length", "shingle").agg(F.min("item_at").alias("item_at"), F.count("*").cast("int").alias("weight"))
     # The benchmark is small next to the documents, but that is checked, not assumed.
     if marks.count() <= MAX_BROADCAST_SHINGLES:
         marks = F.broadcast(marks)
-    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    starts = stored(
-        texts.select("doc_id", "text_id", words(F.col("text")).alias("tokens"))
-        .select("doc_id", "text_id", F.posexplode(shingles(F.col("tokens"))).alias("at", "shingle"))
-        .join(marks, "shingle").groupBy("doc_id", "text_id").agg(
-            F.collect_set(F.struct(F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"), "length"))
-            .alias("places")), "window_starts")
-    held = match_ids(texts, stored(starts.select("text_id").distinct(), "held_texts"), "text_id")
-    windows = held.join(starts, (held["text_id"] == starts["text_id"]) & held["doc_id"].eqNullSafe(starts["doc_id"])) \
-        .select(held["doc_id"], words(F.col("text")).alias("tokens"), "places").distinct() \
-        .select("doc_id", "tokens", F.explode("places").alias("place")) \
-        .select("doc_id", "place.*", F.slice("tokens", F.col("place.first_word") + 1, F.col("place.length")).alias("window"))
-    printed = stored(windows.select(
-        "doc_id", "first_word", "length", shingles(F.col("window")).alias("window_shingles"),
-        fingerprint(F.col("window")).alias("window_print")), "windows")
-    keyed = printed.withColumn("key", _block_keys("window_print"))
-    near = keyed.join(items.withColumn("key", _block_keys("item_print")), ["length", "key"]).where(
-        F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    checked = near.dropDuplicates(["doc_id", "first_word", "item_id"]).withColumn(
-        "similarity", _similarity(F.col("window_shingles"), F.col("item_shingles"))).where(F.col("similarity") >= similarity)
-    return checked.groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("similarity", (-F.col("first_word")).alias("place"))).alias("best")).select(
+    # Of a window that is similar enough, at least this share of the item's shingles is shared.
+    least_shared = similarity / (2 - similarity) - 1e-9
+    met = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), words(F.col("text")).alias("tokens")) \
+        .select("doc_id", "text_id", F.greatest(F.size("tokens") - (WIDTH - 1), F.lit(1)).alias("end"),
+                F.posexplode(shingles(F.col("tokens"))).alias("at", "shingle")) \
+        .join(marks, "shingle").groupBy("doc_id", "text_id", "end", "entry", "length").agg(
+            F.collect_set(F.struct("at", "shingle", "item_at", "weight")).alias("hits")) \
+        .where(F.size("hits") >= least_shared * F.col("length"))
+    # A window that starts between hits shares no more than the one that starts at the next hit.
+    starts = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.array(
+        h["at"], F.greatest(h["at"] - h["item_at"], F.lit(0))))))
+    windows = met.withColumn("first_word", F.explode(starts)).withColumn(
+        "hits", F.filter("hits", lambda h: (h["at"] >= F.col("first_word")) & (h["at"] < F.col("first_word") + F.col("length")))) \
+        .where(F.size("hits") >= least_shared * F.col("length"))
+    size = F.least("length", F.col("end") - F.col("first_word"))
+    checked = windows.withColumn("similarity", 2 * _shared_weight(F.col("hits")) / (size + F.col("length"))).where(
+        F.col("similarity") >= similarity)
+    best = checked.groupBy("doc_id", "entry").agg(
+        F.max(F.struct("similarity", (-F.col("first_word")).alias("place"))).alias("best"))
+    return best.join(items.select("entry", "item_id"), "entry").groupBy("doc_id", "item_id").agg(
+        F.max("best").alias("best")).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.place")).alias("first_word"))
 
 

@@ -200,6 +200,35 @@ def test_benchmark_items_are_found(spark):
     assert {r["doc_id"] for r in drop_contaminated(docs, bench).collect()} == {3, 4, 5, None}
 
 
+def test_no_window_similar_to_an_item_is_lost(spark):
+    """Documents that hold part of an item and go on differently, or repeat its words, against all windows."""
+    from collections import Counter
+
+    items = [prose(int(n), 700 + i) for i, n in enumerate(rng.integers(15, 60, 40))] + [prose(3, 9) * 8]
+    rows = []
+    for i, item in enumerate(items):
+        for share in (0.7, 0.8, 0.85, 0.9):
+            kept = round(len(item) * share)
+            rows += [prose(5, i) + item[:kept] + prose(40, len(rows)), prose(40, len(rows)) + item[-kept:]]
+        rows.append(item[:9] + ["more"] + item[9:])
+
+    def grams(w: list[str]) -> list[tuple]:
+        return [tuple(w[k:k + 5]) for k in range(len(w) - 4)]
+
+    want = {}
+    for d, doc in enumerate(rows):
+        for i, item in enumerate(items):
+            inside, asked = grams(doc), grams(item)
+            best = max(2 * (Counter(w) & Counter(asked)).total() / (len(w) + len(asked))
+                       for w in (inside[k:k + len(asked)] for k in range(len(inside))))
+            if best >= 0.8:
+                want[d, i] = best
+    docs = spark.createDataFrame([(d, " ".join(w)) for d, w in enumerate(rows)], DOCS)
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["similarity"] for r in find_contaminated(docs, bench).collect()}
+    assert got == pytest.approx(want)
+
+
 def test_site_parts_and_repeated_branches_are_removed(spark):
     page = ("<nav>menu</nav><div class='box'>same on all</div><div class='story'>Own &amp; text\n {0}<p>more {0}</div>"
             "<form>f</form><script>1</script><footer>c</footer>")
