@@ -4,9 +4,9 @@ Every vector keeps a short list of its nearest neighbours.  The lists start
 from buckets of random hyperplanes and are refined by comparing neighbours of
 neighbours.  A list whose every entry is a link is saturated: there may be
 more links than it can hold.  Such lists are enlarged to all vectors their
-links lead to, compared block by block.  The found links are then audited
-against an exact search for a sample, and more rounds follow if too few of
-them were found.
+links lead to, compared block by block.  Twins of a sample of the vectors, just
+near enough to be linked, take part in the search.  The share of them that is
+found, and an exact search for the sample, tell whether more rounds are needed.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harrier.llm.common import link_components, read_table, stored
@@ -26,6 +26,7 @@ CHUNK = 64
 TABLES = 12
 BLOCK = 512
 AUDITED = 1000
+TWINS = 2**63 - 1 - AUDITED  # nodes from here on are twins
 PAIRS = "node long, other long, cosine double"
 
 
@@ -85,7 +86,7 @@ def _compare_chunks(chunks: DataFrame, keep: int, link_at: float) -> DataFrame:
                 lowest = (cosine >= link_at).argmax(1)[:, None]  # nodes are sorted
                 near = np.concatenate([near, lowest], axis=1)
                 at = np.repeat(np.arange(len(nodes)), near.shape[1])
-                value = cosine[at, near.ravel()]
+                value = cosine[at, near.ravel()].round(9)  # equal in every chunk, so that a pair fills one place of a list
                 found.append((nodes[at], nodes[near.ravel()], value))
             if found:
                 a, b, c = (np.concatenate(x) for x in zip(*found))
@@ -114,10 +115,12 @@ def _hyperplane_members(units: DataFrame, count: int, seed: int) -> DataFrame:
     return placed.select(F.xxhash64("dim", "t", "code").alias("grp"), "node", "rough")
 
 
-def _nearest(pairs: DataFrame) -> DataFrame:
-    """The neighbour lists: each node's best ``NEIGHBOURS`` pairs."""
-    best = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "other")), False), 1, NEIGHBOURS)
-    return pairs.groupBy("node").agg(best.alias("near")).select("node", F.explode("near").alias("p")).select("node", "p.other")
+def _lists(pairs: DataFrame, link_at: float) -> DataFrame:
+    """(node, other, cosine, listed): each node's best ``NEIGHBOURS`` pairs, which are its list, and all its links."""
+    ranked = F.sort_array(F.collect_set(F.struct("cosine", "other")), False)
+    return pairs.groupBy("node").agg(ranked.alias("near")).select("node", F.posexplode("near").alias("rank", "p")).select(
+        "node", "p.other", "p.cosine", (F.col("rank") < NEIGHBOURS).alias("listed")).where(
+        F.col("listed") | (F.col("cosine") >= link_at))
 
 
 def _neighbour_members(lists: DataFrame, units: DataFrame) -> DataFrame:
@@ -160,62 +163,113 @@ def _count_links(groups: DataFrame, units: DataFrame, threshold: float) -> DataF
     return tasks.mapInPandas(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def audit_recall(units: DataFrame, counted: DataFrame, threshold: float, sample: int = AUDITED) -> float:
-    """Share of the links of ``sample`` vectors that were found, against an exact search over all vectors."""
-    chosen = units.orderBy(F.xxhash64("node", F.lit(3))).limit(sample).join(counted, "node", "left").select(
+def _sample(units: DataFrame) -> DataFrame:
+    return units.orderBy(F.xxhash64("node", F.lit(3))).limit(AUDITED)
+
+
+def plant_twins(units: DataFrame, threshold: float) -> DataFrame:
+    """(node, dim, unit, rough, copies, base): for each of a sample of vectors, one at a cosine just above ``threshold``."""
+    def plant(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cosine = threshold + 1e-3 * (1 - threshold)
+        for batch in batches:
+            twins = []
+            for node, unit in zip(batch["node"], batch["unit"]):
+                u = np.frombuffer(unit)
+                aside = np.random.default_rng(abs(int(node))).standard_normal(len(u))
+                aside -= (aside @ u) * u
+                length = np.sqrt(aside @ aside)
+                v = cosine * u + np.sqrt(1 - cosine**2) * aside / length if length > 1e-9 else u
+                twins.append(v)
+            yield pd.DataFrame({
+                "node": batch["twin"], "dim": batch["dim"], "unit": [v.tobytes() for v in twins],
+                "rough": [v.astype(np.float32).tobytes() for v in twins], "copies": 0, "base": batch["node"]})
+
+    numbered = _sample(units).select(
+        "node", "dim", "unit", (F.lit(TWINS - 1) + F.row_number().over(Window.orderBy("node"))).alias("twin"))
+    return numbered.mapInPandas(plant, "node long, dim int, unit binary, rough binary, copies long, base long")
+
+
+def twin_recall(pairs: DataFrame, twins: DataFrame, groups: DataFrame, link_at: float) -> float:
+    """Share of the twins that were linked to a vector, of those whose own vector is in no large group."""
+    large = groups.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS)
+    alone = twins.select("node", "base").join(
+        groups.join(large, "component").select(F.col("node").alias("base")), "base", "left_anti")
+    linked = pairs.where((F.col("cosine") >= link_at) & ((F.col("node") >= TWINS) != (F.col("other") >= TWINS))).select(
+        F.greatest("node", "other").alias("node"), F.lit(1).alias("linked")).distinct()
+    found, asked = alone.join(linked, "node", "left").agg(F.count("linked"), F.count("*")).first()
+    return found / asked if asked else 1.0
+
+
+def audit_recall(units: DataFrame, counted: DataFrame, threshold: float) -> float:
+    """Mean share of its links that a vector of a sample was given, against an exact search over all vectors.
+
+    Vectors with few and with many links are averaged apart and the lower mean
+    counts, so a large group does not hide what others lack.
+    """
+    chosen = _sample(units).join(counted, "node", "left").select(
         "node", "dim", "unit", F.coalesce("links", F.lit(0)).alias("links")).toPandas()
     parts = {int(d): (p["node"].to_numpy(), _matrix(list(p["unit"]))) for d, p in chosen.groupby("dim")}
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            total = 0
             for dim, rows in batch.groupby("dim"):
                 if int(dim) in parts:
                     nodes, asked = parts[int(dim)]
                     linked = asked @ _matrix(list(rows["unit"])).T >= threshold
                     linked &= nodes[:, None] != rows["node"].to_numpy()[None, :]
-                    total += int((linked @ rows["copies"].to_numpy()).sum())
-            yield pd.DataFrame({"n": [total]})
+                    n = linked @ rows["copies"].to_numpy()
+                    yield pd.DataFrame({"node": nodes[n > 0], "n": n[n > 0]})
 
-    true = units.mapInPandas(search, "n long").agg(F.sum("n")).first()[0]
-    return float(chosen["links"].sum()) / true if true else 1.0
+    true = units.mapInPandas(search, "node long, n long").groupBy("node").agg(F.sum("n").alias("n")).toPandas()
+    both = true.merge(chosen[["node", "links"]], on="node")
+    return float((both["links"] / both["n"]).groupby(both["n"] > NEIGHBOURS).mean().min()) if len(both) else 1.0
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, refinements: int = 2,
-                           wanted_recall: float = 0.99, max_attempts: int = 3) -> DataFrame:
+                           wanted_recall: float = 0.99, max_attempts: int = 12) -> DataFrame:
     """Link vectors by cosine: (vec_id, n_links, component_id, kept), one row per input row.
 
     ``vectors`` has vec_id and embedding.  ``n_links`` counts the other rows
     whose vectors have a cosine of ``threshold`` or more with this one;
     ``component_id`` is the smallest vec_id reachable over links.  Vectors of
-    different lengths, and null, zero or non-finite ones, are not linked.
+    different lengths, and null, zero or non-finite ones, are not linked.  The
+    search is repeated with new hyperplanes until ``wanted_recall`` is reached;
+    a RuntimeError says so if ``max_attempts`` are not enough.
     """
     rows = vectors.select("vec_id", "embedding").withColumn("node", F.xxhash64("embedding"))
     units = stored(unit_vectors(rows), "units")
     count = units.count()
-    pairs = links = counted = groups = None
+    link_at = threshold - 1e-6  # single precision; the counts below are exact
+    twins = stored(plant_twins(units, threshold), "twins")
+    searched = stored(units.union(twins.drop("base")), "searched")
+    ends = units.select("node", "unit")
+    pairs = counted = groups = None
+
+    @F.pandas_udf("double")
+    def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(x) @ np.frombuffer(y) for x, y in zip(a, b)], dtype=float)
+
     for attempt in range(max_attempts if count else 0):
-        link_at = threshold - 1e-6  # single precision; the counts below are exact
-        found = _compare_chunks(_in_chunks(_hyperplane_members(units, count, attempt), CHUNK), NEIGHBOURS, link_at)
-        pairs = stored(found if pairs is None else pairs.union(found), "neighbours")
+        found = _compare_chunks(_in_chunks(_hyperplane_members(searched, count, attempt), CHUNK), NEIGHBOURS, link_at)
+        pairs = stored(_lists(found if pairs is None else found.union(pairs.drop("listed")), link_at), "neighbours")
         for _ in range(refinements):
-            around = _neighbour_members(_nearest(pairs), units)
-            pairs = stored(pairs.union(_compare_chunks(_in_chunks(around, 2 * CHUNK), NEIGHBOURS, link_at))
-                           .where(F.col("cosine") >= link_at - 0.3).distinct(), "neighbours")
-        near = pairs.where(F.col("cosine") >= link_at).select("node", "other")
-        ends = units.select("node", "unit")
+            around = _neighbour_members(pairs.where("listed").select("node", "other"), searched)
+            found = _compare_chunks(_in_chunks(around, 2 * CHUNK), NEIGHBOURS, link_at)
+            pairs = stored(_lists(found.union(pairs.drop("listed")), link_at), "neighbours")
+        near = pairs.where((F.col("cosine") >= link_at) & (F.greatest("node", "other") < TWINS))
         links = near.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct() \
             .join(ends, "node").join(ends.select(F.col("node").alias("other"), F.col("unit").alias("other_unit")), "other")
-
-        @F.pandas_udf("double")
-        def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-            return pd.Series([np.frombuffer(x) @ np.frombuffer(y) for x, y in zip(a, b)], dtype=float)
-
         exact = links.withColumn("cosine", cosine("unit", "other_unit")).where(F.col("cosine") >= threshold)
         groups = stored(link_components(exact.select("node", "other"), "node", "other"), "vector_groups")
-        counted = stored(_count_links(groups, units, threshold), "link_counts")
-        if audit_recall(units, counted, threshold) >= wanted_recall:
-            break
+        recall = twin_recall(pairs, twins, groups, link_at)
+        if recall >= wanted_recall:
+            counted = stored(_count_links(groups, units, threshold), "link_counts")
+            recall = audit_recall(units, counted, threshold)
+            if recall >= wanted_recall:
+                break
+    else:
+        if count:
+            raise RuntimeError(f"{max_attempts} searches found {recall:.1%} of the links, {wanted_recall:.1%} are wanted")
     usable = rows.select("vec_id", "node").join(units.select("node", "copies"), "node", "left")
     if counted is not None:
         usable = usable.join(groups, "node", "left").join(counted, "node", "left")

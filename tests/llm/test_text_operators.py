@@ -254,3 +254,20 @@ def test_vectors_match_brute_force(spark):
         low = np.array([low[row].min() for row in linked])
     assert [got[i]["component_id"] for i in range(len(v))] == low.tolist()
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (90, 91, 92, 93))
+
+
+def test_a_large_group_does_not_hide_missed_pairs(spark):
+    draw = np.random.default_rng(8)
+    v = draw.standard_normal((6000, 64))
+    twins = v[:1500] + 0.3 * draw.standard_normal((1500, 64))  # cosines of about 0.958
+    group = draw.standard_normal(64) + 0.05 * draw.standard_normal((2500, 64))
+    v = np.concatenate([v, twins, group])
+    unit = v / np.linalg.norm(v, axis=1)[:, None]
+    want = (unit @ unit.T >= 0.95).sum(1) - 1
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    few = {"refinements": 0, "wanted_recall": 0.995}
+    got = near_duplicate_vectors(vectors, **few).toPandas().set_index("vec_id")["n_links"].sort_index().to_numpy()
+    linked = (want > 0) & (np.arange(len(v)) < 7500)
+    assert (got[linked] == want[linked]).mean() >= 0.99
+    with pytest.raises(RuntimeError, match="are wanted"):
+        near_duplicate_vectors(vectors, max_attempts=1, **few)
