@@ -43,8 +43,7 @@ class PipelineConfig:
     # Stage 4: matching detections to clusters.
     match: str = "contains"  # "contains" (substring of the raw name) or "exact"
 
-    # Bounds of memory and file size; they do not change results.
-    max_centers: int = 100_000
+    # File size; it does not change results.
     evidence_rows_per_file: int = 5_000_000
 
     def with_(self, **changes) -> "PipelineConfig":

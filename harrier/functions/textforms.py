@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 # A report member as the report analysis stage recognises it: a name of ASCII
 # letters, digits, '_' or '-' (possibly empty), a comma and a count.
-MEMBER_PATTERN = r"\(([A-Za-z0-9_-]*),[0-9]+\)"
+MEMBER_NAME = "[A-Za-z0-9_-]"
+MEMBER_PATTERN = rf"\(({MEMBER_NAME}*),[0-9]+\)"
 
 _INDEX_LINE = r"(?s)^\((.*),(-?[0-9]+)\)\z"
 _FACTOR_LINE = r"(?s)^\((-?[0-9]+),(.*)\)\z"

@@ -10,28 +10,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harrier.functions.vectors import ordered_sum
-from harrier.operators.common import bounded_rows
+from harrier.operators.common import ordered_blocks
 
 ASSIGNMENT_SCHEMA = "cluster_id int, sq_distance double"
 
 
-def assign_to_centers(vectors: DataFrame, centers: DataFrame, key: str,
-                      features: str = "features", max_centers: int = 100_000,
-                      chunk_cells: int = 4_000_000) -> DataFrame:
+def assign_to_centers(vectors: DataFrame, centers: DataFrame, key: str, features: str = "features",
+                      centers_per_pass: int = 100_000, chunk_cells: int = 4_000_000) -> DataFrame:
     """``key, cluster_id, sq_distance`` to the nearest centre for every vector.
 
-    Centres are few (at most k) and shipped to every task once; vectors stream
-    through ``mapInPandas`` in Arrow batches and a vectorised nearest-centre
-    search, with no cross join.  On an exact tie the smaller ``cluster_id`` wins.
+    Centres are shipped to every task and vectors stream through
+    ``mapInPandas`` in Arrow batches, with no cross join and no shuffle.  More
+    than ``centers_per_pass`` centres are shipped in blocks: each pass hands
+    every vector on with its nearest centre so far.  On an exact tie the
+    smaller ``cluster_id`` wins.
     """
-    rows = bounded_rows(centers.select("cluster_id", F.col("center").cast("array<double>")).orderBy("cluster_id"),
-                        max_centers, "cluster centres")
-    if not rows:
+    src = vectors.select(key, F.col(features).cast("array<double>").alias("_v"))
+    key_type = src.schema[key].dataType.simpleString()
+    best = src.withColumns({"cluster_id": F.lit(0), "sq_distance": F.lit(float("inf"))})
+    found = False
+    for rows in ordered_blocks(centers.select("cluster_id", F.col("center").cast("array<double>")), "cluster_id",
+                               centers_per_pass):
+        found = True
+        best = best.mapInPandas(nearest_center(key, rows, chunk_cells),
+                                f"{key} {key_type}, _v array<double>, {ASSIGNMENT_SCHEMA}")
+    if not found:
         raise ValueError("no cluster centres")
+    return best.drop("_v")
+
+
+def nearest_center(key: str, rows: list, chunk_cells: int):
+    """A function for ``mapInPandas`` that replaces the nearest centre so far where one of ``rows`` is nearer."""
     ids = np.array([r["cluster_id"] for r in rows], dtype=np.int32)
     cmat = np.array([r["center"] for r in rows], dtype=float)
     dim = cmat.shape[1]
-    step = max(1, chunk_cells // max(1, len(ids)))
+    step = max(1, chunk_cells // len(ids))
 
     # The closure references only numpy and pandas, so executors need no copy of this package.
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,17 +64,26 @@ def assign_to_centers(vectors: DataFrame, centers: DataFrame, key: str,
             mat = np.array([np.asarray(v, dtype=float) for v in pdf["_v"]])
             if mat.ndim != 2 or mat.shape[1] != dim:
                 raise ValueError(f"vectors must have {dim} values to match the centres")
-            cid = np.empty(len(pdf), dtype=np.int32)
-            sq = np.empty(len(pdf), dtype=float)
+            cid, sq = pdf["cluster_id"].to_numpy(np.int32).copy(), pdf["sq_distance"].to_numpy(float).copy()
             for s in range(0, len(pdf), step):
                 idx, d = nearest(mat[s : s + step], cmat)
-                cid[s : s + step] = ids[idx]
-                sq[s : s + step] = d
-            yield pd.DataFrame({key: pdf[key].values, "cluster_id": cid, "sq_distance": sq})
+                nearer = np.flatnonzero(d < sq[s : s + step])
+                cid[s + nearer], sq[s + nearer] = ids[idx[nearer]], d[nearer]
+            yield pd.DataFrame({key: pdf[key].values, "_v": pdf["_v"].values, "cluster_id": cid, "sq_distance": sq})
 
-    src = vectors.select(key, F.col(features).cast("array<double>").alias("_v"))
-    key_type = src.schema[key].dataType.simpleString()
-    return src.mapInPandas(assign, f"{key} {key_type}, {ASSIGNMENT_SCHEMA}")
+    return assign
+
+
+def clean_members(members: DataFrame, min_size: int = 1, cluster: str = "cluster_id") -> DataFrame:
+    """Members of the clusters that have none ineligible and at least ``min_size`` in all.
+
+    Sizes are counted first, so only the members of clusters that can be
+    reported are ever brought together.
+    """
+    kept = members.groupBy(cluster).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("ineligible")).alias("bad")
+    ).where((F.col("bad") == 0) & (F.col("n") >= min_size))
+    return members.join(kept.select(cluster), cluster, "left_semi")
 
 
 def summarize_clusters(members: DataFrame, cluster: str = "cluster_id") -> DataFrame:

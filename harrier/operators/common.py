@@ -1,13 +1,18 @@
-"""Bounded collection of small tables."""
+"""Bringing tables of model size to the driver in bounded blocks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a side whose size is bounded by construction, failing loudly past the bound."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows; refusing to bring them to the driver")
-    return rows
+def ordered_blocks(df: DataFrame, key: str, size: int) -> Iterator[list]:
+    """All rows of ``df`` in ascending order of its unique ``key``, at most ``size`` at a time."""
+    rows = df.orderBy(key).limit(size).collect()
+    while rows:
+        yield rows
+        if len(rows) < size:
+            return
+        rows = df.where(F.col(key) > rows[-1][key]).orderBy(key).limit(size).collect()

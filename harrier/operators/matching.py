@@ -42,7 +42,13 @@ def member_lengths(members: DataFrame, member: str = "member") -> list[int]:
 
 def substring_pairs(names: DataFrame, members: DataFrame, raw: str = "family_raw",
                     member: str = "member", cluster: str = "cluster_id") -> DataFrame:
-    """Distinct ``raw, cluster`` where the raw name contains a member name of that cluster.
+    """Distinct ``raw, cluster`` where the raw name contains a member name of that cluster."""
+    return member_hits(names, members, raw, member, cluster).select(raw, cluster).distinct()
+
+
+def member_hits(names: DataFrame, members: DataFrame, raw: str = "family_raw",
+                member: str = "member", cluster: str = "cluster_id") -> DataFrame:
+    """Distinct ``raw, cluster, member`` where the raw name contains that member name of that cluster.
 
     ``names`` holds distinct raw names; ``members`` is ``cluster, member`` with
     non-empty members.  Substrings are generated only for the member lengths
@@ -51,7 +57,7 @@ def substring_pairs(names: DataFrame, members: DataFrame, raw: str = "family_raw
     members = members.where(F.col(member).isNotNull() & (F.length(member) > 0)).select(cluster, member).distinct()
     lengths = member_lengths(members, member)
     if not lengths:
-        return names.sparkSession.createDataFrame([], f"{raw} string, {cluster} int")
+        return names.sparkSession.createDataFrame([], f"{raw} string, {cluster} int, {member} string")
     n = F.length(raw)
     cut = (
         names.select(raw)
@@ -60,7 +66,7 @@ def substring_pairs(names: DataFrame, members: DataFrame, raw: str = "family_raw
         .withColumn("_pos", F.explode(F.sequence(F.lit(1), n - F.col("_len") + 1)))
         .select(raw, F.substring(F.col(raw), F.col("_pos"), F.col("_len")).alias(member))
     )
-    return cut.join(members, member).select(raw, F.col(cluster).cast("int").alias(cluster)).distinct()
+    return cut.join(members, member).select(raw, F.col(cluster).cast("int").alias(cluster), member).distinct()
 
 
 def exact_pairs(names: DataFrame, members: DataFrame, raw: str = "family_raw",

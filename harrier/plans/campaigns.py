@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harrier.config import DEFAULT_CONFIG, PipelineConfig
-from harrier.functions.families import day_of
+from harrier.functions.families import day_of, industry_label, known_country
 from harrier.operators import matching, profiles
 from harrier.operators.activity import cooccurrence
 from harrier.plans.common import write_and_reload
@@ -193,7 +193,9 @@ def export_evidence(cm: ClusterMatch, labels: DataFrame, out_dir: str,
     ).repartition("cluster_id", "_salt").select(*EVIDENCE_COLUMNS)
     evidence = write_and_reload(evidence, f"{out_dir}/evidence", ["cluster_id"])
     # Host lists come from the stored evidence (flagged clusters only), not another pass over all detections.
-    hosts = write_and_reload(profiles.cluster_hosts(evidence), f"{out_dir}/hosts", ["cluster_id"])
+    hosts = profiles.cluster_hosts(evidence).join(salts.select("cluster_id", "_files"), "cluster_id").repartition(
+        "cluster_id", F.pmod(F.xxhash64("guid"), F.col("_files"))).select("cluster_id", "guid")
+    hosts = write_and_reload(hosts, f"{out_dir}/hosts", ["cluster_id"])
     return flagged, evidence, hosts
 
 
@@ -359,3 +361,118 @@ SELECT e.cluster_id, e.day AS first_day, e.guid, e.country, e.industry, count(*)
 FROM e JOIN f ON e.cluster_id = f.cluster_id AND e.day = f.day
 GROUP BY e.cluster_id, e.day, e.guid, e.country, e.industry
 """
+
+
+def chance_of_one_value(hosts: DataFrame, population: DataFrame) -> DataFrame:
+    """``kind, cluster_id, log10_chance``: how likely a cluster's hosts all share one value by chance.
+
+    ``population`` holds ``kind, value, guid`` of all detections: a value's
+    share is its number of distinct hosts over the sum of these numbers within
+    its kind.  ``hosts`` holds ``kind, cluster_id, m``.  The chance that m random
+    hosts agree is the sum of share^m over all values; powers are taken relative
+    to the largest share, in logarithms, so any m gives a finite result.
+    """
+    sizes = population.distinct().groupBy("kind", "value").count()
+    top = sizes.groupBy("kind").agg(F.max("count").alias("largest"), F.sum("count").alias("total"))
+    terms = hosts.join(sizes.select("kind", "count"), "kind").join(top, "kind")
+    relative = F.sum(F.exp(F.col("m") * F.log(F.col("count") / F.col("largest"))))
+    return terms.groupBy("kind", "cluster_id", "m", "largest", "total").agg(
+        relative.alias("relative")).select("kind", "cluster_id", (
+            F.col("m") * F.log10(F.col("largest") / F.col("total")) + F.log10("relative")).alias("log10_chance"))
+
+
+def campaign_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged clusters ranked by how unlikely their confinement is by chance.
+
+    A cluster of a few hosts in a common country is often confined by luck; one
+    of many hosts in a rare country is not.
+    """
+    cm, _ = _report_match(spark, data_dir)
+    flagged = write_and_reload(cm.profile.where("is_flagged"), new_run_dir(spark, "flagged_clusters"))
+
+    def values(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select(*columns, "guid", F.explode(F.array(
+            F.struct(F.lit("country").alias("kind"), known_country("country").alias("value")),
+            F.struct(F.lit("industry").alias("kind"), industry_label("industry").alias("value")))).alias("v")).select(
+                *columns, "v.kind", "v.value", "guid").where("value IS NOT NULL")
+
+    confined = flagged.select("cluster_id", F.explode(F.array(
+        F.when(F.col("n_countries") == 1, F.lit("country")),
+        F.when(F.col("n_industries") == 1, F.lit("industry")))).alias("kind")).where("kind IS NOT NULL")
+    hosts = values(cm.matched, "cluster_id").join(confined, ["cluster_id", "kind"]).groupBy("kind", "cluster_id").agg(
+        F.count_distinct("guid").alias("m"))
+    chances = chance_of_one_value(hosts, values(read_detections(spark, data_dir)))
+
+    def of(kind: str) -> Column:
+        # Adding 0 turns a rounded -0.0 into 0.0.
+        return F.max(F.when(F.col("kind") == kind, F.round("log10_chance", 6) + F.lit(0.0))).alias(f"{kind}_log10")
+
+    rows = chances.groupBy("cluster_id").agg(of("country"), of("industry"))
+    order = Window.orderBy(F.least("country_log10", "industry_log10"), "cluster_id")
+    return rows.select(F.row_number().over(order).alias("rank"), "cluster_id", "country_log10", "industry_log10")
+
+
+def _chance_sql(kind: str, value: str, matched_value: str, count: str) -> str:
+    return f"""
+{kind}_n AS (SELECT {value} AS v, count(DISTINCT guid) AS n FROM detections d WHERE {value} IS NOT NULL GROUP BY 1),
+{kind}_t AS (SELECT max(n) AS top, sum(n) AS total FROM {kind}_n),
+{kind}_m AS (SELECT m.cluster_id, count(DISTINCT guid) AS m FROM m JOIN p ON m.cluster_id = p.cluster_id
+             WHERE p.{count} = 1 AND {matched_value} IS NOT NULL GROUP BY 1),
+{kind}_c AS (SELECT cluster_id, round(m * log10(any_value(top) / any_value(total)) + log10(sum(pow(n / top, m))), 6) + 0.0 AS c
+             FROM {kind}_m, {kind}_n, {kind}_t GROUP BY cluster_id, m)"""
+
+
+_KNOWN_COUNTRY_SQL = "CASE WHEN country <> '' AND country <> 'XXX' THEN country END"
+_INDUSTRY_SQL = "CASE WHEN industry = '-' THEN 'Not specified' ELSE industry END"
+CAMPAIGN_SIGNIFICANCE_SQL = f"""
+WITH m AS ({MATCH_CLUSTER_DETECTIONS_SQL}), p AS (SELECT * FROM ({CLUSTER_PROFILE_SQL}) WHERE is_flagged),
+{_chance_sql('country', _KNOWN_COUNTRY_SQL, _KNOWN_COUNTRY_SQL, 'n_countries')},
+{_chance_sql('industry', _INDUSTRY_SQL, _INDUSTRY_SQL, 'n_industries')}
+SELECT (row_number() OVER (ORDER BY least(a.c, b.c), p.cluster_id))::INTEGER AS rank, p.cluster_id,
+       a.c AS country_log10, b.c AS industry_log10
+FROM p LEFT JOIN country_c a ON a.cluster_id = p.cluster_id LEFT JOIN industry_c b ON b.cluster_id = p.cluster_id
+"""
+
+
+def family_spread(evidence: DataFrame, members: DataFrame) -> DataFrame:
+    """Per cluster, member family and day: rows, hosts, newly hit hosts and the hosts that the member reached first.
+
+    ``evidence`` holds ``cluster_id`` and detection columns, ``members`` is
+    ``cluster_id, member``.  A row counts for every member its raw name contains.
+    """
+    hits = matching.member_hits(evidence.select("family_raw").distinct(), members)
+    rows = evidence.join(hits, ["cluster_id", "family_raw"]).withColumn("day", day_of("ts"))
+    daily = rows.groupBy("cluster_id", "member", "day").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("guid").alias("n_hosts"))
+    first = rows.groupBy("cluster_id", "member", "guid").agg(F.min("ts").alias("first"))
+    # Every row counts for some member, so the earliest of the members' first times is the cluster's.
+    led = F.col("first") == F.min("first").over(Window.partitionBy("cluster_id", "guid"))
+    fresh = first.withColumn("led", led).groupBy("cluster_id", "member", day_of("first").alias("day")).agg(
+        F.count(F.lit(1)).alias("new_hosts"), F.count_if("led").alias("led_hosts"))
+    so_far = Window.partitionBy("cluster_id", "member").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.join(fresh, ["cluster_id", "member", "day"], "left").fillna(0, ["new_hosts", "led_hosts"]).select(
+        "cluster_id", "member", "day", "n_rows", "n_hosts", "new_hosts",
+        F.sum("new_hosts").over(so_far).alias("cumulative_hosts"), "led_hosts")
+
+
+def campaign_family_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each member family of every flagged campaign spread; the one with most ``led_hosts`` led it."""
+    members = matching.extracted_members(read_table(spark, data_dir, "cluster_report_lines"))
+    return family_spread(_flagged_matches(spark, data_dir), members)
+
+
+CAMPAIGN_FAMILY_SPREAD_SQL = f"""
+WITH e AS (SELECT m.*, {_DAY_SQL} AS day FROM ({MATCH_CLUSTER_DETECTIONS_SQL}) m WHERE cluster_id IN ({_FLAGGED_SQL})),
+r AS (SELECT e.cluster_id, n.member, e.day, e.guid, e.ts FROM e
+      JOIN (SELECT DISTINCT * FROM ({_NONEMPTY_MEMBERS_SQL})) n ON n.cluster_id = e.cluster_id AND contains(e.family_raw, n.member)),
+d AS (SELECT cluster_id, member, day, count(*) AS n_rows, count(DISTINCT guid) AS n_hosts FROM r GROUP BY ALL),
+f AS (SELECT cluster_id, member, guid, min(ts) AS first, min(day) AS day FROM r GROUP BY ALL),
+h AS (SELECT cluster_id, guid, min(ts) AS first FROM e GROUP BY ALL),
+w AS (SELECT f.cluster_id, f.member, f.day, count(*) AS new_hosts, count(*) FILTER (WHERE f.first = h.first) AS led_hosts
+      FROM f JOIN h ON f.cluster_id = h.cluster_id AND f.guid = h.guid GROUP BY ALL)
+SELECT d.cluster_id, d.member, d.day, n_rows::BIGINT AS n_rows, n_hosts::BIGINT AS n_hosts,
+       coalesce(new_hosts, 0)::BIGINT AS new_hosts,
+       (sum(coalesce(new_hosts, 0)) OVER (PARTITION BY d.cluster_id, d.member ORDER BY d.day))::BIGINT AS cumulative_hosts,
+       coalesce(led_hosts, 0)::BIGINT AS led_hosts
+FROM d LEFT JOIN w ON d.cluster_id = w.cluster_id AND d.member = w.member AND d.day = w.day
+"""

@@ -103,18 +103,19 @@ def cluster_members(assignment: DataFrame, named: DataFrame, support: DataFrame,
     return assignment.join(named.select("family_id", "family", "support"), "family_id").join(flags, "family")
 
 
-def stored_summary(spark: SparkSession, data_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    d = read_detections(spark, data_dir)
-    sup = ix.family_support(d)
+def stored_members(spark: SparkSession, data_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Named families at their nearest stored centre, with support and eligibility."""
+    sup = ix.family_support(read_detections(spark, data_dir))
     vecs = read_table(spark, data_dir, "family_factors").select(F.col("family_id").cast("long"), "features")
     assignment = cl.assign_to_centers(vecs, read_table(spark, data_dir, "kmeans_centers"), "family_id")
-    members = cluster_members(assignment, named_vectors(spark, data_dir, sup), sup, cfg)
-    return cl.summarize_clusters(members)
+    return cluster_members(assignment, named_vectors(spark, data_dir, sup), sup, cfg)
 
 
 def summarize_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, summed squared distance, sorted members and ineligible count of each stored cluster."""
-    return stored_summary(spark, data_dir).select("cluster_id", "size", "sse", "members", "n_ineligible")
+    return cl.summarize_clusters(stored_members(spark, data_dir)).select(
+        "cluster_id", "size", "sse", "members", "n_ineligible"
+    )
 
 
 SUMMARIZE_CLUSTERS_SQL = f"""
@@ -132,7 +133,8 @@ GROUP BY a.cluster_id
 
 def drop_tainted_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters without a generic or rare member, kept whole."""
-    return cl.drop_tainted(stored_summary(spark, data_dir)).select("cluster_id", "size", "sse", "members")
+    clean = cl.clean_members(stored_members(spark, data_dir))
+    return cl.summarize_clusters(clean).select("cluster_id", "size", "sse", "members")
 
 
 DROP_TAINTED_CLUSTERS_SQL = f"""
@@ -142,7 +144,7 @@ SELECT cluster_id, size, sse, members FROM ({SUMMARIZE_CLUSTERS_SQL}) WHERE n_in
 
 def drop_singleton_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of two or more families, whatever their ineligible count."""
-    return cl.drop_singletons(stored_summary(spark, data_dir)).select(
+    return cl.drop_singletons(cl.summarize_clusters(stored_members(spark, data_dir))).select(
         "cluster_id", "size", "sse", "members", "n_ineligible"
     )
 
@@ -152,9 +154,15 @@ SELECT cluster_id, size, sse, members, n_ineligible FROM ({SUMMARIZE_CLUSTERS_SQ
 """
 
 
+def fresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean clusters of two or more stored vectors, tightest first."""
+    clean = cl.clean_members(stored_members(spark, data_dir), DEFAULT_CONFIG.min_cluster_size)
+    return cl.rank_clusters(cl.summarize_clusters(clean)).select("rank", "cluster_id", "sse", "size", "members")
+
+
 def rank_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster report: clean clusters of two or more, tightest first, written as one text file."""
-    ranked = cl.rank_clusters(stored_summary(spark, data_dir)).select("rank", "cluster_id", "sse", "size", "members")
+    ranked = fresh_report(spark, data_dir)
     run = new_run_dir(spark, "rank_clusters")
     out = write_and_reload(ranked, f"{run}/report")
     stores.write_report_text(out, f"{run}/report_text")
@@ -171,7 +179,7 @@ def kmeans_centers(vectors: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG, key
     """Fitted centres with their sizes: ``cluster_id, center, size``."""
     spark = vectors.sparkSession
     centers = ml.centers_frame(spark, ml.fit_kmeans(vectors, cfg.kmeans_k, cfg.kmeans_max_iter, cfg.seed))
-    sizes = cl.assign_to_centers(vectors, centers, key, max_centers=cfg.max_centers).groupBy("cluster_id").agg(
+    sizes = cl.assign_to_centers(vectors, centers, key).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("size")
     )
     return centers.join(sizes, "cluster_id", "left").select(

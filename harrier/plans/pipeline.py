@@ -32,7 +32,7 @@ from harrier.sources.stores import write_parquet
 from harrier.sources.tables import read_log_lines, read_table
 
 STAGES = ("build_interactions", "train_factor_model", "cluster_families", "analyze_clusters")
-RESOURCE_SETTINGS = ("grid_parallelism", "max_centers", "evidence_rows_per_file")
+RESOURCE_SETTINGS = ("grid_parallelism", "evidence_rows_per_file")
 
 
 def _marker(workspace: str, stage: str) -> str:
@@ -142,10 +142,11 @@ def cluster_report(vectors: DataFrame, names: DataFrame, out: str, cfg: Pipeline
     """
     paths = {"centers": f"{out}/centers", "report": f"{out}/report", "report_text": f"{out}/report_text"}
     centers = write_and_reload(kmeans_centers(vectors, cfg), paths["centers"])
-    assignment = cl.assign_to_centers(vectors, centers, "family_id", max_centers=cfg.max_centers)
+    assignment = cl.assign_to_centers(vectors, centers, "family_id")
     flags = eligibility(names.select("family", "support"), cfg).select("family", "ineligible")
     members = assignment.join(names.select("family_id", "family", "support"), "family_id").join(flags, "family")
-    ranked = cl.rank_clusters(cl.summarize_clusters(members), cfg.min_cluster_size)
+    clean = write_and_reload(cl.clean_members(members, cfg.min_cluster_size), f"{out}/members")
+    ranked = cl.rank_clusters(cl.summarize_clusters(clean), cfg.min_cluster_size)
     report = write_and_reload(ranked.select("cluster_id", "rank", "sse", "size", "members"), paths["report"])
     stores.write_report_text(report, paths["report_text"])
     return paths
@@ -170,7 +171,7 @@ def analyze_clusters_stage(spark: SparkSession, s1: dict, s3: dict, out: str, cf
     labels = matching.cluster_labels(report)
     cm = match_clusters(detections, members, labels.select("cluster_id"), cfg.match)
     paths = {"profile": f"{out}/profile"}
-    write_and_reload(cm.profile, paths["profile"])
+    cm.profile = write_and_reload(cm.profile, paths["profile"])
     export_evidence(cm, labels, out, cfg)
     paths.update({"flagged": f"{out}/flagged", "evidence": f"{out}/evidence", "hosts": f"{out}/hosts"})
     return paths

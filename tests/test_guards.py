@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from harrier.operators.clustering import assign_to_centers
-from harrier.operators.common import bounded_rows
+from harrier.operators.common import ordered_blocks
 from harrier.plans.campaigns import match_cluster_detections
 from harrier.sources import stores
 
@@ -20,10 +20,24 @@ def test_matching_leaves_the_broadcast_to_the_planner(spark, sf_small):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
-def test_driver_collection_is_bounded(spark):
-    assert len(bounded_rows(spark.range(5), 5, "rows")) == 5
-    with pytest.raises(ValueError, match="more than 4 rows"):
-        bounded_rows(spark.range(5), 4, "rows")
+def test_blocks_hold_all_rows_in_order(spark):
+    blocks = list(ordered_blocks(spark.range(9).repartition(3), "id", 4))
+    assert [[r["id"] for r in b] for b in blocks] == [[0, 1, 2, 3], [4, 5, 6, 7], [8]]
+    assert [len(b) for b in ordered_blocks(spark.range(4), "id", 4)] == [4]
+    assert not list(ordered_blocks(spark.range(0), "id", 4))
+
+
+def test_any_number_of_centers_is_searched(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    cents = rng.integers(0, 9, (700, 3)).astype(float)  # many equal centres, so ties matter
+    vecs = rng.random((200, 3)) * 9
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "k long, features array<double>")
+    centers = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(cents)], "cluster_id int, center array<double>")
+    got = {r["k"]: r["cluster_id"] for r in assign_to_centers(vectors, centers, "k", centers_per_pass=150).collect()}
+    want = ((vecs[:, None] - cents) ** 2).sum(2).argmin(1)
+    assert [got[i] for i in range(200)] == want.tolist()
 
 
 def test_assignment_rejects_vectors_of_another_length(spark):
