@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,50 +15,20 @@ def approx_support(fams: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def misra_gries(df: DataFrame, col: str, counters: int) -> DataFrame:
-    """``col, est, total``: mergeable Misra-Gries summaries of ``col`` in one pass over ``df``.
-
-    Each partition keeps at most ``counters`` counters over its Arrow batches
-    (a batch is counted exactly, merged in, and the summary trimmed by its
-    (counters+1)-th largest count), so memory is bounded whatever the number of
-    distinct values.  Summaries are summed per value across partitions.  For
-    every value, ``true - total / (counters + 1) <= est <= true``; ``total`` is
-    the number of rows, counted in the same pass.
-    """
-    k = counters
-
-    # The closure references only pandas, so executors need no copy of this package.
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            summary = summary.add(pdf[col].value_counts(), fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({col: summary.index.astype(object), "est": summary.values.astype("int64"), "n": 0})
-        yield pd.concat([out, pd.DataFrame({col: [None], "est": [0], "n": [rows]})], ignore_index=True)
-
-    parts = df.select(col).where(F.col(col).isNotNull()).mapInPandas(summarize, f"{col} string, est long, n long")
-    # One pass over the data; the summaries (at most counters rows per partition) are stored in
-    # the shared folder so the row total and the merge below read them instead of the data.
-    parts = parts.checkpoint()
-    total = parts.agg(F.sum("n")).first()[0] or 0
-    merged = parts.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("est").alias("est"))
-    return merged.select(col, "est", F.lit(total).cast("long").alias("total"))
-
-
 def heavy_values(df: DataFrame, col: str, min_share: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """Values with at least ``min_share`` of the rows, estimated within ``slack`` of the total.
+    """``col, est``: values with at least ``min_share`` of the rows, estimated within ``slack / 2`` of all rows.
 
-    With counters = ceil(2 / slack) the undercount is at most slack/2 of the
-    rows, and reporting estimates from ``min_share - slack/2`` keeps every value
-    at ``min_share`` and none below ``min_share - slack``.
+    Spark's frequent-items sketch errs by at most 3.5 rows in as many as it
+    tracks, so tracking 8 / slack values is enough.  Reporting estimates from
+    ``min_share - slack / 2`` keeps every value at ``min_share`` and none below
+    ``min_share - slack``.
     """
-    counters = int(-(-2 // slack))
-    s = misra_gries(df, col, counters)
-    return s.where(F.col("est") >= (F.lit(min_share - slack / 2) * F.col("total"))).select(col, "est")
+    least = min_share - slack / 2
+    counted = df.where(F.col(col).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(col), F.lit(math.ceil(1 / (min_share - slack))), F.lit(math.ceil(8 / slack))).alias("top"),
+        F.count(F.lit(1)).alias("total"))
+    return counted.select(F.explode("top").alias("t"), "total").where(F.col("t.count") >= least * F.col("total")).select(
+        F.col("t.item").alias(col), F.col("t.count").alias("est"))
 
 
 def pair_count_quantiles(counts: DataFrame, quantiles: tuple[float, ...], accuracy: int = 10_000) -> DataFrame:

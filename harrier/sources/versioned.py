@@ -68,7 +68,8 @@ def latest_before(spark: SparkSession, root: str, version: int) -> tuple[int, st
 
 
 def is_committed(spark: SparkSession, root: str, version: int) -> bool:
-    return any(v == version for v, _ in committed_versions(spark, root))
+    names = (n for n in fs.list_dir(spark, root) if n.startswith(f"v{version:012d}-"))
+    return any(fs.exists(spark, f"{root}/{n}/_SUCCESS") for n in names)
 
 
 def read_all(spark: SparkSession, root: str, schema) -> DataFrame:

@@ -9,7 +9,6 @@ from harrier.operators import matching, profiles
 from harrier.session import new_run_dir
 from harrier.sources import versioned
 from harrier.sources.tables import DETECTIONS_SCHEMA, read_table
-from harrier.streaming import state
 from harrier.streaming.sources import drain, table_stream
 
 ALERT_SCHEMA = "cluster_id int, guid string, ts long, country string, family_raw string, industry string"
@@ -32,7 +31,9 @@ def start_cluster_alerts(detections_stream: DataFrame, members: DataFrame, alert
             pairs = matching.name_cluster_pairs(batch, members, "contains")
             # The pairs come from this batch's distinct names; the adaptive planner sizes the join.
             alerts = profiles.matched_detections(batch, pairs)
-            state.append_batch(spark, alerts, batch_id, alerts_root)
+            # A repeated batch finds its version and writes nothing.
+            if not versioned.is_committed(spark, alerts_root, batch_id + 1):
+                versioned.commit_version(alerts, alerts_root, batch_id + 1)
         finally:
             batch.unpersist()
 

@@ -13,21 +13,19 @@ from harrier.streaming.sources import drain, table_stream
 
 # ---------------------------------------------------------------- (host, family) counts
 
-COUNTS_SCHEMA = "guid string, family string, n_detections long"
 COUNT_KEYS = ["guid", "family"]
 
 
 def start_infection_counts(detections_stream: DataFrame, table_root: str, checkpoint_dir: str,
                            every: str | None = None):
-    """Fold per-(host, family) detection counts into the table at ``table_root``."""
-    rows = detections_stream.select("guid", family_of("family_raw").alias("family"),
-                                    F.lit(1).cast("long").alias("n_detections"))
-    return [state.start_fold(rows, table_root, checkpoint_dir, COUNT_KEYS, ["n_detections"], COUNTS_SCHEMA,
-                             every)]
+    """Keep detection counts per (host, family) in the table at ``table_root``."""
+    totals = detections_stream.groupBy("guid", family_of("family_raw").alias("family")).agg(
+        F.count(F.lit(1)).alias("n_detections"))
+    return [state.start_totals(totals, table_root, checkpoint_dir, every)]
 
 
 def read_infection_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    return state.read_sums(spark, table_root, COUNT_KEYS, ["n_detections"], COUNTS_SCHEMA)
+    return state.read_totals(spark, table_root, COUNT_KEYS, "n_detections", "guid string, family string")
 
 
 def stream_infection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +43,7 @@ def start_family_support(detections_stream: DataFrame, table_root: str, checkpoi
                          every: str | None = None):
     """Keep per-family rows and distinct hosts under ``table_root``."""
     rows = detections_stream.select(family_of("family_raw").alias("family"), "guid")
-    return state.start_distinct_counts(rows, ["family"], "guid", table_root, checkpoint_dir, "family string",
-                                       every)
+    return state.start_distinct_counts(rows, ["family"], "guid", table_root, checkpoint_dir, every)
 
 
 def read_family_support(spark: SparkSession, table_root: str) -> DataFrame:
@@ -69,8 +66,7 @@ def start_daily_family_counts(detections_stream: DataFrame, table_root: str, che
                               every: str | None = None):
     """Per (day, family) rows and distinct hosts; a late row adds to the day of its own time."""
     rows = detections_stream.select(day_of("ts").alias("day"), family_of("family_raw").alias("family"), "guid")
-    return state.start_distinct_counts(rows, ["day", "family"], "guid", table_root, checkpoint_dir,
-                                       "day long, family string", every)
+    return state.start_distinct_counts(rows, ["day", "family"], "guid", table_root, checkpoint_dir, every)
 
 
 def read_daily_family_counts(spark: SparkSession, table_root: str) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Exactly-once folding of micro-batches into stored tables.
+"""Totals that a streaming aggregation keeps in Spark's state store, written out as they change.
 
-Sums are kept as an append-only log of per-batch deltas: batch ``b`` commits
-delta version ``b + 1`` with its own per-key sums, so writing costs as much as
-the batch, not the table.  Every ``compact_every`` batches the deltas so far
-are folded into a snapshot version; readers add the latest snapshot and the
-deltas after it.  A batch whose version is already committed is skipped, and
-Spark replays an unfinished batch with the same input after a restart, so
-every input row counts exactly once.
+Each micro-batch appends the new totals of the keys it touched, marked with the
+batch's number; readers take the newest total of every key.  After a stop,
+Spark restores its state and repeats an unfinished batch, which gives the same
+totals under the same number, so repeated or half-written batches change
+nothing.
 """
 
 from __future__ import annotations
@@ -14,83 +12,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrier.sources import versioned
+from harrier.sources import fs
 
-COMPACT_EVERY = 20
 
+def append_totals(changed: DataFrame, batch_id: int, table: str) -> None:
+    changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
-def _version(batch_id: int) -> int:
-    return batch_id + 1
 
-
-def read_sums(spark: SparkSession, root: str, keys: list[str], values: list[str], schema: str,
-              upto: int | None = None) -> DataFrame:
-    """Current per-key sums: the latest snapshot plus the deltas committed after it."""
-    snaps = [v for v in versioned.committed_versions(spark, f"{root}/snapshots") if upto is None or v[0] <= upto]
-    base_version = snaps[-1][0] if snaps else 0
-    paths = [snaps[-1][1]] if snaps else []
-    paths += [p for v, p in versioned.committed_versions(spark, f"{root}/deltas")
-              if v > base_version and (upto is None or v <= upto)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    parts = spark.read.schema(schema).parquet(*paths)
-    return parts.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-
-
-def fold_sums(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
-              keys: list[str], values: list[str], schema: str, compact_every: int = COMPACT_EVERY) -> None:
-    """Add the batch's per-key ``values`` to the table at ``root`` (an upsert of the keys it touches)."""
-    version = _version(batch_id)
-    deltas = f"{root}/deltas"
-    if not versioned.is_committed(spark, deltas, version):
-        delta = batch.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-        versioned.commit_version(delta, deltas, version)
-    snaps = f"{root}/snapshots"
-    if version % compact_every == 0 and not versioned.is_committed(spark, snaps, version):
-        versioned.commit_version(read_sums(spark, root, keys, values, schema, version), snaps, version)
-
-
-def append_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Append the batch as its own version; a replayed batch finds its version and writes nothing."""
-    version = _version(batch_id)
-    if not versioned.is_committed(spark, root, version):
-        versioned.commit_version(batch, root, version)
-
-
-def start_fold(stream: DataFrame, root: str, checkpoint_dir: str, keys: list[str], values: list[str],
-               schema: str, every: str | None = None):
-    """Run a stream of rows carrying ``keys`` and ``values`` into the summed table at ``root``."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        fold_sums(batch.sparkSession, batch, batch_id, root, keys, values, schema)
-
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+def start_totals(totals: DataFrame, table: str, checkpoint_dir: str, every: str | None = None):
+    """Keep ``table`` up to date with a streaming aggregation."""
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda changed, batch_id: append_totals(changed, batch_id, table))
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.start()
 
 
+def read_totals(spark: SparkSession, table: str, keys: list[str], value: str, key_schema: str) -> DataFrame:
+    """The current total of every key: ``keys, value``."""
+    schema = f"{key_schema}, {value} long"
+    if not fs.exists(spark, table):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, batch_id long").parquet(table)
+    return rows.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+
+
 def start_distinct_counts(rows: DataFrame, keys: list[str], entity: str, root: str, checkpoint_dir: str,
-                          key_schema: str, every: str | None = None) -> list:
+                          every: str | None = None) -> list:
     """Rows and distinct ``entity`` values per key, kept by two streaming queries.
 
-    One query sums rows per key.  The other passes the rows through Spark's
-    stateful ``dropDuplicates`` on (key, entity), which emits each pair once
-    ever, and sums those first sightings per key.  Both fold into delta logs,
-    so no batch re-reads the stored tables.
+    Spark's stateful ``dropDuplicates`` lets every (key, entity) pair through
+    once ever, so counting what it passes on gives the distinct values.
     """
-    counted = rows.select(*keys, F.lit(1).cast("long").alias("n_rows"))
-    firsts = rows.dropDuplicates(keys + [entity]).select(*keys, F.lit(1).cast("long").alias("n_entities"))
-    return [
-        start_fold(counted, f"{root}/rows", f"{checkpoint_dir}/rows", keys, ["n_rows"],
-                   f"{key_schema}, n_rows long", every),
-        start_fold(firsts, f"{root}/entities", f"{checkpoint_dir}/entities", keys, ["n_entities"],
-                   f"{key_schema}, n_entities long", every),
-    ]
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    distinct = rows.dropDuplicates([*keys, entity]).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_entities"))
+    return [start_totals(counted, f"{root}/rows", f"{checkpoint_dir}/rows", every),
+            start_totals(distinct, f"{root}/entities", f"{checkpoint_dir}/entities", every)]
 
 
 def read_distinct_counts(spark: SparkSession, root: str, keys: list[str], key_schema: str) -> DataFrame:
     """``keys, n_rows, n_entities`` from the two tables of ``start_distinct_counts``."""
-    rows = read_sums(spark, f"{root}/rows", keys, ["n_rows"], f"{key_schema}, n_rows long")
-    ents = read_sums(spark, f"{root}/entities", keys, ["n_entities"], f"{key_schema}, n_entities long")
-    both = rows.join(ents, keys, "full_outer")
-    return both.select(*keys, F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-                       F.coalesce("n_entities", F.lit(0)).alias("n_entities"))
+    rows = read_totals(spark, f"{root}/rows", keys, "n_rows", key_schema)
+    entities = read_totals(spark, f"{root}/entities", keys, "n_entities", key_schema)
+    return rows.join(entities, keys, "full_outer").fillna(0, ["n_rows", "n_entities"])

@@ -53,16 +53,12 @@ def test_counts_survive_a_restart(spark, odd_dir, scratch):
     assert _rows(counts.read_daily_family_counts(spark, droot)) == _rows(daily)
 
 
-def test_replayed_batch_changes_nothing_and_compaction_keeps_sums(spark, scratch):
-    root = f"{scratch}/t"
-    keys, vals = ["guid", "family"], ["n_detections"]
-    rows = spark.createDataFrame([("g", "F", 1), ("g", "F", 1), ("h", "F", 1)], "guid string, family string, n_detections long")
-    state.fold_sums(spark, rows, 0, root, keys, vals, counts.COUNTS_SCHEMA, compact_every=2)
-    state.fold_sums(spark, rows, 0, root, keys, vals, counts.COUNTS_SCHEMA, compact_every=2)
-    state.fold_sums(spark, rows, 1, root, keys, vals, counts.COUNTS_SCHEMA, compact_every=2)
-    state.fold_sums(spark, rows, 1, root, keys, vals, counts.COUNTS_SCHEMA, compact_every=2)
-    state.fold_sums(spark, rows, 2, root, keys, vals, counts.COUNTS_SCHEMA, compact_every=2)
-    assert _rows(counts.read_infection_counts(spark, root)) == [("g", "F", 6), ("h", "F", 3)]
+def test_repeated_batches_change_nothing(spark, scratch):
+    table, schema = f"{scratch}/t", "guid string, family string"
+    assert counts.read_infection_counts(spark, table).count() == 0
+    for batch_id, rows in ((0, [("g", "F", 2), ("h", "F", 1)]), (0, [("g", "F", 2)]), (1, [("g", "F", 5)]), (1, [("g", "F", 5)])):
+        state.append_totals(spark.createDataFrame(rows, f"{schema}, n_detections long"), batch_id, table)
+    assert _rows(counts.read_infection_counts(spark, table)) == [("g", "F", 5), ("h", "F", 1)]
 
 
 def test_parse_stream_equals_batch_parse(spark, odd_dir, scratch):
