@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -29,6 +29,7 @@ from harrier.llm.common import link_components, match_ids, read_table, stored
 SIDE = 8        # hashes in each of the two collections
 MINHASHES = 3   # minhashes in each hash
 BITMAP_LONGS = 16   # 64-bit words in the bitmap of a shingle set
+HUBS = 4            # hubs that a class is compared with in a round
 BLOCK = 10_000      # members of a table that one task compares with the others
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(29)
@@ -123,10 +124,10 @@ def shared_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _shared_tables(classes: DataFrame) -> DataFrame:
-    """(table_key, set_id, n) for every table key that two or more classes have."""
+    """(table_key, set_id, n, i, j) for every table key that two or more classes have; i and j number its two hashes."""
     keys = classes.select("set_id", F.col("n_shingles").alias("n"), "right", F.posexplode("left").alias("i", "l")) \
         .select("set_id", "n", "i", "l", F.posexplode("right").alias("j", "r")) \
-        .select(F.xxhash64("i", "l", "j", "r").alias("table_key"), "set_id", "n").repartition("table_key")
+        .select(F.xxhash64("i", "l", "j", "r").alias("table_key"), "set_id", "n", "i", "j").repartition("table_key")
     shared = keys.groupBy("table_key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"),
                                            F.max("n").alias("most")).where("low < high").select("table_key")
     return keys.join(shared, "table_key")
@@ -137,7 +138,7 @@ def _round_pairs(tables: DataFrame, groups: DataFrame | None, links: DataFrame |
     """New pairs (set_id, hub) of classes that share a table and are not connected yet.
 
     A table's hubs are two members picked by a hash that changes from round to
-    round and the member with most links.  Each class takes the two hubs it
+    round and the member with most links.  Each class takes the ``HUBS`` hubs it
     shares most tables with, of a size that allows the wanted similarity.
     """
     rows = tables.withColumn("component", F.col("set_id"))
@@ -159,25 +160,24 @@ def _round_pairs(tables: DataFrame, groups: DataFrame | None, links: DataFrame |
     pairs = rows.join(hubs.select("table_key", "h.*"), "table_key").where(
         (F.col("component") != F.col("hub_component"))
         & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
-    ).groupBy(F.least("set_id", "hub").alias("set_id"), F.greatest("set_id", "hub").alias("hub")).agg(
-        F.count("*").alias("tables"))
+    ).groupBy("set_id", "hub").agg(F.count("*").alias("tables"))
+    ends = F.least("set_id", "hub").alias("set_id"), F.greatest("set_id", "hub").alias("hub")
     if tried is not None:
-        pairs = pairs.join(tried, ["set_id", "hub"], "left_anti")
-    best = pairs.select(F.explode(F.array(
-        F.struct(F.col("set_id").alias("of"), F.struct("tables", "set_id", "hub").alias("pair")),
-        F.struct(F.col("hub").alias("of"), F.struct("tables", "set_id", "hub").alias("pair")))).alias("x")) \
-        .groupBy("x.of").agg(F.max("x.pair").alias("pair"))
-    return best.select("pair.set_id", "pair.hub").distinct()
+        pairs = pairs.join(tried.union(tried.select("hub", "set_id")), ["set_id", "hub"], "left_anti")
+    nearest = Window.partitionBy("set_id").orderBy(F.desc("tables"), "hub")
+    return pairs.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= HUBS).select(*ends).distinct()
 
 
-def _open_pairs(tables: DataFrame, groups: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(tables: DataFrame, classes: DataFrame, groups: DataFrame | None, sets: DataFrame,
+                percent: int) -> DataFrame:
     """All pairs (set_id, hub) that share a table, are not connected and may be similar enough.
 
+    A pair that shares several tables is formed in the first of them only.
     Sets that share the wanted part of their union differ in at most
     (100 - percent) / (100 + percent) of their summed sizes.  The members of a
     large table are dealt over blocks, each compared with all members.
     """
-    rows = tables.select("table_key", "set_id")
+    rows = tables.select("table_key", "set_id", "i", "j")
     if groups is None:
         rows = rows.withColumn("component", F.col("set_id"))
     else:
@@ -187,17 +187,24 @@ def _open_pairs(tables: DataFrame, groups: DataFrame | None, sets: DataFrame, pe
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low < high").select("table_key", "blocks")
     words = [F.col("bitmap")[i].alias(f"w{i}") for i in range(BITMAP_LONGS)]
-    rows = stored(rows.join(mixed, "table_key").join(sets.select("set_id", "size", *words), "set_id"), "open_tables")
+    hashes = [F.col(side)[i].alias(f"{side}{i}") for side in ("left", "right") for i in range(SIDE)]
+    rows = stored(rows.join(mixed, "table_key").join(sets.select("set_id", "size", *words), "set_id")
+                  .join(classes.select("set_id", *hashes), "set_id"), "open_tables")
     one = rows.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
     all_blocks = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     other = all_blocks.select("table_key", "block", *[
-        F.col(c).alias(f"hub_{c}") for c in ("set_id", "component", "size", *(f"w{i}" for i in range(BITMAP_LONGS)))])
+        F.col(c).alias(f"hub_{c}") for c in rows.columns if c not in ("table_key", "blocks", "i", "j")])
+
+    def first_shared(side: str) -> Column:
+        return F.coalesce(*[F.when(F.col(f"{side}{i}") == F.col(f"hub_{side}{i}"), i) for i in range(SIDE)])
+
     differ = sum((F.bit_count(F.col(f"w{i}").bitwiseXOR(F.col(f"hub_w{i}"))) for i in range(BITMAP_LONGS)), F.lit(0))
     return one.join(other, ["table_key", "block"]).where(
         (F.col("component") < F.col("hub_component"))
+        & (F.col("i") == first_shared("left")) & (F.col("j") == first_shared("right"))
         & (100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size"))
         & ((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("hub_size")))
-    ).select("set_id", F.col("hub_set_id").alias("hub")).distinct()
+    ).select("set_id", F.col("hub_set_id").alias("hub"))
 
 
 def _check_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -256,7 +263,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, hub_roun
             break
         links = new if links is None else links.union(new)
         groups = stored(_merge_groups(groups, new), "groups")
-    rest = stored(_check_pairs(_open_pairs(tables, groups, sets, percent), sets, percent).where("linked"), "last_links")
+    rest = stored(_check_pairs(_open_pairs(tables, classes, groups, sets, percent), sets, percent).where("linked"), "last_links")
     if not rest.isEmpty():
         groups = stored(_merge_groups(groups, rest.select("set_id", "hub")), "groups")
     rows = signed.select("doc_id", "n_shingles", "set_id").withColumn("component", F.col("set_id"))
