@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,6 +48,10 @@ SITE_NAMES = re.compile(
     r"complementary|navigation)(?:$|[\s_-])", re.I)
 OUTER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead|topbar)(?:$|[\s_-])", re.I)
 ARTICLE = frozenset(["article", "main"])
+# Elements that names say nothing about: a page or article "with sidebar" is no sidebar.
+WHOLE = frozenset(["html", "body", *ARTICLE])
+# A named element with this share of all text is the page's frame, whatever its name.
+FRAME_SHARE = 0.8
 
 MIN_PAGES = 5
 MIN_IMPORTANCE = 0.3
@@ -59,16 +64,17 @@ def text_blocks(page: str | None) -> list[tuple[str, str]]:
     decoded and white space inside a block becomes one space.  If the page
     marks an article, only blocks inside it count.
     """
-    blocks: list[tuple[str, str, bool]] = []
+    blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
     held: list[str] = []
-    # Open elements: tag, path, in a removed part, in the article.
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # Open elements: tag, path, in a removed part, in the article, and the named parts and forms around it.
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
+    n_parts = 0
 
     def end_block() -> None:
         if held:
             text = " ".join(html.unescape("".join(held)).split())
             if text:
-                blocks.append((stack[-1][1], text, stack[-1][3]))
+                blocks.append((stack[-1][1], text, *stack[-1][3:]))
             held.clear()
 
     at, page = 0, page or ""
@@ -79,12 +85,14 @@ def text_blocks(page: str | None) -> list[tuple[str, str]]:
         if not m["tag"]:
             continue
         tag = m["tag"].lower()
-        if tag in INLINE and not (m["attributes"] and not m["close"] and tag == "span"):
+        if tag in INLINE and tag != "span":
             if tag == "br":
                 held.append(" ")
             continue
         if m["close"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            if tag == "span" and any(element[0] != "span" for element in stack[depth:]):
+                continue  # it belongs to no open span of this block
             if depth:
                 if tag not in INLINE:
                     end_block()
@@ -96,19 +104,33 @@ def text_blocks(page: str | None) -> list[tuple[str, str]]:
             continue
         if tag in ("p", "li", "td", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
             stack.pop()  # these end where the next one begins
-        _, path, removed, inside = stack[-1]
+        _, path, removed, inside, parts = stack[-1]
         attributes = m["attributes"]
         names = " ".join("".join(x) for x in NAMES.findall(attributes)) if attributes else ""
-        own = tag in SITE_PARTS or bool(names and SITE_NAMES.search(names)) or bool(
-            attributes and HIDDEN.search(attributes))
-        own = own or not inside and (tag in OUTER_PARTS or bool(names and OUTER_NAMES.search(names)))
-        path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
-        stack.append((tag, path[-400:], removed or own, inside or (tag in ARTICLE and not removed and not own)))
+        own = tag in SITE_PARTS and tag != "form" or bool(attributes and HIDDEN.search(attributes)) or (
+            not inside and tag in OUTER_PARTS)
+        named = tag == "form" or bool(names) and tag not in WHOLE and bool(
+            SITE_NAMES.search(names) or not inside and OUTER_NAMES.search(names))
+        if named and tag == "span":
+            own = True
+        elif named:
+            n_parts += 1
+            parts = (*parts, n_parts)
+        path = f"{path}/{tag}.{names}" if names else path if tag == "span" else f"{path}/{tag}"
+        if len(path) > 400:  # deep nodes stay apart, and short
+            path = xxhash.xxh3_128_hexdigest(path.encode("utf-8", "replace"))
+        stack.append((tag, path, removed or own, inside or (tag in ARTICLE and not removed and not own), parts))
     if not stack[-1][2]:
         held.append(page[at:])
     end_block()
-    marked = any(inside for _, _, inside in blocks)
-    return [(node, text) for node, text, inside in blocks if inside or not marked]
+    sizes: dict[int, int] = defaultdict(int)
+    for _, text, _, parts in blocks:
+        for part in parts:
+            sizes[part] += len(text)
+    frame = FRAME_SHARE * sum(len(text) for _, text, _, _ in blocks)
+    kept = [(node, text, inside) for node, text, inside, parts in blocks if all(sizes[part] >= frame for part in parts)]
+    marked = any(inside for _, _, inside in kept)
+    return [(node, text) for node, text, inside in kept if inside or not marked]
 
 
 def _hash(text: str) -> int:
@@ -151,9 +173,10 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importan
     pages without a url form a host of their own; repeated rows stay.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    hosted = pages.withColumn("host", host)
+    hosted = pages.withColumn("host_", host)
     # Few nodes are left to remove, so the planner sees a small stored table and need not move the pages.
-    removed = stored(low_importance_nodes(hosted.select("host", "html"), min_pages, min_importance), "style_nodes")
+    removed = stored(low_importance_nodes(hosted.select(F.col("host_").alias("host"), "html"), min_pages, min_importance)
+                     .select(F.col("host").alias("host_"), F.col("nodes").alias("nodes_")), "style_nodes")
 
     def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for pages_, nodes in batches:
@@ -164,7 +187,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_importan
             yield pd.Series(out, dtype=object)
 
     extractor = F.pandas_udf(extract, "string")
-    return hosted.join(removed, "host", "left").withColumn("text", extractor("html", "nodes")).drop("host", "nodes")
+    return hosted.join(removed, "host_", "left").withColumn("text", extractor("html", "nodes_")).drop("host_", "nodes_")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,3 +271,22 @@ def test_a_large_group_does_not_hide_missed_pairs(spark):
     assert (got[linked] == want[linked]).mean() >= 0.99
     with pytest.raises(RuntimeError, match="are wanted"):
         near_duplicate_vectors(vectors, max_attempts=1, **few)
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="right-sidebar single"><p>Some text</p></body>',
+    '<div class="page no-ads"><p>Some text</p></div>',
+    '<article class="share-enabled"><p>Some text</p></article>',
+    '<form action="/x"><nav>Menu</nav><p>Some text</p></form>',
+    '<p>Some <span class="ad">buy now</span> text</p>',
+    '<p><span>Some <span class="x">text</span></span></p><div class="sidebar">Ad</div>',
+    '<div>' * 3000 + '<p>Some text</p>',
+])
+def test_names_of_a_pages_frame_do_not_remove_its_text(page):
+    assert [text for _, text in text_blocks(page)] == ["Some text"]
+
+
+def test_pages_keep_columns_with_any_name(spark):
+    rows = spark.createDataFrame([("http://a/1", "<p>x</p>", "h", "n")], "url string, html string, host string, nodes string")
+    row = extract_main_text(rows).first()
+    assert (row["host"], row["nodes"], row["text"]) == ("h", "n", "x")
