@@ -20,7 +20,9 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from operator import itemgetter
 
@@ -35,8 +37,10 @@ from harrier.llm.common import read_table, stored
 PARTS = 16               # parts that links are dealt over, by the id of the first token
 RUN_LINKS = 3_000_000    # links a task collects before it writes runs
 MERGED_RUNS = 64         # runs that one task merges
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 500_000
+LONGEST_KEPT = 64
 SPACE = "▁"
+SPACES = re.compile(r"\s\s|^\s|\s$|^$")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -77,7 +81,7 @@ class Aligner:
         if self.whole:
             return [text]
         words = text.split(" ")
-        if not any(w == "" or w[0].isspace() or w[-1].isspace() for w in words):
+        if not SPACES.search(text):
             return words
         out = [words[0]]
         for word in words[1:]:
@@ -92,13 +96,13 @@ class Aligner:
         a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         if b"".join(a_parts) != data or b"".join(b_parts) != data:
             return None
-        groups, pairs, i, j, a_end, b_end = [], [], 0, 0, len(a_parts[0]), len(b_parts[0])
-        a_first = b_first = 0
+        pairs, a_names, b_names = array("I"), list(map(str, a_ids)), list(map(str, b_ids))
+        groups, i, j, a_end, b_end, a_first, b_first = [], 0, 0, len(a_parts[0]), len(b_parts[0]), 0, 0
         while True:
             pairs.append(a_ids[i] << 16 | b_ids[j])
             a_done, b_done = a_end <= b_end, b_end <= a_end
             if a_done and b_done:
-                groups.append(f"{','.join(map(str, a_ids[a_first:i + 1]))}|{','.join(map(str, b_ids[b_first:j + 1]))}")
+                groups.append(f"{','.join(a_names[a_first:i + 1])}|{','.join(b_names[b_first:j + 1])}")
                 a_first, b_first = i + 1, j + 1
                 if a_end == len(data):
                     break
@@ -108,8 +112,7 @@ class Aligner:
             if b_done:
                 j += 1
                 b_end += len(b_parts[j])
-        return (";".join(groups), np.array(pairs, np.uint32).tobytes(),
-                np.array([len(a_ids), len(b_ids), len(groups)], np.int64).tobytes())
+        return ";".join(groups), pairs.tobytes(), array("q", (len(a_ids), len(b_ids), len(groups))).tobytes()
 
     def texts(self, texts: list[str]) -> list[tuple[str, np.ndarray, np.ndarray] | None]:
         """``align`` for whole texts, each with a space put before it; None for empty ones too."""
@@ -120,18 +123,19 @@ class Aligner:
         a_ids = self.a.encode_batch_fast([" " + c for c in new], add_special_tokens=False)
         b_ids = self.b.encode(new, num_threads=1)
         fresh = {c: self.align(a.ids, b, (" " + c).encode()) for c, a, b in zip(new, a_ids, b_ids)}
-        long = {c for c in fresh if len(c) > 64}
-        self.known.update((c, found) for c, found in fresh.items() if c not in long)
-        get = (self.known | {c: fresh[c] for c in long} if long else self.known).__getitem__
+        self.known.update(fresh)
         out = []
         for text, chunks in zip(texts, cut):
-            found = list(map(get, chunks))
+            found = list(map(self.known.__getitem__, chunks))
             if not text or None in found:
                 out.append(None)
                 continue
             out.append((";".join(map(itemgetter(0), found)),
                         np.frombuffer(b"".join(map(itemgetter(1), found)), np.uint32),
                         np.frombuffer(b"".join(map(itemgetter(2), found)), np.int64).reshape(-1, 3).sum(0)))
+        for chunk in fresh:
+            if len(chunk) > LONGEST_KEPT:
+                del self.known[chunk]
         return out
 
 
