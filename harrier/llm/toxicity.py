@@ -24,6 +24,8 @@ from harrier.llm.common import read_table
 WORD = re.compile(r"\w+")
 PREFIXES = (3, 4, 5, 6)
 REJECT_AT = 0.7
+KNOWN_WORDS = 250_000
+TABLE_CELLS = 1_000_000  # words of texts that step through the chain together, padding included
 SPAN = "array<struct<start:int,end:int>>"
 
 
@@ -48,7 +50,7 @@ class ToxicityModel:
         """Log-odds of the toxic state by the word alone."""
         value = self.known.get(word)
         if value is None:
-            if len(self.known) >= 1_000_000:
+            if len(self.known) >= KNOWN_WORDS:
                 self.known.clear()
             get = self.weights.get
             value = self.known[word] = self.bias + sum(get(f, 0.0) for f in features(word))
@@ -59,8 +61,11 @@ class ToxicityModel:
         lengths = np.array([len(t) for t in texts])
         order = np.argsort(-lengths, kind="stable")
         out: list[np.ndarray] = [np.empty(0)] * len(texts)
-        # Texts of similar length step through the chain together.
-        for group in np.array_split(order, max(1, len(order) // 256)):
+        # Texts of similar length step through the chain together; a very long one goes alone.
+        start = 0
+        while start < len(order):
+            group = order[start:start + max(1, min(256, TABLE_CELLS // max(1, lengths[order[start]])))]
+            start += len(group)
             rows = [np.fromiter(map(self.lean, texts[i]), float, len(texts[i])) for i in group]
             for i, p in zip(group, chain_marginals(rows, self.transition)):
                 out[i] = p
@@ -227,6 +232,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
                 for body, p in zip(texts, chain.marginals([words_of(t) for t in texts])):
                     rows.append((chain.score(p), spans(body, p)))
             yield pd.DataFrame(rows, columns=["score", "spans"])
+        chain.known.clear()  # the worker lives on
 
     scorer = F.pandas_udf(score, f"score double, spans {SPAN}")
     return docs.withColumn("scored_", scorer(F.col(text))).withColumns({
