@@ -164,9 +164,11 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = UnigramModel.load(model_file)
         for batch in texts:
-            ids = [model.encode(t or "") for t in batch]
-            yield pd.DataFrame({
-                "token_ids": ids, "restored": [model.decode(i) == (t or "") for i, t in zip(ids, batch)]})
+            for first in range(0, len(batch), 500):  # ids take several times the memory of their texts
+                part = batch[first:first + 500]
+                ids = [model.encode(t or "") for t in part]
+                yield pd.DataFrame({
+                    "token_ids": ids, "restored": [model.decode(i) == (t or "") for i, t in zip(ids, part)]})
 
     encoder = F.pandas_udf(encode, "token_ids array<int>, restored boolean")
     return docs.withColumn("coded_", encoder(F.col(text))).withColumns({
