@@ -229,6 +229,14 @@ def test_no_window_similar_to_an_item_is_lost(spark):
     assert got == pytest.approx(want)
 
 
+def test_a_long_text_that_repeats_an_item_is_compared_in_one_sweep(spark):
+    item = prose(30, 41)
+    docs = spark.createDataFrame([(1, " ".join(prose(7, 42) + item[:12] * 8000)), (2, " ".join(item[:12] * 3))], DOCS)
+    bench = spark.createDataFrame([(7, " ".join(item[:12] * 3)), (8, " ".join(item))], "item_id long, text string")
+    got = {tuple(r) for r in find_contaminated(docs, bench).collect()}
+    assert got == {(1, 7, 1.0, 7), (2, 7, 1.0, 0)}
+
+
 def test_site_parts_and_repeated_branches_are_removed(spark):
     page = ("<nav>menu</nav><div class='box'>same on all</div><div class='story'>Own &amp; text\n {0}<p>more {0}</div>"
             "<form>f</form><script>1</script><footer>c</footer>")
