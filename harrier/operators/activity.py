@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harrier.functions.families import day_of, known_country
+from harrier.functions.families import SECONDS_PER_DAY, day_of, known_country
 
 
 def family_activity(fams: DataFrame) -> DataFrame:
@@ -65,6 +65,39 @@ def spread_daily(fams: DataFrame) -> DataFrame:
     return fresh.withColumn("cumulative_hosts", F.sum("new_hosts").over(running).cast("long"))
 
 
+def chains(starts: DataFrame, window: int = SECONDS_PER_DAY, min_hosts: int = 3, hot_degree: int = 1000) -> DataFrame:
+    """Ordered pairs of families where the second starts on a host within ``window`` seconds after the first.
+
+    ``starts`` is a stored table of ``guid, family, start``, one row per host
+    and family.  Starts are joined within a host and time slot of ``window``
+    seconds, or the next slot, so a host with a long history is not compared
+    as a whole.  Slots with more than ``hot_degree`` starts (a shared gateway)
+    are split by the following family.
+    """
+    slot = F.call_function("div", F.col("start"), F.lit(window))
+    slots = starts.withColumn("slot", slot)
+    hot = slots.groupBy("guid", "slot").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hot_degree).select(
+        "guid", "slot", F.ceil(F.col("n") / hot_degree).cast("int").alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    later = slots.join(hot, ["guid", "slot"], "left").select(
+        "guid", "slot", F.pmod(F.xxhash64("family"), parts).cast("int").alias("part"),
+        F.col("family").alias("next_family"), F.col("start").alias("next_start"))
+    earlier = starts.withColumn("slot", F.explode(F.array(slot, slot + 1))).join(hot, ["guid", "slot"], "left").select(
+        "guid", "slot", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "family", "start")
+    shown = earlier.join(later, ["guid", "slot", "part"]).where(
+        (F.col("next_start") > F.col("start")) & (F.col("next_start") - F.col("start") <= window))
+    # A pair of families is counted once for both directions.
+    forward = F.col("family") < F.col("next_family")
+    both = shown.groupBy(F.least("family", "next_family").alias("a"), F.greatest("family", "next_family").alias("b")).agg(
+        F.count_if(forward).alias("ab"), F.count_if(~forward).alias("ba"))
+    rows = both.select(F.explode(F.array(
+        F.struct(F.col("a").alias("family"), F.col("b").alias("next_family"), F.col("ab").alias("n_followed"), F.col("ba").alias("n_reversed")),
+        F.struct(F.col("b").alias("family"), F.col("a").alias("next_family"), F.col("ba").alias("n_followed"), F.col("ab").alias("n_reversed"))))
+        .alias("row")).select("row.*").where(F.col("n_followed") >= min_hosts)
+    hosts = starts.groupBy("family").agg(F.count(F.lit(1)).alias("n_hosts"))
+    return rows.join(hosts, "family").withColumn("follow_rate", F.col("n_followed") / F.col("n_hosts"))
+
+
 def cooccurrence(fams: DataFrame, min_hosts: int = 2, hot_degree: int = 1000,
                  entity: str = "guid", item: str = "family") -> DataFrame:
     """Hosts shared by every pair of items (``{item}_a < {item}_b``), kept when >= ``min_hosts``.

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from harrier.config import DEFAULT_CONFIG
 from harrier.functions.families import is_generic
 from harrier.operators import activity as act, interactions as ix
+from harrier.plans.common import write_and_reload
 from harrier.plans.interactions import family_sql
+from harrier.session import new_run_dir
 from harrier.sources.tables import read_detections
 
 _DAY_SQL = "((ts - ((ts % 86400) + 86400) % 86400) // 86400)::BIGINT"
@@ -57,6 +59,23 @@ GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
 
+def infection_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families that tend to reach a host within a day after another one, to tell droppers from what they bring in."""
+    starts = _fams(spark, data_dir).groupBy("guid", "family").agg(F.min("ts").alias("start"))
+    return act.chains(write_and_reload(starts, new_run_dir(spark, "family_starts")))
+
+
+INFECTION_CHAINS_SQL = f"""
+WITH s AS (SELECT guid, family, min(ts) AS start FROM ({_FAMS_SQL}) GROUP BY ALL),
+c AS (SELECT a.family, b.family AS next_family, count(*) AS n FROM s a JOIN s b
+      ON a.guid = b.guid AND b.start > a.start AND b.start - a.start <= 86400 GROUP BY ALL),
+h AS (SELECT family, count(*) AS n_hosts FROM s GROUP BY ALL)
+SELECT c.family, c.next_family, c.n AS n_followed, coalesce(r.n, 0) AS n_reversed, h.n_hosts, c.n / h.n_hosts AS follow_rate
+FROM c JOIN h ON h.family = c.family LEFT JOIN c r ON r.family = c.next_family AND r.next_family = c.family
+WHERE c.n >= 3
+"""
+
+
 def family_targeting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Industries, known countries and top-country concentration per family."""
     return act.targeting_profile(_fams(spark, data_dir))

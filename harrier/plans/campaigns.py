@@ -97,6 +97,11 @@ def _report_match(spark: SparkSession, data_dir: str, match: str = "contains") -
     return match_clusters(read_detections(spark, data_dir), members, clusters, match), report
 
 
+def reported_matches(spark: SparkSession, data_dir: str) -> ClusterMatch:
+    """Matches and profiles of the clusters of the stored report."""
+    return _report_match(spark, data_dir)[0]
+
+
 def match_cluster_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections of every reported cluster, by substring match of a member name."""
     return _report_match(spark, data_dir)[0].matched
