@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from harrier.plans.common import write_and_reload
 from harrier.sources.stores import write_parquet
 from harrier.session import new_run_dir
 from harrier.sources import logs
@@ -86,7 +87,9 @@ def late_lines(valid: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
 def late_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines that arrived after a later event of the same file, with the lag."""
     valid, _ = logs.parse_detection_lines(read_log_lines(spark, data_dir), on_malformed="quarantine")
-    return late_lines(valid)
+    # Stored once, so that the lines are not parsed again for the maximum of each chunk.
+    times = write_and_reload(valid.select("log_file", "line_no", "ts"), new_run_dir(spark, "line_times"))
+    return late_lines(times)
 
 
 LATE_LOG_LINES_SQL = f"""

@@ -13,6 +13,8 @@ from harrier.functions.logparse import checked_columns, fields_of
 PARSED_COLUMNS = ["log_file", "line_no", "guid", "ts", "country", "family_raw", "industry"]
 QUARANTINE_COLUMNS = ["log_file", "line_no", "line", "reason", "n_fields"]
 
+MAX_BROADCAST_SPLITS = 4_000_000
+
 
 class MalformedLineError(ValueError):
     """A log line broke the fixed five-field schema while running in strict mode."""
@@ -25,7 +27,10 @@ def scan_log_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame
     Line numbers are exact and computed without reading a file in one task:
     each line belongs to exactly one file split, lines within a split arrive
     in order, and a small table of per-split line counts gives every split its
-    offset within its file.
+    offset within its file.  This table is sent to the executors, so the text
+    is not shuffled; only beyond ``MAX_BROADCAST_SPLITS`` splits the planner
+    chooses.  A file that changes while it is read stops the job instead of
+    giving wrong numbers.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -37,11 +42,16 @@ def scan_log_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame
     )
     splits = raw.groupBy("log_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy("log_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("log_file", "_start", "_first",
+    splits = splits.select("log_file", "_start", "_first", "_n",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return raw.join(splits, ["log_file", "_start"]).select(
+    # A file adds one split, and a full split is a task of its own or half of one at least.
+    if len(raw.inputFiles()) + 2 * raw.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    place = F.col("_mid") - F.col("_first")
+    return raw.join(splits, ["log_file", "_start"], "left").select(
         "log_file",
-        (F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).cast("long").alias("line_no"),
+        F.when((place >= 0) & (place < F.col("_n")), F.col("_before") + place + F.lit(1)).otherwise(
+            F.raise_error(F.concat(F.lit("log file changed while it was read: "), "log_file"))).cast("long").alias("line_no"),
         "line",
     )
 

@@ -162,7 +162,8 @@ def test_scanned_log_files_get_exact_line_numbers(spark, scratch):
     try:
         df = logs.scan_log_files(spark, f"{scratch}/logs")
         got = {(r["log_file"].rsplit("/", 1)[-1], r["line_no"]): r["line"] for r in df.collect()}
-        assert df.rdd.getNumPartitions() >= 1
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan  # the text itself is not shuffled
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == expected
