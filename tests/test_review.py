@@ -1,4 +1,4 @@
-"""Flag history, near misses and infection chains on small hand-computed cases."""
+"""Flag history, near misses, infection chains and shared victims on small cases."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 from harrier.operators.activity import chains
 from harrier.operators.profiles import cluster_profile
 from harrier.plans.review import flag_history, near_misses
+from harrier.plans.shared_victims import shared_host_links
 
 DAY = 86400
 MATCHED = "cluster_id int, guid string, ts long, country string, family_raw string, industry string"
@@ -43,3 +44,12 @@ def test_chains_of_busy_hosts_equal_a_comparison_of_all_starts(spark):
         got = {(r["family"], r["next_family"]): (r["n_followed"], r["n_reversed"])
                for r in chains(frame, window=100, min_hosts=2, hot_degree=hot_degree).collect()}
         assert got == {(a, b): (n, want.get((b, a), 0)) for (a, b), n in want.items() if n >= 2}
+
+
+def test_families_that_share_half_their_hosts_are_linked(spark):
+    draw = random.Random(4)
+    seeds = [draw.sample(range(60), draw.randrange(3, 12)) for _ in range(12)]
+    hosts = {f"F{i}": {h if draw.random() < 0.8 else draw.randrange(60) for h in seeds[i % 12]} | {99} for i in range(40)}
+    want = {(a, b) for a in hosts for b in hosts if a < b and 2 * len(hosts[a] & hosts[b]) >= len(hosts[a] | hosts[b])}
+    frame = spark.createDataFrame([(f, f"h{h}") for f, hs in hosts.items() for h in hs], "family string, guid string")
+    assert want and {tuple(r) for r in shared_host_links(frame).collect()} == want
