@@ -1,4 +1,4 @@
-"""Helpers shared by the training-data operators: table access, stored steps, connected components."""
+"""Helpers shared by the training-data operators: table access, stored steps, matching by id."""
 
 from __future__ import annotations
 
@@ -18,38 +18,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_and_reload(df, new_run_dir(df.sparkSession, name))
 
 
-def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """Connected components of an undirected graph of bigint nodes: (node, component).
-
-    ``component`` is the smallest node of the component.  Only nodes that have
-    a link to another node are returned.  Alternates the large-star and
-    small-star steps, each a group-by and a join, until the links no longer
-    change; the number of steps grows with the logarithm of the longest path.
-    """
-    edges = stored(
-        links.where((F.col(a) != F.col(b)))
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
-        "components",
-    )
-    while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        low = large.groupBy("u").agg(F.min("v").alias("low"), F.count("*").alias("n"))
-        small = large.join(low, "u").select(
-            F.when(F.col("v") != F.col("low"), F.col("v")).otherwise(F.col("u")).alias("u"),
-            F.col("low").alias("v"),
-        ).distinct()
-        edges = stored(small, "components")
-        # Done when every node points at one other node that points nowhere.
-        roles = edges.select("u", F.lit(1).alias("points")).union(edges.select("v", F.lit(0)).distinct())
-        if roles.groupBy("u").agg(F.sum("points").alias("out"), F.count("*").alias("n")).where("n > 1").isEmpty():
-            break
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        edges.select("v", "v").distinct()
-    )
-
-
 def match_ids(df: DataFrame, ids: DataFrame, key: str, how: str = "left_semi", max_rows: int = 4_000_000) -> DataFrame:
     """Rows of ``df`` whose bigint ``key`` is in the stored table ``ids``, or is not ("left_anti").
 

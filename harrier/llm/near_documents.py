@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from harrier.llm.common import link_components, match_ids, read_table, stored
+from harrier.llm.common import match_ids, read_table, stored
+from harrier.plans.common import link_components
 
 SIDE = 8        # hashes in each of the two collections
 MINHASHES = 3   # minhashes in each hash

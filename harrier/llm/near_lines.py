@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrier.llm.common import link_components, match_ids, read_table, stored
+from harrier.llm.common import match_ids, read_table, stored
+from harrier.plans.common import link_components
 
 MAX_EDITS = 2
 MIN_CHARS = 32

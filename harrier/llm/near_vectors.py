@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from harrier.llm.common import link_components, read_table, stored
+from harrier.llm.common import read_table, stored
+from harrier.plans.common import link_components
 
 NEIGHBOURS = 6
 CHUNK = 64
