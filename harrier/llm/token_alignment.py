@@ -298,7 +298,7 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
     counts = stored(count_pairs(_dealt(runs)), "pair_counts")
     tables = pack_counts(counts).select("part", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
                                         F.lit(-1).cast("long").alias("task_run"), F.lit(None).cast("binary").alias("run"), "table")
-    rows = _dealt(tables.unionByName(runs.withColumn("table", F.lit(None).cast("binary"))), slices, "task_run")
+    rows = _dealt(tables.unionByName(runs.withColumn("table", F.lit(None).cast("binary"))), "task_run")
     added = _contributions(rows.select("task_run", "run", "table")).groupBy("task_run", "doc").agg(
         F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
     return documents.join(added, ["task_run", "doc"], "left").select(

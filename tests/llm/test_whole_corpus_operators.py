@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from harrier.llm import token_alignment
 from harrier.llm.ranked_search import rank_documents, share_sums, terms_of
 from harrier.llm.repeated_passages import Powers, remove_repeats, run_hashes
 from harrier.llm.token_alignment import Aligner, align_documents, open_run, pack_run
@@ -133,6 +134,13 @@ def test_alignment_counts_pairs_over_all_documents(spark, vocabularies):
     assert align_documents(df.limit(0), *vocabularies).count() == 0
 
 
+def test_alignment_is_the_same_however_many_runs_are_merged(spark, vocabularies, monkeypatch):
+    df = spark.createDataFrame([(i, TEXTS[i % len(TEXTS)]) for i in range(40)], "doc_id long, text string").repartition(8)
+    once = sorted(align_documents(df, *vocabularies).collect())
+    monkeypatch.setattr(token_alignment, "MERGED_RUNS", 1)
+    assert sorted(align_documents(df, *vocabularies).collect()) == once
+
+
 def test_runs_come_back_whole():
     pairs, docs, times = np.array([3, 3, 2**32 - 1], np.uint32), np.array([0, 9, 4]), np.array([1, 2, 3])
     assert open_run(pack_run(pairs, docs, times)).tolist() == [pairs.tolist(), docs.tolist(), times.tolist()]
