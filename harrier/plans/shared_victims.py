@@ -15,29 +15,57 @@ from harrier.session import new_run_dir
 from harrier.sources.tables import read_detections
 
 
-def shared_host_links(hosts: DataFrame) -> DataFrame:
-    """Pairs of families (``a < b``) whose common hosts are at least half of the hosts of either.
+def likely_links(hosts: DataFrame) -> DataFrame:
+    """Pairs of families that may share half of their hosts: (a, b, a_size, b_size), few beside all that share one.
 
-    ``hosts`` is a stored table of distinct ``family, guid``.  Each family's
-    hosts are ordered from the least to the most often hit.  Two families that
-    share half of their hosts share one among the first half of both lists, and
-    one more.  So only those are joined, and a gateway that sees every family
-    comes last and joins none that has three hosts.  Common hosts of the pairs
-    found are then counted in full.
+    ``hosts`` is a stored table of distinct ``family, guid``.  Hosts are ordered
+    from the least to the most often hit.  Two families that share half of their
+    hosts share one among the first half of both lists, and one more.  So only
+    those are joined, and a gateway that sees every family comes last and joins
+    none that has three hosts.  Common hosts up to the end of the shorter of two
+    first halves are all met there; pairs drop out if even all hosts after it
+    could not make up half.
     """
     busy = hosts.groupBy("guid").agg(F.count(F.lit(1)).alias("n_families"))
-    sizes = hosts.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
+    run = new_run_dir(hosts.sparkSession, "shared_host_links")
+    sizes = write_and_reload(hosts.groupBy("family").agg(F.count(F.lit(1)).alias("size")).withColumn(
+        "id", F.monotonically_increasing_id()), f"{run}/sizes")
     place = F.row_number().over(Window.partitionBy("family").orderBy("n_families", "guid"))
-    first = hosts.join(busy, "guid").withColumn("place", place).join(sizes, "family").where(
-        F.col("place") <= F.floor(F.col("size") / 2) + 1)
-    near = first.select("guid", F.col("family").alias("a"), F.col("size").alias("a_size")).join(
-        first.select("guid", F.col("family").alias("b"), F.col("size").alias("b_size")), "guid").where(
-        (F.col("a") < F.col("b")) & (2 * F.least("a_size", "b_size") >= F.greatest("a_size", "b_size"))) \
-        .select("a", "b", "a_size", "b_size").distinct()
+    first = write_and_reload(hosts.join(busy, "guid").withColumn("place", place).join(sizes, "family").where(
+        F.col("place") <= F.floor(F.col("size") / 2) + 1).select("id", "guid", "n_families", "place", "size"), f"{run}/first")
+    ends = first.where(F.col("place") == F.floor(F.col("size") / 2) + 1).select("id", F.struct("n_families", "guid").alias("end"))
+    families = sizes.join(ends, "id")
+
+    def side(name: str) -> DataFrame:
+        return first.select("guid", F.col("id").alias(f"{name}_id"), F.col("place").alias(f"{name}_place"),
+                            F.col("size").alias(f"{name}_size"))
+
+    def named(name: str) -> DataFrame:
+        return families.select(F.col("id").alias(f"{name}_id"), F.col("family").alias(name),
+                               F.col("size").alias(f"{name}_size"), F.col("end").alias(f"{name}_end"))
+
+    met = side("a").join(side("b"), "guid").where(
+        (F.col("a_id") < F.col("b_id")) & (2 * F.least("a_size", "b_size") >= F.greatest("a_size", "b_size"))) \
+        .groupBy("a_id", "b_id").agg(F.count(F.lit(1)).alias("n"), F.max("a_place").alias("a_place"), F.max("b_place").alias("b_place"))
+    a_rest, b_rest = (F.col(f"{x}_size") - F.floor(F.col(f"{x}_size") / 2) - 1 for x in "ab")
+    rest = F.when(F.col("a_end") <= F.col("b_end"), F.least(a_rest, F.col("b_size") - F.col("b_place"))).otherwise(
+        F.least(b_rest, F.col("a_size") - F.col("a_place")))
+    return met.join(named("a"), "a_id").join(named("b"), "b_id").where(
+        3 * (F.col("n") + rest) >= F.col("a_size") + F.col("b_size")).select("a", "b", "a_size", "b_size")
+
+
+def shared_host_links(hosts: DataFrame) -> DataFrame:
+    """Pairs of families (``a < b``) whose common hosts are at least half of the hosts of either.
+
+    ``hosts`` is a stored table of distinct ``family, guid``.  Common hosts are
+    counted in full for the likely pairs only.
+    """
+    near = write_and_reload(likely_links(hosts), new_run_dir(hosts.sparkSession, "likely_links"))
     common = near.join(hosts.select(F.col("family").alias("a"), "guid"), "a").join(
         hosts.select(F.col("family").alias("b"), "guid"), ["b", "guid"]).groupBy("a", "b", "a_size", "b_size").agg(
         F.count(F.lit(1)).alias("n"))
-    return common.where(3 * F.col("n") >= F.col("a_size") + F.col("b_size")).select("a", "b")
+    return common.where(3 * F.col("n") >= F.col("a_size") + F.col("b_size")).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def find_shared_victims(detections: DataFrame, out_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
