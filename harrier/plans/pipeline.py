@@ -32,7 +32,7 @@ from harrier.sources.stores import write_parquet
 from harrier.sources.tables import read_log_lines, read_table
 
 STAGES = ("build_interactions", "train_factor_model", "cluster_families", "analyze_clusters")
-RESOURCE_SETTINGS = ("grid_parallelism", "evidence_rows_per_file")
+RESOURCE_SETTINGS = ("als_item_blocks", "grid_parallelism", "evidence_rows_per_file")
 
 
 def _marker(workspace: str, stage: str) -> str:

@@ -124,3 +124,11 @@ def test_fit_kmeans_query_laws(spark, odd_dir):
     centers = fit_kmeans(spark, odd_dir).collect()
     assert len(centers) <= 1600 and sum(c["size"] for c in centers) == vecs.count()
     assert sorted(c["cluster_id"] for c in centers) == list(range(len(centers)))
+
+
+def test_family_blocks_do_not_change_the_model(spark):
+    ratings = spark.createDataFrame([(h, f, 1.0) for h in range(40) for f in range(12) if (h * f + h) % 5 < 2],
+                                    "host_id int, family_id int, rating double")
+    one, ten = ({r["host_id"]: r["features"] for r in ml.model_factors(
+        ml.fit_als(ratings, 3, 0.1, 5, seed=1, item_blocks=n))[0].collect()} for n in (1, 10))
+    assert one.keys() == ten.keys() and all(np.allclose(one[h], ten[h], atol=1e-4) for h in one)
