@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from harrier.functions.families import filled_country, industry_label, known_country
@@ -18,20 +18,38 @@ def matched_detections(detections: DataFrame, pairs: DataFrame, raw: str = "fami
     )
 
 
+def by_host(matched: DataFrame) -> GroupedData:
+    """Rows grouped by cluster and host, dealt out first.
+
+    Nearly every row of a scan may bring a new host, so grouping before the
+    shuffle would hold a whole split's hosts in memory and save little.
+    """
+    return matched.repartition("cluster_id", "guid").groupBy("cluster_id", "guid")
+
+
+def victim_values(matched: DataFrame, *keep: str) -> DataFrame:
+    """``cluster_id, kind, value`` and the columns ``keep``: two rows for each match, its industry and its known country."""
+    return matched.select("cluster_id", *keep, F.explode(F.array(
+        F.struct(F.lit("industry").alias("kind"), industry_label("industry").alias("value")),
+        F.struct(F.lit("country").alias("kind"), known_country("country").alias("value")))).alias("v")).select(
+        "cluster_id", *keep, "v.kind", "v.value")
+
+
 def cluster_profile(matched: DataFrame, clusters: DataFrame | None = None) -> DataFrame:
     """``cluster_id, n_rows, n_hosts, n_industries, n_countries, is_flagged``.
 
-    One aggregation: the distinct counts are expanded and partially aggregated
-    per task, so one cluster holding a third of all rows is still spread over
-    many tasks.  With ``clusters`` given, clusters without a match appear with
+    Industries and countries are few, so they are counted where the rows are
+    read; hosts are dealt out first.  One cluster holding a third of all rows
+    is still spread over many tasks.  With ``clusters`` given, clusters without a match appear with
     zero counts.  Unknown industry counts as one value; unknown country does not.
     """
-    prof = matched.groupBy("cluster_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("guid").alias("n_hosts"),
-        F.count_distinct(industry_label("industry")).alias("n_industries"),
-        F.count_distinct(known_country("country")).alias("n_countries"),
-    )
+    values = victim_values(matched).groupBy("cluster_id", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    is_industry = F.col("kind") == "industry"
+    prof = values.groupBy("cluster_id").agg(
+        F.sum(F.when(is_industry, F.col("n"))).alias("n_rows"),
+        F.count(F.when(is_industry, F.col("value"))).alias("n_industries"),
+        F.count(F.when(~is_industry, F.col("value"))).alias("n_countries"),
+    ).join(cluster_hosts(matched).groupBy("cluster_id").agg(F.count("guid").alias("n_hosts")), "cluster_id")
     if clusters is not None:
         prof = clusters.select(F.col("cluster_id").cast("int")).distinct().join(prof, "cluster_id", "left")
     counts = ["n_rows", "n_hosts", "n_industries", "n_countries"]
@@ -40,4 +58,5 @@ def cluster_profile(matched: DataFrame, clusters: DataFrame | None = None) -> Da
 
 
 def cluster_hosts(matched: DataFrame) -> DataFrame:
-    return matched.select("cluster_id", "guid").distinct()
+    """Distinct ``cluster_id, guid``."""
+    return matched.select("cluster_id", "guid").repartition("cluster_id", "guid").distinct()
