@@ -74,5 +74,5 @@ def grouped_before_shuffle(df) -> list[str]:
 def test_hosts_are_dealt_out_before_they_are_grouped(spark):
     matched = spark.createDataFrame([(1, "a", 0, "TW", "F", "x"), (1, None, 0, "XXX", "F", "-")], MATCHED)
     assert [tuple(r) for r in cluster_profile(matched).collect()] == [(1, 2, 1, 2, 1, True)]
-    for df in (cluster_profile(matched), cluster_hosts(matched)):
+    for df in (cluster_profile(matched), cluster_hosts(matched), flag_history(matched)):
         assert not grouped_before_shuffle(df)
