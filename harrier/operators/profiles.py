@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from harrier.functions.families import filled_country, industry_label, known_country
 
 PROFILE_COLUMNS = ["cluster_id", "n_rows", "n_hosts", "n_industries", "n_countries", "is_flagged"]
+MATCHES_PER_PART = 500_000
 
 
 def matched_detections(detections: DataFrame, pairs: DataFrame, raw: str = "family_raw") -> DataFrame:
@@ -18,13 +19,23 @@ def matched_detections(detections: DataFrame, pairs: DataFrame, raw: str = "fami
     )
 
 
+def dealt_by_host(matched: DataFrame) -> DataFrame:
+    """Rows dealt out by cluster and host, to more parts the more rows there are.
+
+    A task that groups a part holds its hosts in memory, so parts must not grow
+    with the input.  The rows are counted first, which reads the raw names only.
+    """
+    parts = max(matched.sparkSession.sparkContext.defaultParallelism, 1 + matched.count() // MATCHES_PER_PART)
+    return matched.repartition(parts, "cluster_id", "guid")
+
+
 def by_host(matched: DataFrame) -> GroupedData:
     """Rows grouped by cluster and host, dealt out first.
 
     Nearly every row of a scan may bring a new host, so grouping before the
     shuffle would hold a whole split's hosts in memory and save little.
     """
-    return matched.repartition("cluster_id", "guid").groupBy("cluster_id", "guid")
+    return dealt_by_host(matched).groupBy("cluster_id", "guid")
 
 
 def victim_values(matched: DataFrame, *keep: str) -> DataFrame:
@@ -59,4 +70,4 @@ def cluster_profile(matched: DataFrame, clusters: DataFrame | None = None) -> Da
 
 def cluster_hosts(matched: DataFrame) -> DataFrame:
     """Distinct ``cluster_id, guid``."""
-    return matched.select("cluster_id", "guid").repartition("cluster_id", "guid").distinct()
+    return dealt_by_host(matched.select("cluster_id", "guid")).distinct()

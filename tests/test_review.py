@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from harrier.operators import profiles
 from harrier.operators.activity import chains
 from harrier.operators.profiles import cluster_hosts, cluster_profile
 from harrier.plans.review import flag_history, near_misses
@@ -76,3 +77,14 @@ def test_hosts_are_dealt_out_before_they_are_grouped(spark):
     assert [tuple(r) for r in cluster_profile(matched).collect()] == [(1, 2, 1, 2, 1, True)]
     for df in (cluster_profile(matched), cluster_hosts(matched), flag_history(matched)):
         assert not grouped_before_shuffle(df)
+
+
+def test_parts_follow_the_number_of_matches(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "MATCHES_PER_PART", 100)
+    for rows in (2000, 5000):
+        matched = spark.range(rows).selectExpr(
+            "1 AS cluster_id", "concat('h', id % 900) AS guid", "id AS ts", "'TW' AS country", "'F' AS family_raw", "'x' AS industry")
+        hosts = cluster_hosts(matched)
+        assert hosts.count() == 900
+        plan = hosts._jdf.queryExecution().executedPlan().toString()
+        assert f"{1 + rows // 100}), REPARTITION_BY_NUM" in plan
