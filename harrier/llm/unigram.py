@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import re
@@ -15,7 +16,7 @@ from harrier.llm.common import read_table
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000  # twice as many are held at most
 
 
 class DoubleArrayTrie:
@@ -81,6 +82,7 @@ class UnigramModel:
         crosses = any(SPACE in p.lstrip(SPACE) for p, _, _ in pieces)
         self.words = re.compile(f"(?s).+" if crosses else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.cache: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     @classmethod
     def load(cls, model_file: str) -> UnigramModel:
@@ -142,10 +144,11 @@ class UnigramModel:
             for word in self.words.findall((SPACE if not number else "") + part.replace(" ", SPACE)):
                 ids = cache.get(word)
                 if ids is None:
-                    ids = self.segment(word)
+                    ids = self.older.get(word) or self.segment(word)
                     if len(word) < 64:
-                        if len(cache) >= CACHED_WORDS:
-                            cache.clear()
+                        if len(cache) >= CACHED_WORDS:  # words in use move on to the new cache, rare ones are forgotten
+                            self.older, self.cache = cache, {}
+                            cache = self.cache
                         cache[word] = ids
                 out += ids
         return out
@@ -155,6 +158,12 @@ class UnigramModel:
         return b"".join(map(self.plain.__getitem__, ids)).decode()[1:]
 
 
+@functools.lru_cache(maxsize=1)
+def loaded_model(model_file: str, changed: int) -> UnigramModel:
+    """The model of a file last changed at ``changed``, built once for all tasks of a worker."""
+    return UnigramModel.load(model_file)
+
+
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``restored`` (decoding gives back the text) to every row.
 
@@ -162,13 +171,14 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
     ``docs`` with the added names are replaced.
     """
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = UnigramModel.load(model_file)
+        model = loaded_model(model_file, os.stat(model_file).st_mtime_ns)
         for batch in texts:
             for first in range(0, len(batch), 500):  # ids take several times the memory of their texts
                 part = batch[first:first + 500]
                 ids = [model.encode(t or "") for t in part]
                 yield pd.DataFrame({
                     "token_ids": ids, "restored": [model.decode(i) == (t or "") for i, t in zip(ids, part)]})
+        model.cache, model.older = {}, {}  # the worker lives on
 
     encoder = F.pandas_udf(encode, "token_ids array<int>, restored boolean")
     return docs.withColumn("coded_", encoder(F.col(text))).withColumns({

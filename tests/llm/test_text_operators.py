@@ -105,6 +105,17 @@ def test_unigram_finds_the_best_segmentation():
         assert model.decode(model.encode(text)) == text
 
 
+def test_unigram_remembers_frequent_words_only(monkeypatch):
+    monkeypatch.setattr("harrier.llm.unigram.CACHED_WORDS", 1000)
+    model = UnigramModel([("▁", -3.0, 256), ("a", -2.0, 257)], list(range(256)))
+    found, segment = [], model.segment
+    model.segment = lambda word: found.append(word) or segment(word)
+    for n in range(0, 10_000, 100):
+        assert model.decode(model.encode(text := " ".join(["a", "aa", *map(str, range(n, n + 100))]))) == text
+    assert found.count("▁aa") == 1
+    assert len(model.cache) + len(model.older) <= 2000
+
+
 def test_chain_marginals_equal_enumeration():
     lean, move = np.array([0.4, -1.0, 2.0]), np.array([[0.0, 0.0], [-0.3, 0.9]])
     total, toxic = 0.0, np.zeros(3)
