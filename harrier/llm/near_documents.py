@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from harrier.llm.common import match_ids, read_table, stored
+from harrier.llm.common import free_worker_memory, match_ids, read_table, stored
 from harrier.plans.common import link_components
 
 SIDE = 8        # hashes in each of the two collections
@@ -91,6 +91,8 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
             out.insert(0, "text_id", batch["text_id"].to_numpy())
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield out
+        hashes = batch = rows = out = None
+        free_worker_memory()
 
     return docs.mapInPandas(
         sign, "doc_id long, text_id long, set_id long, n_shingles long, left array<long>, right array<long>")
@@ -111,17 +113,22 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
             yield pd.DataFrame({
                 "set_id": batch["set_id"], "shingles": [s.tobytes() for s in sets], "size": [len(s) for s in sets],
                 "bitmap": [np.packbits(o.astype(np.uint8)).view(np.int64) for o in odd]})
+        hashes = batch = sets = odd = None
+        free_worker_memory()
 
     return texts.select("set_id", "text").mapInPandas(
         build, "set_id long, shingles binary, size long, bitmap array<long>")
 
 
 @F.pandas_udf(LongType())
-def shared_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
+def shared_shingles(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Size of the intersection of two packed shingle sets."""
-    return pd.Series([
-        len(np.intersect1d(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), assume_unique=True))
-        for x, y in zip(a, b)], dtype="int64")
+    for a, b in batches:
+        yield pd.Series([
+            len(np.intersect1d(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), assume_unique=True))
+            for x, y in zip(a, b)], dtype="int64")
+    a = b = None
+    free_worker_memory()
 
 
 def _shared_tables(classes: DataFrame) -> DataFrame:

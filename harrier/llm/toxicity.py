@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrier.llm.common import read_table
+from harrier.llm.common import free_worker_memory, read_table
 
 WORD = re.compile(r"\w+")
 PREFIXES = (3, 4, 5, 6)
@@ -233,6 +233,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
                     rows.append((chain.score(p), spans(body, p)))
             yield pd.DataFrame(rows, columns=["score", "spans"])
         chain.known.clear()  # the worker lives on
+        batch = rows = texts = None
+        free_worker_memory()
 
     scorer = F.pandas_udf(score, f"score double, spans {SPAN}")
     return docs.withColumn("scored_", scorer(F.col(text))).withColumns({

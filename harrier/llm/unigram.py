@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrier.llm.common import read_table
+from harrier.llm.common import free_worker_memory, read_table
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -179,6 +179,8 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
                 yield pd.DataFrame({
                     "token_ids": ids, "restored": [model.decode(i) == (t or "") for i, t in zip(ids, part)]})
         model.cache, model.older = {}, {}  # the worker lives on
+        batch = part = ids = None
+        free_worker_memory()
 
     encoder = F.pandas_udf(encode, "token_ids array<int>, restored boolean")
     return docs.withColumn("coded_", encoder(F.col(text))).withColumns({

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -309,3 +312,24 @@ def test_pages_keep_columns_with_any_name(spark):
     rows = spark.createDataFrame([("http://a/1", "<p>x</p>", "h", "n")], "url string, html string, host string, nodes string")
     row = extract_main_text(rows).first()
     assert (row["host"], row["nodes"], row["text"]) == ("h", "n", "x")
+
+
+def test_workers_give_back_what_they_freed():
+    # Many small blocks with one in use above them: the C library keeps them all when they are freed.
+    code = """
+import os
+from harrier.llm.common import free_worker_memory
+
+def used():
+    return int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+blocks = [bytearray(b"x" * 4000) for _ in range(50_000)]
+last = blocks[-1]
+del blocks
+before = used()
+free_worker_memory()
+print(before - used())
+"""
+    root = Path(near_documents.__file__).parents[2]
+    run = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, cwd=root)
+    assert float(run.stdout) > 100
