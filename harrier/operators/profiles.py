@@ -9,6 +9,7 @@ from harrier.functions.families import filled_country, industry_label, known_cou
 
 PROFILE_COLUMNS = ["cluster_id", "n_rows", "n_hosts", "n_industries", "n_countries", "is_flagged"]
 MATCHES_PER_PART = 500_000
+MOST_PARTS = 200  # the default of spark.shuffle.sort.bypassMergeThreshold
 
 
 def matched_detections(detections: DataFrame, pairs: DataFrame, raw: str = "family_raw") -> DataFrame:
@@ -22,11 +23,14 @@ def matched_detections(detections: DataFrame, pairs: DataFrame, raw: str = "fami
 def dealt_by_host(matched: DataFrame) -> DataFrame:
     """Rows dealt out by cluster and host, to more parts the more rows there are.
 
-    A task that groups a part holds its hosts in memory, so parts must not grow
-    with the input.  The rows are counted first, which reads the raw names only.
+    A task that groups a part holds its hosts in memory, so parts should stay
+    small.  The rows are counted first, which reads the raw names only.  Up to
+    ``MOST_PARTS`` parts, Spark writes rows straight to the files of their parts;
+    with more it first gathers all matches of a scan split in memory, which takes
+    far more than the larger parts do.
     """
     parts = max(matched.sparkSession.sparkContext.defaultParallelism, 1 + matched.count() // MATCHES_PER_PART)
-    return matched.repartition(parts, "cluster_id", "guid")
+    return matched.repartition(min(parts, MOST_PARTS), "cluster_id", "guid")
 
 
 def by_host(matched: DataFrame) -> GroupedData:

@@ -88,3 +88,11 @@ def test_parts_follow_the_number_of_matches(spark, monkeypatch):
         assert hosts.count() == 900
         plan = hosts._jdf.queryExecution().executedPlan().toString()
         assert f"{1 + rows // 100}), REPARTITION_BY_NUM" in plan
+
+
+def test_many_matches_do_not_make_more_parts_than_are_written_directly(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "MATCHES_PER_PART", 10)
+    matched = spark.range(3000).selectExpr("1 AS cluster_id", "concat('h', id % 900) AS guid")
+    hosts = cluster_hosts(matched)
+    assert hosts.count() == 900
+    assert "200), REPARTITION_BY_NUM" in hosts._jdf.queryExecution().executedPlan().toString()
